@@ -155,7 +155,7 @@ subs AS (SELECT user_id, {_sql_int("sub_start")} AS sub_start, {_sql_int("sub_en
 follows_latest AS ({_sql_latest("user_follows", "user_id", ["artists"])}),
 follows AS (
   SELECT user_id,
-    coalesce(list_filter(string_split(artists, '&'), x -> x <> ''), []::VARCHAR[]) AS artists
+    coalesce(list_filter(string_split(artists, '&'), lambda x: x <> ''), []::VARCHAR[]) AS artists
   FROM follows_latest),
 profiles AS (
   SELECT coalesce(f.user_id, s.user_id) AS user_id,
