@@ -17,14 +17,18 @@ from playlytics.operators import conform, enrich, lookups, subscription
 from playlytics.sources.tables import read_feed, read_lookup
 
 
-def typed_feed(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
+def typed_feed(spark: SparkSession, tables_dir: str, feed: str, flag_bad_times: bool = False) -> DataFrame:
     raw = read_feed(spark, tables_dir, feed)
-    return conform.conform_web_plays(raw) if feed == "web" else conform.conform_mobile_plays(raw)
+    if feed == "web":
+        return conform.conform_web_plays(raw, flag_bad_times)
+    return conform.conform_mobile_plays(raw, flag_bad_times)
 
 
-def typed_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+def typed_plays(spark: SparkSession, tables_dir: str, flag_bad_times: bool = False) -> DataFrame:
     """Typed rows of both feeds, with ``batch_id``, ``file_name`` and ``feed``."""
-    return conform.union_feeds(typed_feed(spark, tables_dir, "web"), typed_feed(spark, tables_dir, "mobile"))
+    return conform.union_feeds(
+        typed_feed(spark, tables_dir, "web", flag_bad_times), typed_feed(spark, tables_dir, "mobile", flag_bad_times)
+    )
 
 
 def songs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,8 +59,10 @@ def enriched(spark: SparkSession, tables_dir: str, strict: bool = False) -> Data
     return enrich.enrich(typed_plays(spark, tables_dir), songs(spark, tables_dir), stations(spark, tables_dir), strict)
 
 
-def annotated(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return enrich.annotate_plays(typed_plays(spark, tables_dir), songs(spark, tables_dir), stations(spark, tables_dir))
+def annotated(spark: SparkSession, tables_dir: str, flag_bad_times: bool = False) -> DataFrame:
+    """Every typed row with its enrichment outcome; see :func:`enrich.annotate_plays`."""
+    typed = typed_plays(spark, tables_dir, flag_bad_times)
+    return enrich.annotate_plays(typed, songs(spark, tables_dir), stations(spark, tables_dir))
 
 
 def enriched_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,6 +127,10 @@ def _sql_web_time(c: str) -> str:
 
 
 def _sql_typed(table: str, time_expr, feed: str) -> str:
+    bad = " OR ".join(
+        f'({_sql_text(chr(34) + c + chr(34))} IS NOT NULL AND {time_expr(chr(34) + c + chr(34))} IS NULL)'
+        for c in schemas.TIME_FIELDS
+    )
     cols = [f'{_sql_text(c)} AS {c}' for c in ("user_id", "song_id", "artist_id")]
     cols += [f'{time_expr(chr(34) + c + chr(34))} AS "{c}"' for c in schemas.TIME_FIELDS]
     cols += [f"{_sql_text(c)} AS {c}" for c in ("geo_cd", "station_id")]
@@ -131,6 +141,7 @@ def _sql_typed(table: str, time_expr, feed: str) -> str:
         "batch_id",
         "file_name",
         f"'{feed}' AS feed",
+        f"coalesce({bad}, false) AS bad_time_text",
     ]
     return "SELECT " + ",\n  ".join(cols) + f"\nFROM {table}"
 
@@ -179,7 +190,7 @@ filled AS (
     coalesce(t.artist_id, s.artist_id, 'invalid') AS artist_id,
     t."timestamp", t.start_ts, t.end_ts,
     coalesce(t.geo_cd, g.geo_cd, 'invalid') AS geo_cd,
-    t.station_id, t.song_end_type, t."like", t.dislike, t.batch_id, t.file_name, t.feed,
+    t.station_id, t.song_end_type, t."like", t.dislike, t.batch_id, t.file_name, t.feed, t.bad_time_text,
     t.artist_id IS NULL AND s.artist_id IS NOT NULL AS artist_filled,
     t.geo_cd IS NULL AND g.geo_cd IS NOT NULL AS region_filled
   FROM typed t

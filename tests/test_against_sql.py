@@ -2,7 +2,7 @@
 
 import pytest
 
-from playlytics.plans import base, reports
+from playlytics.plans import analytics, base, lookup_jobs, quality, reports
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import tables_dir
 
@@ -19,6 +19,45 @@ CASES = [
     (reports.top_royalty_songs, reports.TOP_ROYALTY_SONGS_SQL, True),
     (reports.top_unsubscribed_users, reports.TOP_UNSUBSCRIBED_USERS_SQL, True),
     (reports.top_unsubscribed_users_no_expiry, reports.TOP_UNSUBSCRIBED_USERS_NO_EXPIRY_SQL, True),
+    (quality.conform_web_plays, quality.CONFORM_WEB_PLAYS_SQL, False),
+    (quality.conform_mobile_plays, quality.CONFORM_MOBILE_PLAYS_SQL, False),
+    (quality.enrich_plays_strict, quality.ENRICH_PLAYS_STRICT_SQL, False),
+    (quality.quarantine_bad_plays, quality.QUARANTINE_BAD_PLAYS_SQL, False),
+    (quality.feed_quality_by_batch, quality.FEED_QUALITY_BY_BATCH_SQL, False),
+    (quality.distinct_plays, quality.DISTINCT_PLAYS_SQL, False),
+    (quality.duplicate_play_reports, quality.DUPLICATE_PLAY_REPORTS_SQL, False),
+    (quality.cross_feed_duplicates, quality.CROSS_FEED_DUPLICATES_SQL, False),
+    (quality.lookup_coverage_gaps, quality.LOOKUP_COVERAGE_GAPS_SQL, False),
+    (quality.artist_mismatches, quality.ARTIST_MISMATCHES_SQL, False),
+    (quality.region_mismatches, quality.REGION_MISMATCHES_SQL, False),
+    (quality.illogical_durations, quality.ILLOGICAL_DURATIONS_SQL, False),
+    (quality.late_plays_by_batch, quality.LATE_PLAYS_BY_BATCH_SQL, False),
+    (analytics.expired_listener_activity, analytics.EXPIRED_LISTENER_ACTIVITY_SQL, False),
+    (analytics.plays_by_day_and_user_type, analytics.PLAYS_BY_DAY_AND_USER_TYPE_SQL, False),
+    (analytics.station_user_type_mix, analytics.STATION_USER_TYPE_MIX_SQL, False),
+    (analytics.followed_share_by_user, analytics.FOLLOWED_SHARE_BY_USER_SQL, False),
+    (analytics.artist_daily_followed_plays, analytics.ARTIST_DAILY_FOLLOWED_PLAYS_SQL, False),
+    (analytics.user_listening_summary, analytics.USER_LISTENING_SUMMARY_SQL, False),
+    (analytics.hourly_listening_profile, analytics.HOURLY_LISTENING_PROFILE_SQL, False),
+    (analytics.song_daily_trend, analytics.SONG_DAILY_TREND_SQL, False),
+    (analytics.active_subscribers_by_day, analytics.ACTIVE_SUBSCRIBERS_BY_DAY_SQL, False),
+    (analytics.user_artist_affinity, analytics.USER_ARTIST_AFFINITY_SQL, False),
+    (analytics.daily_plays_by_station, analytics.DAILY_PLAYS_BY_STATION_SQL, False),
+    (analytics.listening_time_by_region, analytics.LISTENING_TIME_BY_REGION_SQL, False),
+    (analytics.top_songs_per_station, analytics.TOP_SONGS_PER_STATION_SQL, False),
+    (analytics.top_stations_per_region, analytics.TOP_STATIONS_PER_REGION_SQL, False),
+    (analytics.royalty_counts_by_artist, analytics.ROYALTY_COUNTS_BY_ARTIST_SQL, False),
+    (analytics.song_completion_rates, analytics.SONG_COMPLETION_RATES_SQL, False),
+    (analytics.artist_like_dislike, analytics.ARTIST_LIKE_DISLIKE_SQL, False),
+    (analytics.user_daily_listening, analytics.USER_DAILY_LISTENING_SQL, False),
+    (analytics.new_listeners_per_day, analytics.NEW_LISTENERS_PER_DAY_SQL, False),
+    (analytics.follower_reach_by_artist, analytics.FOLLOWER_REACH_BY_ARTIST_SQL, False),
+    (lookup_jobs.load_song_artist, lookup_jobs.LOAD_SONG_ARTIST_SQL, False),
+    (lookup_jobs.load_station_geo, lookup_jobs.LOAD_STATION_GEO_SQL, False),
+    (lookup_jobs.load_user_profiles, lookup_jobs.LOAD_USER_PROFILES_SQL, False),
+    (lookup_jobs.user_follow_pairs, lookup_jobs.USER_FOLLOW_PAIRS_SQL, False),
+    (lookup_jobs.subscription_anomalies, lookup_jobs.SUBSCRIPTION_ANOMALIES_SQL, False),
+    (lookup_jobs.lookup_version_conflicts, lookup_jobs.LOOKUP_VERSION_CONFLICTS_SQL, False),
 ]
 
 
