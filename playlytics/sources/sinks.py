@@ -28,28 +28,30 @@ def overwrite_partition(df: DataFrame, root: str, column: str, value) -> str:
     return target
 
 
+# CSV options for report files: a null is an empty field and an empty
+# string is ``""``, and ids keep their surrounding spaces.
+REPORT_CSV_WRITE = {
+    "nullValue": "",
+    "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+REPORT_CSV_READ = {
+    "nullValue": "",
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def write_report_csv(df: DataFrame, path: str, header: bool = True) -> None:
     """Write a small report as one CSV file, replacing the folder's content.
 
-    A null is written as an empty field and an empty string as ``""``, so
-    both read back as they were.
+    Nulls, empty strings and surrounding spaces all read back as they were.
     """
-    (
-        df.coalesce(1)
-        .write.mode("overwrite")
-        .option("header", str(header).lower())
-        .option("nullValue", "")
-        .option("emptyValue", '""')
-        .csv(path)
-    )
+    df.coalesce(1).write.mode("overwrite").option("header", str(header).lower()).options(**REPORT_CSV_WRITE).csv(path)
 
 
 def read_report_csv(spark: SparkSession, path: str, schema, header: bool = True) -> DataFrame:
     """Read a report written by :func:`write_report_csv` with its declared schema."""
-    return (
-        spark.read.schema(schema)
-        .option("header", str(header).lower())
-        .option("nullValue", "")
-        .option("emptyValue", "")
-        .csv(path)
-    )
+    return spark.read.schema(schema).option("header", str(header).lower()).options(**REPORT_CSV_READ).csv(path)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from playlytics.plans import analytics, base, lookup_jobs, quality, reports
+from playlytics.plans import analytics, base, batch, lookup_jobs, quality, reports
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import tables_dir
 
@@ -58,6 +58,8 @@ CASES = [
     (lookup_jobs.user_follow_pairs, lookup_jobs.USER_FOLLOW_PAIRS_SQL, False),
     (lookup_jobs.subscription_anomalies, lookup_jobs.SUBSCRIPTION_ANOMALIES_SQL, False),
     (lookup_jobs.lookup_version_conflicts, lookup_jobs.LOOKUP_VERSION_CONFLICTS_SQL, False),
+    (batch.daily_batch_run, batch.DAILY_BATCH_RUN_SQL, False),
+    (batch.export_reports_csv, batch.EXPORT_REPORTS_CSV_SQL, False),
 ]
 
 
