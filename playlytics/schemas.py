@@ -55,6 +55,9 @@ ENRICHED_PLAYS = T.StructType(
     [T.StructField(n, t) for n, t in PLAY_COLUMNS] + [T.StructField("batch_id", T.LongType())]
 )
 
+# The fact table as written by incremental ingestion: plays with their file.
+INGESTED_PLAYS = T.StructType(ENRICHED_PLAYS.fields + [T.StructField("file_name", T.StringType())])
+
 SONG_ARTIST = T.StructType(
     [
         T.StructField("song_id", T.StringType()),

@@ -1,0 +1,45 @@
+"""Keyed tables merged from micro-batches, replay-safe without a table format.
+
+Each micro-batch writes a complete new version of the table into
+``<root>/version=<epoch>``, computed from the newest version older than that
+epoch. A replayed micro-batch therefore recomputes the same version from the
+same base and changes nothing. Readers take the newest version.
+"""
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _versions(spark: SparkSession, root: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(root)
+    except AnalysisException:
+        return None
+
+
+def read_version(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """The newest stored version (older than ``before`` if given), without its version column."""
+    table = _versions(spark, root)
+    if table is None:
+        return None
+    candidates = table if before is None else table.filter(F.col("version") < before)
+    newest = candidates.agg(F.max("version")).first()[0]
+    if newest is None:
+        return None
+    return table.filter(F.col("version") == newest).drop("version")
+
+
+def merge_sums(
+    spark: SparkSession, root: str, epoch: int, deltas: DataFrame, keys: list[str], measures: list[str]
+) -> None:
+    """Add one micro-batch's per-key sums into the table as version ``epoch``."""
+    base = read_version(spark, root, before=epoch)
+    merged = deltas if base is None else base.unionByName(deltas)
+    merged = merged.groupBy(*keys).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
+    merged.write.mode("overwrite").parquet(f"{root.rstrip('/')}/version={epoch}")
+
+
+def replace_all(df: DataFrame, root: str, epoch: int) -> None:
+    """Store a complete result as version ``epoch``."""
+    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/version={epoch}")
