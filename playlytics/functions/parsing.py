@@ -18,10 +18,15 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The white-space characters that make text blank: space, tab, line feed,
+# vertical tab, form feed and carriage return.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def blank_to_null(c) -> Column:
     """Null for null, empty or white-space-only text; other text unchanged."""
     c = _col(c)
-    return F.when(c.rlike(r"^\s*$"), F.lit(None).cast("string")).otherwise(c)
+    return F.when(F.btrim(c, F.lit(WHITE_SPACE)) == "", F.lit(None).cast("string")).otherwise(c)
 
 
 def to_long(c) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlytics import schemas
-from playlytics.operators.joins import join_lookup
+from playlytics.operators.joins import BROADCAST_MAX_ROWS, join_lookup, small_enough_to_broadcast
 
 REQUIRED = ["user_id", "song_id", "start_ts", "end_ts"]
 UNRESOLVED = "invalid"
@@ -28,17 +28,24 @@ def drop_incomplete(plays: DataFrame) -> DataFrame:
     return plays.filter(is_complete())
 
 
-def fill_artist(plays: DataFrame, songs: DataFrame) -> DataFrame:
+def fill_artist(plays: DataFrame, songs: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Fill a missing ``artist_id`` from the resolved song catalog.
 
-    Only plays without their own artist need the catalog, so only they go
-    through the join; the rest pass straight through. ``artist_filled`` marks
-    rows whose artist came from the catalog. A missing artist with no catalog
+    When the catalog passes the broadcast size check, every play is joined
+    to it in one map-side pass. A larger catalog needs a shuffle join, and
+    only plays without their own artist need the catalog, so only they are
+    shuffled; the rest pass straight through. ``artist_filled`` marks rows
+    whose artist came from the catalog. A missing artist with no catalog
     value stays null here.
     """
-    own = plays.filter(F.col("artist_id").isNotNull()).withColumn("artist_filled", F.lit(False))
     catalog = songs.select("song_id", F.col("artist_id").alias("_catalog_artist"))
-    missing = join_lookup(plays.filter(F.col("artist_id").isNull()), catalog, "song_id", "left")
+    if small_enough_to_broadcast(catalog, max_broadcast_rows):
+        joined = plays.join(F.broadcast(catalog), "song_id", "left")
+        return joined.withColumn(
+            "artist_filled", F.col("artist_id").isNull() & F.col("_catalog_artist").isNotNull()
+        ).withColumn("artist_id", F.coalesce("artist_id", "_catalog_artist")).drop("_catalog_artist")
+    own = plays.filter(F.col("artist_id").isNotNull()).withColumn("artist_filled", F.lit(False))
+    missing = plays.filter(F.col("artist_id").isNull()).join(catalog, "song_id", "left")
     missing = missing.withColumn("artist_id", F.col("_catalog_artist")).withColumn(
         "artist_filled", F.col("_catalog_artist").isNotNull()
     ).drop("_catalog_artist")
@@ -65,7 +72,13 @@ def unresolved(strict: bool = False) -> Column:
     return (bad_artist | bad_geo) if strict else (bad_artist & bad_geo)
 
 
-def annotate_plays(typed: DataFrame, songs: DataFrame, stations: DataFrame, strict: bool = False) -> DataFrame:
+def annotate_plays(
+    typed: DataFrame,
+    songs: DataFrame,
+    stations: DataFrame,
+    strict: bool = False,
+    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
     """Every typed row with what enrichment does to it.
 
     ``reason`` is null for a kept row, ``'incomplete'`` for a row missing a
@@ -81,7 +94,7 @@ def annotate_plays(typed: DataFrame, songs: DataFrame, stations: DataFrame, stri
         F.lit(False).alias("artist_filled"),
         F.lit(False).alias("region_filled"),
     )
-    filled = fill_geo(fill_artist(drop_incomplete(typed), songs), stations)
+    filled = fill_geo(fill_artist(drop_incomplete(typed), songs, max_broadcast_rows), stations)
     filled = filled.withColumn("artist_id", F.coalesce("artist_id", F.lit(UNRESOLVED))).withColumn(
         "geo_cd", F.coalesce("geo_cd", F.lit(UNRESOLVED))
     )
@@ -92,14 +105,20 @@ def annotate_plays(typed: DataFrame, songs: DataFrame, stations: DataFrame, stri
     return incomplete.select(*cols).unionByName(filled.select(*cols))
 
 
-def enrich(typed: DataFrame, songs: DataFrame, stations: DataFrame, strict: bool = False) -> DataFrame:
+def enrich(
+    typed: DataFrame,
+    songs: DataFrame,
+    stations: DataFrame,
+    strict: bool = False,
+    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
     """Kept plays: typed rows that survive cleaning, with artist and region filled.
 
     Extra columns of ``typed`` (such as ``batch_id``, ``file_name`` or
     ``feed``) are carried along.
     """
     extra = [c for c in typed.columns if c not in schemas.PLAY_FIELDS]
-    filled = fill_geo(fill_artist(drop_incomplete(typed), songs), stations)
+    filled = fill_geo(fill_artist(drop_incomplete(typed), songs, max_broadcast_rows), stations)
     filled = filled.withColumn("artist_id", F.coalesce("artist_id", F.lit(UNRESOLVED))).withColumn(
         "geo_cd", F.coalesce("geo_cd", F.lit(UNRESOLVED))
     )

@@ -40,17 +40,35 @@ def spark():
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def duck():
+def duck_over(scale: str):
+    """A DuckDB connection with one view per table of ``scale``."""
     import duckdb
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    root = tables_dir("sf0.01")
+    root = tables_dir(scale)
     for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
-    yield con
-    con.close()
+    return con
+
+
+@pytest.fixture(scope="session")
+def ducks():
+    cons = {}
+
+    def get(scale: str):
+        if scale not in cons:
+            cons[scale] = duck_over(scale)
+        return cons[scale]
+
+    yield get
+    for con in cons.values():
+        con.close()
+
+
+@pytest.fixture(scope="session")
+def duck(ducks):
+    return ducks("sf0.01")
 
 
 @pytest.fixture

@@ -1,4 +1,8 @@
-"""Each job equals its DuckDB statement over the same sf0.01 tables."""
+"""Each job equals its DuckDB statement over the same tables.
+
+sf0.01 is the regular check; the odd tables add nulls, repeated rows and
+repeated keys.
+"""
 
 import pytest
 
@@ -63,9 +67,10 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_statement(spark, duck, job, sql, ordered):
-    got = spark_rows(job(spark, tables_dir("sf0.01")))
-    want = duck_rows(duck, sql)
+def test_job_matches_statement(spark, ducks, job, sql, ordered, scale):
+    got = spark_rows(job(spark, tables_dir(scale)))
+    want = duck_rows(ducks(scale), sql)
     assert len(want) > 0
     assert_same_rows(got, want, ordered=ordered)
