@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from playlytics.operators import lookups
 from playlytics.plans import base
+from playlytics.sources import versioned
 from playlytics.sources.tables import read_lookup
 
 
@@ -28,6 +29,31 @@ def load_user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return base.profiles(spark, tables_dir)
 
 
+# Per stored lookup: its key and value columns.
+LOOKUP_COLUMNS = {
+    "song_artist": ("song_id", ["artist_id"]),
+    "station_geo": ("station_id", ["geo_cd"]),
+    "user_follows": ("user_id", ["artists"]),
+    "subscriptions": ("user_id", ["sub_start", "sub_end"]),
+}
+
+
+def store_lookup(spark: SparkSession, load: DataFrame, name: str, root: str, version: int) -> DataFrame:
+    """Merge one load of a lookup into its stored table as version ``version``.
+
+    The stored table holds one row per key, clustered by key: the latest
+    value over everything loaded so far. A load merges as an upsert: keys it
+    brings with a later ``loaded_at`` replace the stored value, other keys
+    stay. Rerunning the same version gives the same table.
+    """
+    key, values = LOOKUP_COLUMNS[name]
+    stored = versioned.read_version(spark, root, before=version)
+    incoming = lookups.latest_per_key(load, key, values)
+    merged = incoming if stored is None else lookups.upsert_latest(stored, incoming, key, values)
+    versioned.replace_all(merged, root, version, key)
+    return versioned.read_version(spark, root)
+
+
 def user_follow_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per listener and distinct followed artist, with its first position."""
     return lookups.follow_pairs(base.profiles(spark, tables_dir))

@@ -28,8 +28,10 @@ def overwrite_partition(df: DataFrame, root: str, column: str, value) -> str:
     return target
 
 
-# CSV options for report files: a null is an empty field and an empty
-# string is ``""``, and ids keep their surrounding spaces.
+# CSV options for report files: a null is an empty field and ids keep their
+# surrounding spaces. Spark's reader cannot tell ``""`` from an empty field
+# when nulls are written empty, so an empty string reads back as null;
+# report items are never empty strings, because blank text is already null.
 REPORT_CSV_WRITE = {
     "nullValue": "",
     "emptyValue": '""',
@@ -47,7 +49,7 @@ REPORT_CSV_READ = {
 def write_report_csv(df: DataFrame, path: str, header: bool = True) -> None:
     """Write a small report as one CSV file, replacing the folder's content.
 
-    Nulls, empty strings and surrounding spaces all read back as they were.
+    Nulls and surrounding spaces read back as they were.
     """
     df.coalesce(1).write.mode("overwrite").option("header", str(header).lower()).options(**REPORT_CSV_WRITE).csv(path)
 

@@ -1,9 +1,10 @@
-"""Keyed tables merged from micro-batches, replay-safe without a table format.
+"""Versioned keyed tables, replay-safe without a table format.
 
-Each micro-batch writes a complete new version of the table into
-``<root>/version=<epoch>``, computed from the newest version older than that
-epoch. A replayed micro-batch therefore recomputes the same version from the
-same base and changes nothing. Readers take the newest version.
+Each load or micro-batch writes a complete new version of the table into
+``<root>/version=<n>``, computed from the newest version older than ``n``.
+Rerunning a load or replaying a micro-batch therefore recomputes the same
+version from the same base and changes nothing. Readers take the newest
+version; older versions stay as the table's history.
 """
 
 from pyspark.errors import AnalysisException
@@ -40,6 +41,8 @@ def merge_sums(
     merged.write.mode("overwrite").parquet(f"{root.rstrip('/')}/version={epoch}")
 
 
-def replace_all(df: DataFrame, root: str, epoch: int) -> None:
-    """Store a complete result as version ``epoch``."""
+def replace_all(df: DataFrame, root: str, epoch: int, key: str | None = None) -> None:
+    """Store a complete result as version ``epoch``, clustered by ``key`` if given."""
+    if key is not None:
+        df = df.repartition(key).sortWithinPartitions(key)
     df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/version={epoch}")

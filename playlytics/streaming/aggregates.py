@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playlytics.functions import is_liked
 from playlytics.operators import subscription
-from playlytics.streaming import tables
+from playlytics.sources import versioned as tables
 
 
 def _trigger(writer, available_now: bool):
