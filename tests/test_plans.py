@@ -72,9 +72,15 @@ def test_large_catalog_path_gives_same_rows(spark):
 
     d = tables_dir("odd")
     typed, songs, stations = base.typed_plays(spark, d), base.songs(spark, d), base.stations(spark, d)
-    broadcast = enrich.enrich(typed, songs, stations)
-    shuffled = enrich.enrich(typed, songs, stations, max_broadcast_rows=0)
-    assert "SortMergeJoin" in executed_plan(shuffled) or "ShuffledHashJoin" in executed_plan(shuffled)
-    assert_same_rows(spark_rows(shuffled), spark_rows(broadcast))
-    annotated = enrich.annotate_plays(typed, songs, stations, max_broadcast_rows=0)
-    assert_same_rows(spark_rows(annotated), spark_rows(enrich.annotate_plays(typed, songs, stations)))
+    broadcast = spark_rows(enrich.enrich(typed, songs, stations))
+    annotated_broadcast = spark_rows(enrich.annotate_plays(typed, songs, stations))
+    # Without Spark's own size-based broadcast, the catalog join must shuffle.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = enrich.enrich(typed, songs, stations, max_broadcast_rows=0)
+        assert "SortMergeJoin" in executed_plan(shuffled) or "ShuffledHashJoin" in executed_plan(shuffled)
+        assert_same_rows(spark_rows(shuffled), broadcast)
+        annotated = enrich.annotate_plays(typed, songs, stations, max_broadcast_rows=0)
+        assert_same_rows(spark_rows(annotated), annotated_broadcast)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
