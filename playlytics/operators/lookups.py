@@ -44,7 +44,11 @@ def resolve_subscriptions(subscriptions: DataFrame) -> DataFrame:
     The version rule compares the stored text; typing happens after, and text
     that is not an integer gives null. An end before its start is kept.
     """
-    latest = latest_per_key(subscriptions, "user_id", ["sub_start", "sub_end"])
+    return type_subscriptions(latest_per_key(subscriptions, "user_id", ["sub_start", "sub_end"]))
+
+
+def type_subscriptions(latest: DataFrame) -> DataFrame:
+    """Typed ``sub_start`` and ``sub_end`` of resolved subscription text."""
     return latest.select(
         "user_id",
         to_long("sub_start").alias("sub_start"),
@@ -64,8 +68,13 @@ def load_user_profiles(user_follows: DataFrame, subscriptions: DataFrame) -> Dat
     ``artists`` is the followed list (empty when unknown); ``sub_start`` and
     ``sub_end`` are null when the user has no usable subscription.
     """
-    follows = resolve_follows(user_follows).select("user_id", split_artist_list("artists").alias("artists"))
-    subs = resolve_subscriptions(subscriptions)
+    return profiles_from_latest(resolve_follows(user_follows), latest_per_key(subscriptions, "user_id", ["sub_start", "sub_end"]))
+
+
+def profiles_from_latest(follows_latest: DataFrame, subs_latest: DataFrame) -> DataFrame:
+    """Profiles from already resolved follow lists and subscriptions (still as text)."""
+    follows = follows_latest.select("user_id", split_artist_list("artists").alias("artists"))
+    subs = type_subscriptions(subs_latest)
     return follows.join(subs, "user_id", "full_outer").select(
         "user_id",
         F.coalesce("artists", F.array().cast("array<string>")).alias("artists"),

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from playlytics import schemas
 from playlytics.operators import conform, enrich, lookups, subscription
+from playlytics.session import work_dir
+from playlytics.sources import sinks
 from playlytics.sources.tables import read_feed, read_lookup
 
 
@@ -70,6 +72,21 @@ def enriched_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enriched(spark, tables_dir).select(*schemas.ENRICHED_FIELDS)
 
 
+def store_enriched(spark: SparkSession, plays: DataFrame, path: str) -> DataFrame:
+    """Store plays as the Parquet fact table partitioned by ``batch_id``; return it as stored."""
+    sinks.write_enriched(plays, path, mode="overwrite")
+    return spark.read.schema(schemas.ENRICHED_PLAYS).parquet(path).select(*schemas.ENRICHED_FIELDS)
+
+
+def enrich_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge both feeds into the typed, cleaned and filled fact table, and store it.
+
+    The table goes to a new folder under the session's checkpoint root,
+    partitioned by delivery; the rows are returned as stored.
+    """
+    return store_enriched(spark, enriched_plays(spark, tables_dir), work_dir(spark, "enriched"))
+
+
 def status_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept plays with ``sub_end``, ``type_of_user`` and ``duration``."""
     return subscription.tag_subscription_status(enriched_plays(spark, tables_dir), subscriptions(spark, tables_dir))

@@ -10,23 +10,32 @@ from pyspark.sql import functions as F
 
 from playlytics.operators import lookups
 from playlytics.plans import base
+from playlytics.session import work_dir
 from playlytics.sources import versioned
 from playlytics.sources.tables import read_lookup
 
 
 def load_song_artist(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The song catalog with one artist per song."""
-    return base.songs(spark, tables_dir)
+    """The song catalog with one artist per song, stored as a table keyed by song."""
+    root = work_dir(spark, "song_artist")
+    return store_lookup(spark, read_lookup(spark, tables_dir, "song_artist"), "song_artist", root, 1)
 
 
 def load_station_geo(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Station regions with one region per station."""
-    return base.stations(spark, tables_dir)
+    """Station regions with one region per station, stored as a table keyed by station."""
+    root = work_dir(spark, "station_geo")
+    return store_lookup(spark, read_lookup(spark, tables_dir, "station_geo"), "station_geo", root, 1)
 
 
 def load_user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One profile per user: follow list and typed subscription bounds."""
-    return base.profiles(spark, tables_dir)
+    """One profile per user: follow list and typed subscription bounds, stored keyed by user."""
+    return store_profiles(
+        spark,
+        read_lookup(spark, tables_dir, "user_follows"),
+        read_lookup(spark, tables_dir, "subscriptions"),
+        work_dir(spark, "profiles"),
+        1,
+    )
 
 
 # Per stored lookup: its key and value columns.
@@ -54,6 +63,21 @@ def store_lookup(spark: SparkSession, load: DataFrame, name: str, root: str, ver
     return versioned.read_version(spark, root)
 
 
+def store_profiles(
+    spark: SparkSession, follows_load: DataFrame, subs_load: DataFrame, root: str, version: int
+) -> DataFrame:
+    """Merge one load of each user table and rebuild the stored profile table.
+
+    Follow lists and subscriptions are upserted into their own stored tables
+    (see :func:`store_lookup`); the profile table, keyed by user, is derived
+    from them, so each user and field holds its latest value.
+    """
+    follows = store_lookup(spark, follows_load, "user_follows", f"{root}/user_follows", version)
+    subs = store_lookup(spark, subs_load, "subscriptions", f"{root}/subscriptions", version)
+    versioned.replace_all(lookups.profiles_from_latest(follows, subs), f"{root}/profiles", version, "user_id")
+    return versioned.read_version(spark, f"{root}/profiles").select("user_id", "artists", "sub_start", "sub_end")
+
+
 def user_follow_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per listener and distinct followed artist, with its first position."""
     return lookups.follow_pairs(base.profiles(spark, tables_dir))

@@ -8,6 +8,7 @@ corrects data; every count includes repeated rows.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from playlytics import schemas
 from playlytics.functions import duration, epoch_day_number
@@ -15,6 +16,8 @@ from playlytics.operators import aggregates as agg
 from playlytics.operators import enrich
 from playlytics.operators.joins import join_lookup
 from playlytics.plans import base
+from playlytics.session import work_dir
+from playlytics.sources import sinks
 from playlytics.sources.tables import read_feed
 
 # First day of delivery numbering: batch 1 is this UTC date.
@@ -40,11 +43,25 @@ def enrich_plays_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
 QUARANTINE_COLUMNS = ["feed", "reason", *schemas.PLAY_FIELDS, "batch_id", "file_name"]
 
 
-def quarantine_bad_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+QUARANTINE_TABLE = T.StructType(
+    [T.StructField("feed", T.StringType()), T.StructField("reason", T.StringType())]
+    + [f for f in schemas.ENRICHED_PLAYS.fields if f.name != "batch_id"]
+    + [T.StructField("file_name", T.StringType()), T.StructField("batch_id", T.LongType())]
+)
+
+
+def quarantined(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every typed feed row that enrichment drops, with ``reason`` and ``feed``."""
     return enrich.quarantine(base.annotated(spark, tables_dir)).select(*QUARANTINE_COLUMNS)
 
 
+def quarantine_bad_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the dropped rows as their own table partitioned by ``batch_id``; return them as stored."""
+    path = work_dir(spark, "quarantine")
+    sinks.write_enriched(quarantined(spark, tables_dir), path, mode="overwrite")
+    return spark.read.schema(QUARANTINE_TABLE).parquet(path).select(*QUARANTINE_COLUMNS)
+
+
 def feed_quality_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivery and feed: rows in, dropped by reason, kept, filled, bad time text.
 

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from playlytics.functions import earns_royalty, is_liked
 from playlytics.operators import aggregates as agg
 from playlytics.plans import base
+from playlytics.session import work_dir
+from playlytics.sources.sinks import publish_report
 
 TOP_K = 10
 
@@ -70,11 +72,20 @@ def top_unsubscribed_users_from(status: DataFrame, k: int = TOP_K) -> DataFrame:
 
 
 # --- jobs over the stored tables -------------------------------------------
+#
+# The five reports are published: written as a single CSV file into a new
+# folder under the session's checkpoint root (with a header line for top
+# stations, connected artists and royalty songs, without for the two
+# duration reports) and returned as read back from that file.
+
+
+def _publish(spark: SparkSession, df: DataFrame, name: str, header: bool) -> DataFrame:
+    return publish_report(spark, df, f"{work_dir(spark, 'reports')}/{name}", header)
 
 
 def top_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ten stations with the most distinct songs liked on them."""
-    return top_stations_from(base.enriched_plays(spark, tables_dir))
+    """The ten stations with the most distinct songs liked on them, published as CSV."""
+    return _publish(spark, top_stations_from(base.enriched_plays(spark, tables_dir)), "top_stations", True)
 
 
 def top_stations_by_listeners(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,8 +94,9 @@ def top_stations_by_listeners(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def duration_by_user_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Signed seconds played per subscription state, expiry applied."""
-    return duration_by_user_type_from(base.status_plays(spark, tables_dir))
+    """Signed seconds played per subscription state, expiry applied, published as CSV."""
+    report = duration_by_user_type_from(base.status_plays(spark, tables_dir))
+    return _publish(spark, report, "duration_by_user_type", False)
 
 
 def duration_by_user_type_no_expiry(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,8 +105,9 @@ def duration_by_user_type_no_expiry(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def top_connected_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ten artists with the most plays by listeners who follow them."""
-    return top_connected_artists_from(base.enriched_plays(spark, tables_dir), base.follow_pairs(spark, tables_dir))
+    """The ten artists with the most plays by listeners who follow them, published as CSV."""
+    report = top_connected_artists_from(base.enriched_plays(spark, tables_dir), base.follow_pairs(spark, tables_dir))
+    return _publish(spark, report, "top_connected_artists", True)
 
 
 def top_artists_by_followers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,13 +116,14 @@ def top_artists_by_followers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_royalty_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ten songs with the most plays that were liked or played to the end."""
-    return top_royalty_songs_from(base.enriched_plays(spark, tables_dir))
+    """The ten songs with the most plays that were liked or played to the end, published as CSV."""
+    return _publish(spark, top_royalty_songs_from(base.enriched_plays(spark, tables_dir)), "top_royalty_songs", True)
 
 
 def top_unsubscribed_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ten listeners with the most seconds played while unsubscribed."""
-    return top_unsubscribed_users_from(base.status_plays(spark, tables_dir))
+    """The ten listeners with the most seconds played while unsubscribed, published as CSV."""
+    report = top_unsubscribed_users_from(base.status_plays(spark, tables_dir))
+    return _publish(spark, report, "top_unsubscribed_users", False)
 
 
 def top_unsubscribed_users_no_expiry(spark: SparkSession, tables_dir: str) -> DataFrame:

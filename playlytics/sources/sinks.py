@@ -57,3 +57,9 @@ def write_report_csv(df: DataFrame, path: str, header: bool = True) -> None:
 def read_report_csv(spark: SparkSession, path: str, schema, header: bool = True) -> DataFrame:
     """Read a report written by :func:`write_report_csv` with its declared schema."""
     return spark.read.schema(schema).option("header", str(header).lower()).options(**REPORT_CSV_READ).csv(path)
+
+
+def publish_report(spark: SparkSession, df: DataFrame, folder: str, header: bool = True) -> DataFrame:
+    """Write a report as one CSV file in ``folder`` and return it as read back."""
+    write_report_csv(df, folder, header)
+    return read_report_csv(spark, folder, df.schema, header)

@@ -12,7 +12,7 @@ from tests.conftest import tables_dir
 
 # (job, statement, compare in order)
 CASES = [
-    (base.enriched_plays, base.ENRICH_PLAYS_SQL, False),
+    (base.enrich_plays, base.ENRICH_PLAYS_SQL, False),
     (base.play_subscription_status, base.PLAY_SUBSCRIPTION_STATUS_SQL, False),
     (reports.top_stations, reports.TOP_STATIONS_SQL, True),
     (reports.top_stations_by_listeners, reports.TOP_STATIONS_BY_LISTENERS_SQL, True),
