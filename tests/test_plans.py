@@ -5,14 +5,30 @@ import pytest
 from playlytics.plans import analytics, base, lookup_jobs, quality, reports, sketches
 from tests.conftest import tables_dir
 
+def _report(build, source):
+    def job(spark, d):
+        return build(source(spark, d))
+
+    job.__name__ = build.__name__
+    return job
+
+
+def _followed_report(build):
+    def job(spark, d):
+        return build(base.enriched_plays(spark, d), base.follow_pairs(spark, d))
+
+    job.__name__ = build.__name__
+    return job
+
+
 BATCH_JOBS = [
     base.enriched_plays,
     base.play_subscription_status,
-    reports.top_stations,
-    reports.duration_by_user_type,
-    reports.top_connected_artists,
-    reports.top_royalty_songs,
-    reports.top_unsubscribed_users,
+    _report(reports.top_stations_from, base.enriched_plays),
+    _report(reports.duration_by_user_type_from, base.status_plays),
+    _followed_report(reports.top_connected_artists_from),
+    _report(reports.top_royalty_songs_from, base.enriched_plays),
+    _report(reports.top_unsubscribed_users_from, base.status_plays),
     quality.feed_quality_by_batch,
     quality.cross_feed_duplicates,
     analytics.user_listening_summary,
@@ -37,8 +53,13 @@ def test_no_python_evaluation_or_pairwise_joins(spark, job):
 
 
 def test_top_k_is_take_ordered(spark):
-    for job in (reports.top_stations, reports.top_royalty_songs, reports.top_unsubscribed_users):
-        assert "TakeOrderedAndProject(limit=10" in executed_plan(job(spark, tables_dir("sf0.001")))
+    d = tables_dir("sf0.001")
+    for df in (
+        reports.top_stations_from(base.enriched_plays(spark, d)),
+        reports.top_royalty_songs_from(base.enriched_plays(spark, d)),
+        reports.top_unsubscribed_users_from(base.status_plays(spark, d)),
+    ):
+        assert "TakeOrderedAndProject(limit=10" in executed_plan(df)
 
 
 def test_per_group_top_k_is_limited_before_the_shuffle(spark):
@@ -51,7 +72,7 @@ def test_per_group_top_k_is_limited_before_the_shuffle(spark):
 
 
 def test_feed_scans_read_only_needed_columns(spark):
-    plan = executed_plan(reports.top_royalty_songs(spark, tables_dir("sf0.001")))
+    plan = executed_plan(reports.top_royalty_songs_from(base.enriched_plays(spark, tables_dir("sf0.001"))))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "like" in line]
     assert len(scans) >= 2
     for scan in scans:
