@@ -165,7 +165,7 @@ def rebuild_all_batches(spark: SparkSession, tables_dir: str, out: str) -> DataF
     )
     reports_path = f"{out}/reports"
     (
-        rows.repartition("batch_id")
+        rows.hint("rebalance", "batch_id")
         .write.mode("overwrite")
         .option("header", "true")
         .options(**sinks.REPORT_CSV_WRITE)

@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 def write_enriched(df: DataFrame, path: str, mode: str = "append") -> None:
     """Store enriched plays as Parquet partitioned by ``batch_id``.
 
-    Rows are clustered by delivery before the write so each task writes few
-    partition folders, instead of every task opening a file per delivery.
+    Rows are rebalanced by delivery before the write, so each task writes
+    few partition folders instead of one file per delivery it happens to
+    hold. Rebalancing, unlike a plain repartition, lets adaptive execution
+    split a delivery larger than the advisory partition size over several
+    tasks and merge small ones, so no single task writes a whole day.
     """
-    df.repartition("batch_id").write.mode(mode).partitionBy("batch_id").parquet(path)
+    df.hint("rebalance", "batch_id").write.mode(mode).partitionBy("batch_id").parquet(path)
 
 
 def overwrite_partition(df: DataFrame, root: str, column: str, value) -> str:
