@@ -10,7 +10,6 @@ are an independent statement of each job's result, used by the tests.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playlytics import schemas
 from playlytics.operators import conform, enrich, lookups, subscription

@@ -1,6 +1,5 @@
 """Readers and writers: feed files, stored lookups and versioned tables."""
 
-import datetime as dt
 import os
 
 from pyspark.sql import functions as F

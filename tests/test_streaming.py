@@ -1,7 +1,5 @@
 """Streaming jobs: restarts take only unseen files and end where batch does."""
 
-import os
-
 from pyspark.sql import functions as F
 
 from playlytics.functions import is_liked
