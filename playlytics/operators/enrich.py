@@ -39,16 +39,21 @@ def fill_artist(plays: DataFrame, songs: DataFrame, max_broadcast_rows: int = BR
     value stays null here.
     """
     catalog = songs.select("song_id", F.col("artist_id").alias("_catalog_artist"))
+    others = [c for c in plays.columns if c not in ("artist_id",)]
     if small_enough_to_broadcast(catalog, max_broadcast_rows):
         joined = plays.join(F.broadcast(catalog), "song_id", "left")
-        return joined.withColumn(
-            "artist_filled", F.col("artist_id").isNull() & F.col("_catalog_artist").isNotNull()
-        ).withColumn("artist_id", F.coalesce("artist_id", "_catalog_artist")).drop("_catalog_artist")
-    own = plays.filter(F.col("artist_id").isNotNull()).withColumn("artist_filled", F.lit(False))
+        return joined.select(
+            *others,
+            F.coalesce("artist_id", "_catalog_artist").alias("artist_id"),
+            (F.col("artist_id").isNull() & F.col("_catalog_artist").isNotNull()).alias("artist_filled"),
+        )
+    own = plays.filter(F.col("artist_id").isNotNull()).select(*others, "artist_id", F.lit(False).alias("artist_filled"))
     missing = plays.filter(F.col("artist_id").isNull()).join(catalog, "song_id", "left")
-    missing = missing.withColumn("artist_id", F.col("_catalog_artist")).withColumn(
-        "artist_filled", F.col("_catalog_artist").isNotNull()
-    ).drop("_catalog_artist")
+    missing = missing.select(
+        *others,
+        F.col("_catalog_artist").alias("artist_id"),
+        F.col("_catalog_artist").isNotNull().alias("artist_filled"),
+    )
     return own.unionByName(missing)
 
 
@@ -61,9 +66,22 @@ def fill_geo(plays: DataFrame, stations: DataFrame) -> DataFrame:
     """
     regions = stations.select("station_id", F.col("geo_cd").alias("_station_geo"))
     joined = join_lookup(plays, regions, "station_id", "left")
-    return joined.withColumn(
-        "region_filled", F.col("geo_cd").isNull() & F.col("_station_geo").isNotNull()
-    ).withColumn("geo_cd", F.coalesce("geo_cd", "_station_geo")).drop("_station_geo")
+    others = [c for c in plays.columns if c != "geo_cd"]
+    return joined.select(
+        *others,
+        F.coalesce("geo_cd", "_station_geo").alias("geo_cd"),
+        (F.col("geo_cd").isNull() & F.col("_station_geo").isNotNull()).alias("region_filled"),
+    )
+
+
+def _with_unresolved_marked(filled: DataFrame) -> DataFrame:
+    """Unknown artist and region after filling become ``'invalid'``."""
+    others = [c for c in filled.columns if c not in ("artist_id", "geo_cd")]
+    return filled.select(
+        *others,
+        F.coalesce("artist_id", F.lit(UNRESOLVED)).alias("artist_id"),
+        F.coalesce("geo_cd", F.lit(UNRESOLVED)).alias("geo_cd"),
+    )
 
 
 def unresolved(strict: bool = False) -> Column:
@@ -94,12 +112,9 @@ def annotate_plays(
         F.lit(False).alias("artist_filled"),
         F.lit(False).alias("region_filled"),
     )
-    filled = fill_geo(fill_artist(drop_incomplete(typed), songs, max_broadcast_rows), stations)
-    filled = filled.withColumn("artist_id", F.coalesce("artist_id", F.lit(UNRESOLVED))).withColumn(
-        "geo_cd", F.coalesce("geo_cd", F.lit(UNRESOLVED))
-    )
-    filled = filled.withColumn(
-        "reason", F.when(unresolved(strict), F.lit("unresolved")).otherwise(F.lit(None).cast("string"))
+    filled = _with_unresolved_marked(fill_geo(fill_artist(drop_incomplete(typed), songs, max_broadcast_rows), stations))
+    filled = filled.select(
+        "*", F.when(unresolved(strict), F.lit("unresolved")).otherwise(F.lit(None).cast("string")).alias("reason")
     )
     cols = [*schemas.PLAY_FIELDS, *extra, "reason", "artist_filled", "region_filled"]
     return incomplete.select(*cols).unionByName(filled.select(*cols))
@@ -118,10 +133,7 @@ def enrich(
     ``feed``) are carried along.
     """
     extra = [c for c in typed.columns if c not in schemas.PLAY_FIELDS]
-    filled = fill_geo(fill_artist(drop_incomplete(typed), songs, max_broadcast_rows), stations)
-    filled = filled.withColumn("artist_id", F.coalesce("artist_id", F.lit(UNRESOLVED))).withColumn(
-        "geo_cd", F.coalesce("geo_cd", F.lit(UNRESOLVED))
-    )
+    filled = _with_unresolved_marked(fill_geo(fill_artist(drop_incomplete(typed), songs, max_broadcast_rows), stations))
     return filled.filter(~unresolved(strict)).select(*schemas.PLAY_FIELDS, *extra)
 
 

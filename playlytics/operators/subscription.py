@@ -19,20 +19,18 @@ def tag_subscription_status(plays: DataFrame, subs: DataFrame) -> DataFrame:
     user with no end counts as ending at 0), 'subscribed' otherwise and null
     for a play without timestamp.
     """
-    return with_subscription(plays, subs).withColumn("type_of_user", type_of_user()).withColumn(
-        "duration", duration()
-    )
+    return with_subscription(plays, subs).select("*", type_of_user().alias("type_of_user"), duration().alias("duration"))
 
 
 def tag_subscription_status_no_expiry(plays: DataFrame, subs: DataFrame) -> DataFrame:
     """Like :func:`tag_subscription_status`, but any listed subscriber with a
     usable end counts as subscribed, whatever the dates."""
     listed = subs.filter(F.col("sub_end").isNotNull()).select("user_id", F.lit(True).alias("has_subscription"))
-    return (
-        join_lookup(plays, listed, "user_id", "left")
-        .withColumn("type_of_user", type_of_user_no_expiry())
-        .withColumn("duration", duration())
-        .drop("has_subscription")
+    joined = join_lookup(plays, listed, "user_id", "left")
+    return joined.select(
+        *[c for c in joined.columns if c != "has_subscription"],
+        type_of_user_no_expiry().alias("type_of_user"),
+        duration().alias("duration"),
     )
 
 
