@@ -15,6 +15,7 @@ from playlytics.functions.plays import (
     duration,
     earns_royalty,
     epoch_day_number,
+    follows,
     is_liked,
     is_unsubscribed,
     type_of_user,
@@ -32,6 +33,7 @@ __all__ = [
     "duration",
     "earns_royalty",
     "epoch_day_number",
+    "follows",
     "is_liked",
     "is_unsubscribed",
     "type_of_user",

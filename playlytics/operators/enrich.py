@@ -90,6 +90,11 @@ def unresolved(strict: bool = False) -> Column:
     return (bad_artist | bad_geo) if strict else (bad_artist & bad_geo)
 
 
+def drop_unresolved(plays: DataFrame, strict: bool = False) -> DataFrame:
+    """Drop plays whose artist and region both stayed ``'invalid'`` (either, with ``strict``)."""
+    return plays.filter(~unresolved(strict))
+
+
 def annotate_plays(
     typed: DataFrame,
     songs: DataFrame,
@@ -134,7 +139,7 @@ def enrich(
     """
     extra = [c for c in typed.columns if c not in schemas.PLAY_FIELDS]
     filled = _with_unresolved_marked(fill_geo(fill_artist(drop_incomplete(typed), songs, max_broadcast_rows), stations))
-    return filled.filter(~unresolved(strict)).select(*schemas.PLAY_FIELDS, *extra)
+    return drop_unresolved(filled, strict).select(*schemas.PLAY_FIELDS, *extra)
 
 
 def quarantine(annotated: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ def enriched_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
 def store_enriched(spark: SparkSession, plays: DataFrame, path: str) -> DataFrame:
     """Store plays as the Parquet fact table partitioned by ``batch_id``; return it as stored."""
     sinks.write_enriched(plays, path, mode="overwrite")
-    return spark.read.schema(schemas.ENRICHED_PLAYS).parquet(path).select(*schemas.ENRICHED_FIELDS)
+    return sinks.read_enriched(spark, path)
 
 
 def enrich_plays(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -159,7 +159,7 @@ def rebuild_all_batches(spark: SparkSession, tables_dir: str, out: str) -> DataF
     """
     enriched_path = f"{out}/enriched"
     sinks.write_enriched(base.enriched_plays(spark, tables_dir), enriched_path, mode="overwrite")
-    plays = spark.read.schema(schemas.ENRICHED_PLAYS).parquet(enriched_path)
+    plays = sinks.read_enriched(spark, enriched_path)
     rows = report_rows(
         plays, base.subscriptions(spark, tables_dir), base.follow_pairs(spark, tables_dir), by=["batch_id"]
     )
@@ -211,7 +211,7 @@ def run_batch(
     )
     plays = enrich.enrich(typed, songs, stations).select(*schemas.ENRICHED_FIELDS)
     sinks.overwrite_partition(plays, f"{out}/enriched", "batch_id", batch_id)
-    stored = spark.read.schema(schemas.ENRICHED_PLAYS).parquet(f"{out}/enriched").filter(in_batch)
+    stored = sinks.read_enriched(spark, f"{out}/enriched").filter(in_batch)
     rows = report_rows(stored, subs, pairs)
     write_reports(rows, f"{out}/reports/batch_id={batch_id}", {name: True for name, *_ in REPORTS})
     return read_reports(spark, f"{out}/reports/batch_id={batch_id}", {name: True for name, *_ in REPORTS})

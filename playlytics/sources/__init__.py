@@ -9,6 +9,7 @@ from playlytics.sources.feeds import (
 from playlytics.sources.tables import read_lookup, read_table
 from playlytics.sources.sinks import (
     overwrite_partition,
+    read_enriched,
     read_report_csv,
     write_enriched,
     write_report_csv,
@@ -22,6 +23,7 @@ __all__ = [
     "read_lookup",
     "read_table",
     "overwrite_partition",
+    "read_enriched",
     "read_report_csv",
     "write_enriched",
     "write_report_csv",

@@ -6,6 +6,8 @@ Writes replace what they own and nothing else: a batch rewrites its own
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playlytics import schemas
+
 
 def write_enriched(df: DataFrame, path: str, mode: str = "append") -> None:
     """Store enriched plays as Parquet partitioned by ``batch_id``.
@@ -19,6 +21,11 @@ def write_enriched(df: DataFrame, path: str, mode: str = "append") -> None:
     df.hint("rebalance", "batch_id").write.mode(mode).partitionBy("batch_id").parquet(path)
 
 
+def read_enriched(spark: SparkSession, path: str) -> DataFrame:
+    """Scan the stored fact table; a filter on ``batch_id`` prunes whole deliveries."""
+    return spark.read.schema(schemas.ENRICHED_PLAYS).parquet(path).select(*schemas.ENRICHED_FIELDS)
+
+
 def overwrite_partition(df: DataFrame, root: str, column: str, value) -> str:
     """Replace one partition folder, ``<root>/<column>=<value>``, with ``df``.
 

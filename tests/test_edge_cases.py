@@ -93,6 +93,15 @@ def test_follow_membership_is_exact(spark):
     assert got == ["A10", "A2"]
 
 
+def test_follows_column_is_whole_item_membership(spark):
+    from playlytics.functions import follows
+
+    df = spark.createDataFrame(
+        [(["A10", "A2"], "A1"), (["A10", "A2"], "A10"), ([], "A1"), (None, "A1")], "artists array<string>, artist_id string"
+    )
+    assert [r[0] for r in df.select(follows()).collect()] == [False, True, False, False]
+
+
 def test_web_time_is_utc_text(spark):
     df = spark.createDataFrame(
         [("2020-03-04 05:06:07",), ("2024/02/30 25:61:00",), ("2024-02-30 10:00:00",), (" ",), (None,)], "t string"
