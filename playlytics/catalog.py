@@ -28,6 +28,7 @@ JOBS = {
     "quarantine_bad_plays": quality.quarantine_bad_plays,
     "feed_quality_by_batch": quality.feed_quality_by_batch,
     "distinct_plays": quality.distinct_plays,
+    "delivery_file_inventory": quality.delivery_file_inventory,
     "duplicate_play_reports": quality.duplicate_play_reports,
     "cross_feed_duplicates": quality.cross_feed_duplicates,
     "lookup_coverage_gaps": quality.lookup_coverage_gaps,

@@ -81,6 +81,22 @@ def feed_quality_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def delivery_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file: rows received, kept and dropped, and its event-time span.
+
+    One row per ``batch_id``, ``feed`` and ``file_name``; a file whose rows
+    are mostly dropped, or whose times fall far from its delivery, stands out.
+    """
+    rows = base.annotated(spark, tables_dir)
+    return rows.groupBy("batch_id", "feed", "file_name").agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        agg.count_if(F.col("reason").isNull()).alias("kept_rows"),
+        agg.count_if(F.col("reason").isNotNull()).alias("dropped_rows"),
+        F.min("timestamp").alias("first_event"),
+        F.max("timestamp").alias("last_event"),
+    )
+
+
 def distinct_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched plays with exact repeats collapsed into ``copies``; nulls equal nulls."""
     return agg.count_by(base.enriched_plays(spark, tables_dir), schemas.ENRICHED_FIELDS, "copies")
@@ -217,6 +233,12 @@ SELECT batch_id, feed, count(*) AS raw_rows,
   count(*) FILTER (WHERE bad_time_text) AS bad_time_text
 FROM annotated GROUP BY batch_id, feed"""
 
+DELIVERY_FILE_INVENTORY_SQL = f"""{_W}{_ANNOTATED_CTE}
+SELECT batch_id, feed, file_name, count(*) AS raw_rows, count(*) FILTER (WHERE reason IS NULL) AS kept_rows,
+  count(*) FILTER (WHERE reason IS NOT NULL) AS dropped_rows, min("timestamp") AS first_event,
+  max("timestamp") AS last_event
+FROM annotated GROUP BY batch_id, feed, file_name"""
+
 DISTINCT_PLAYS_SQL = f"""{_W}
 SELECT {base.PLAY_COLS_SQL}, count(*) AS copies FROM enriched GROUP BY ALL"""
 

@@ -29,6 +29,7 @@ CASES = [
     (quality.quarantine_bad_plays, quality.QUARANTINE_BAD_PLAYS_SQL, False),
     (quality.feed_quality_by_batch, quality.FEED_QUALITY_BY_BATCH_SQL, False),
     (quality.distinct_plays, quality.DISTINCT_PLAYS_SQL, False),
+    (quality.delivery_file_inventory, quality.DELIVERY_FILE_INVENTORY_SQL, False),
     (quality.duplicate_play_reports, quality.DUPLICATE_PLAY_REPORTS_SQL, False),
     (quality.cross_feed_duplicates, quality.CROSS_FEED_DUPLICATES_SQL, False),
     (quality.lookup_coverage_gaps, quality.LOOKUP_COVERAGE_GAPS_SQL, False),
