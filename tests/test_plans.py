@@ -105,3 +105,20 @@ def test_large_catalog_path_gives_same_rows(spark):
         assert_same_rows(spark_rows(annotated), annotated_broadcast)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_single_delivery_reads_push_down_and_prune(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from playlytics.sources import sinks
+    from playlytics.sources.tables import read_feed
+
+    d = tables_dir("sf0.001")
+    raw = read_feed(spark, d, "web").filter(F.col("batch_id") == 7)
+    assert "PushedFilters: [IsNotNull(batch_id), EqualTo(batch_id,7)]" in executed_plan(raw)
+    path = f"{scratch}/fact"
+    sinks.write_enriched(base.enriched_plays(spark, d), path, mode="overwrite")
+    one = sinks.read_enriched(spark, path).filter(F.col("batch_id") == 7)
+    plan = executed_plan(one)
+    assert "PartitionFilters: [isnotnull(batch_id" in plan and "(batch_id" in plan
+    assert one.count() == base.enriched_plays(spark, d).filter(F.col("batch_id") == 7).count()
