@@ -6,7 +6,7 @@ however many reports read it.
 
 ``daily_batch_run`` rebuilds every delivery in one pass: the five reports
 are grouped by ``batch_id`` and ranked per delivery, rather than looping
-over deliveries on the driver. ``run_batch`` rebuilds one delivery and
+over deliveries on the Spark driver. ``run_batch`` rebuilds one delivery and
 replaces only that delivery's folders, which is the daily operation.
 """
 
