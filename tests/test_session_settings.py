@@ -1,4 +1,4 @@
-"""Results do not depend on the session time zone."""
+"""Results do not depend on the session time zone or on ANSI mode."""
 
 import pytest
 
@@ -37,3 +37,18 @@ def test_enriched_plays_same_in_another_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert_same_rows(shifted, utc)
+
+
+def test_same_rows_without_ansi_mode(spark, duck):
+    from playlytics.plans import reports
+    from tests.compare import duck_rows
+
+    d = tables_dir("sf0.01")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        plays = spark_rows(base.enriched_plays(spark, d))
+        royalty = spark_rows(reports.top_royalty_songs_from(base.enriched_plays(spark, d)))
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+    assert_same_rows(plays, duck_rows(duck, base.ENRICH_PLAYS_SQL))
+    assert royalty == duck_rows(duck, reports.TOP_ROYALTY_SONGS_SQL)
