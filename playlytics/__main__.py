@@ -2,7 +2,7 @@
 
     python -m playlytics list
     python -m playlytics job top_stations /data/tables [--out /data/out/top_stations]
-    python -m playlytics batch /data/tables /data/out 42
+    python -m playlytics batch /data/tables /data/out 42 [--web /landing/web --mobile /landing/mobile]
     python -m playlytics ingest /data/tables /landing/web /landing/mobile /data/fact /data/checkpoints/ingest
 """
 
@@ -12,6 +12,7 @@ import sys
 from playlytics import catalog
 from playlytics.plans import base, batch
 from playlytics.session import build_session
+from playlytics.sources import feeds
 from playlytics.sources.tables import read_feed
 from playlytics.streaming import ingest
 
@@ -29,6 +30,8 @@ def main(argv=None) -> int:
     run.add_argument("tables")
     run.add_argument("out")
     run.add_argument("batch_id", type=int)
+    run.add_argument("--web", help="landed web XML folder to read instead of the stored web feed table")
+    run.add_argument("--mobile", help="landed mobile CSV folder to read instead of the stored mobile feed table")
     feed = sub.add_parser("ingest", help="append enriched plays of newly landed feed files")
     feed.add_argument("tables")
     feed.add_argument("web")
@@ -50,10 +53,12 @@ def main(argv=None) -> int:
             rows.show(args.show, truncate=False)
     elif args.command == "batch":
         t = args.tables
+        web = feeds.read_web_xml(spark, args.web) if args.web else read_feed(spark, t, "web")
+        mobile = feeds.read_mobile_csv(spark, args.mobile) if args.mobile else read_feed(spark, t, "mobile")
         batch.run_batch(
             spark,
-            read_feed(spark, t, "web"),
-            read_feed(spark, t, "mobile"),
+            web,
+            mobile,
             base.songs(spark, t),
             base.stations(spark, t),
             base.subscriptions(spark, t),

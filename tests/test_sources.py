@@ -1,5 +1,6 @@
 """Readers and writers: feed files, stored lookups and versioned tables."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -101,3 +102,30 @@ def test_versioned_table_reads_newest(spark, scratch):
 def test_declared_feed_schema(spark):
     df = read_feed(spark, tables_dir("sf0.001"), "web")
     assert df.schema == schemas.RAW_FEED
+
+
+def test_lookup_text_files_load_with_file_time(spark, scratch):
+    # Made-up lookup lines, with an empty value and a later file that
+    # replaces one song's artist.
+    os.makedirs(os.path.join(scratch, "songs"))
+    first = os.path.join(scratch, "songs", "a.txt")
+    later = os.path.join(scratch, "songs", "b.txt")
+    with open(first, "w") as fh:
+        fh.write("S1,A1\nS2,\nS3,A3\n")
+    with open(later, "w") as fh:
+        fh.write("S1,A9\n")
+    os.utime(first, (1_700_000_000, 1_700_000_000))
+    os.utime(later, (1_700_086_400, 1_700_086_400))
+    from playlytics.sources.lookup_files import read_lookup_file
+
+    rows = read_lookup_file(spark, os.path.join(scratch, "songs"), "song_artist")
+    assert rows.columns == ["song_id", "artist_id", "loaded_at"]
+    resolved = {r["song_id"]: r["artist_id"] for r in lookups.load_song_artist(rows).collect()}
+    assert resolved == {"S1": "A9", "S2": None, "S3": "A3"}
+
+    subs_path = os.path.join(scratch, "subs.txt")
+    with open(subs_path, "w") as fh:
+        fh.write("U1,100,200\nU2,x,\n")
+    subs = read_lookup_file(spark, subs_path, "subscriptions", dt.datetime(2024, 1, 1))
+    typed = {r["user_id"]: (r["sub_start"], r["sub_end"]) for r in lookups.resolve_subscriptions(subs).collect()}
+    assert typed == {"U1": (100, 200), "U2": (None, None)}
