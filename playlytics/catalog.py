@@ -64,6 +64,7 @@ JOBS = {
     "user_daily_listening": analytics.user_daily_listening,
     "new_listeners_per_day": analytics.new_listeners_per_day,
     "follower_reach_by_artist": analytics.follower_reach_by_artist,
+    "listener_weekly_retention": analytics.listener_weekly_retention,
     # sketches, graphs and models
     "approx_listeners_per_station": sketches.approx_listeners_per_station,
     "approx_listeners_per_artist_day": sketches.approx_listeners_per_artist_day,

@@ -22,6 +22,8 @@ from playlytics.functions.plays import (
     type_of_user_no_expiry,
     utc_date,
     utc_hour,
+    utc_week_number,
+    week_start,
 )
 
 __all__ = [
@@ -40,4 +42,6 @@ __all__ = [
     "type_of_user_no_expiry",
     "utc_date",
     "utc_hour",
+    "utc_week_number",
+    "week_start",
 ]

@@ -67,6 +67,21 @@ def utc_date(ts="timestamp") -> Column:
     return F.date_from_unix_date(epoch_day_number(ts))
 
 
+# 1970-01-05, the first Monday after the epoch, is day 4.
+FIRST_MONDAY = 4
+
+
+def utc_week_number(ts="timestamp") -> Column:
+    """Whole weeks, Monday to Sunday UTC, since the week of 1970-01-05."""
+    return F.floor((epoch_day_number(ts) - F.lit(FIRST_MONDAY)) / 7).cast("int")
+
+
+def week_start(week_number) -> Column:
+    """The Monday that starts a week numbered by :func:`utc_week_number`."""
+    w = F.col(week_number) if isinstance(week_number, str) else week_number
+    return F.date_from_unix_date(w * 7 + F.lit(FIRST_MONDAY))
+
+
 def utc_hour(ts="timestamp") -> Column:
     """UTC hour of day, 0 to 23, of epoch seconds."""
     return F.floor(F.pmod(_col(ts), F.lit(SECONDS_PER_DAY)) / 3600).cast("int")

@@ -9,7 +9,16 @@ join moves aggregates rather than plays.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playlytics.functions import duration, earns_royalty, epoch_day_number, is_liked, utc_date, utc_hour
+from playlytics.functions import (
+    duration,
+    earns_royalty,
+    epoch_day_number,
+    is_liked,
+    utc_date,
+    utc_hour,
+    utc_week_number,
+    week_start,
+)
 from playlytics.operators import aggregates as agg
 from playlytics.operators.subscription import mark_followed
 from playlytics.plans import base
@@ -269,6 +278,33 @@ def follower_reach_by_artist(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def listener_weekly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly retention by first-play cohort.
+
+    A listener's cohort is the UTC week (Monday to Sunday) of their first
+    timed play. For each cohort and each week offset at which some of its
+    listeners play again (0 is the first week), ``listeners`` counts them,
+    ``cohort_size`` is the cohort's size and ``retention`` their share.
+    Plays are first collapsed to one row per listener and week, so the
+    cohort join moves at most one row per listener and week.
+    """
+    plays = _timed(base.enriched_plays(spark, tables_dir))
+    active = plays.select("user_id", utc_week_number().alias("week")).distinct()
+    cohorts = active.groupBy("user_id").agg(F.min("week").alias("cohort"))
+    sizes = agg.count_by(cohorts, "cohort", "cohort_size")
+    offsets = active.join(cohorts, "user_id").select(
+        "cohort", (F.col("week") - F.col("cohort")).alias("week_offset")
+    )
+    counted = agg.count_by(offsets, ["cohort", "week_offset"], "listeners").join(sizes, "cohort")
+    return counted.select(
+        week_start("cohort").alias("cohort_week"),
+        F.col("week_offset").cast("int"),
+        "listeners",
+        "cohort_size",
+        (F.col("listeners") / F.col("cohort_size")).alias("retention"),
+    )
+
+
 # --- DuckDB statements -----------------------------------------------------
 
 _W = f"WITH {base.ENRICHED_CTES}"
@@ -400,3 +436,13 @@ SELECT f.artist_id, f.followers, coalesce(r.active_followers, 0) AS active_follo
   coalesce(r.followed_plays, 0) AS followed_plays
 FROM (SELECT artist_id, count(DISTINCT user_id) AS followers FROM pairs GROUP BY artist_id) f
 LEFT JOIN reach r ON f.artist_id = r.artist_id"""
+
+_WEEK = 'CAST(floor((floor("timestamp" / 86400) - 4) / 7) AS INTEGER)'
+LISTENER_WEEKLY_RETENTION_SQL = f"""{_W},
+active AS (SELECT DISTINCT user_id, {_WEEK} AS week FROM enriched WHERE "timestamp" IS NOT NULL),
+cohorts AS (SELECT user_id, min(week) AS cohort FROM active GROUP BY user_id),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM cohorts GROUP BY cohort)
+SELECT DATE '1970-01-01' + (c.cohort * 7 + 4) AS cohort_week, CAST(a.week - c.cohort AS INTEGER) AS week_offset,
+  count(*) AS listeners, s.cohort_size, count(*) / s.cohort_size AS retention
+FROM active a JOIN cohorts c ON a.user_id = c.user_id JOIN sizes s ON s.cohort = c.cohort
+GROUP BY c.cohort, a.week - c.cohort, s.cohort_size"""
