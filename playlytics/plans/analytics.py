@@ -305,6 +305,34 @@ def listener_weekly_retention(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def station_churn_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and week, listeners who do not come back to the station the next week.
+
+    Weeks run Monday to Sunday UTC. ``listeners`` played on the station that
+    week, ``returning`` of them also played on it the following week and
+    ``churned`` did not; ``churn_rate`` is churned / listeners. The last week
+    with plays is left out, because its following week is not seen yet. The
+    work runs on distinct (station, listener, week) rows, so a station with a
+    tenth of all plays spreads over its listeners.
+    """
+    plays = _timed(base.enriched_plays(spark, tables_dir)).filter(F.col("station_id").isNotNull())
+    active = plays.select("station_id", "user_id", utc_week_number().alias("week")).distinct()
+    last_week = active.agg(F.max("week")).first()[0]
+    came_back = active.select("station_id", "user_id", (F.col("week") - 1).alias("week"), F.lit(True).alias("back"))
+    marked = active.filter(F.col("week") < F.lit(last_week)).join(came_back, ["station_id", "user_id", "week"], "left")
+    counted = marked.groupBy("station_id", "week").agg(
+        F.count(F.lit(1)).alias("listeners"), agg.count_if(F.col("back")).alias("returning")
+    )
+    return counted.select(
+        "station_id",
+        week_start("week").alias("week_start"),
+        "listeners",
+        "returning",
+        (F.col("listeners") - F.col("returning")).alias("churned"),
+        ((F.col("listeners") - F.col("returning")) / F.col("listeners")).alias("churn_rate"),
+    )
+
+
 # --- DuckDB statements -----------------------------------------------------
 
 _W = f"WITH {base.ENRICHED_CTES}"
@@ -446,3 +474,13 @@ SELECT DATE '1970-01-01' + (c.cohort * 7 + 4) AS cohort_week, CAST(a.week - c.co
   count(*) AS listeners, s.cohort_size, count(*) / s.cohort_size AS retention
 FROM active a JOIN cohorts c ON a.user_id = c.user_id JOIN sizes s ON s.cohort = c.cohort
 GROUP BY c.cohort, a.week - c.cohort, s.cohort_size"""
+
+STATION_CHURN_BY_WEEK_SQL = f"""{_W},
+active AS (SELECT DISTINCT station_id, user_id, {_WEEK} AS week FROM enriched
+  WHERE "timestamp" IS NOT NULL AND station_id IS NOT NULL),
+marked AS (SELECT a.*, EXISTS (SELECT 1 FROM active b WHERE b.station_id = a.station_id AND b.user_id = a.user_id
+  AND b.week = a.week + 1) AS back FROM active a WHERE a.week < (SELECT max(week) FROM active))
+SELECT station_id, DATE '1970-01-01' + (week * 7 + 4) AS week_start, count(*) AS listeners,
+  count(*) FILTER (WHERE back) AS returning, count(*) FILTER (WHERE NOT back) AS churned,
+  (count(*) FILTER (WHERE NOT back)) / count(*) AS churn_rate
+FROM marked GROUP BY station_id, week"""
