@@ -66,6 +66,7 @@ JOBS = {
     "follower_reach_by_artist": analytics.follower_reach_by_artist,
     "listener_weekly_retention": analytics.listener_weekly_retention,
     "station_churn_by_week": analytics.station_churn_by_week,
+    "listening_sessions": analytics.listening_sessions,
     # sketches, graphs and models
     "approx_listeners_per_station": sketches.approx_listeners_per_station,
     "approx_listeners_per_artist_day": sketches.approx_listeners_per_artist_day,

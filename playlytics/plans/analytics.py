@@ -333,6 +333,45 @@ def station_churn_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Largest gap, in seconds, between two plays of one listening session.
+SESSION_GAP = 30 * 60
+
+
+def listening_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = SESSION_GAP) -> DataFrame:
+    """Listening sessions: a listener's timed plays with no gap over ``gap_seconds``.
+
+    One row per session: its first and last play time, its plays and their
+    signed listening seconds. Plays of one listener within the same minute
+    are always in one session (the gap is at least a minute), so plays are
+    first collapsed to one row per listener and minute; the gap test then
+    runs as a window over each listener's active minutes, whose number is
+    bounded by the time span however many plays a listener makes.
+    """
+    if gap_seconds < 60:
+        raise ValueError("the session gap must be at least a minute")
+    plays = _timed(base.enriched_plays(spark, tables_dir))
+    minutes = plays.groupBy("user_id", F.floor(F.col("timestamp") / 60).alias("minute")).agg(
+        F.min("timestamp").alias("first"),
+        F.max("timestamp").alias("last"),
+        F.count(F.lit(1)).alias("plays"),
+        F.sum(duration()).alias("listened"),
+    )
+    by_time = Window.partitionBy("user_id").orderBy("minute")
+    starts = minutes.withColumn(
+        "new_session",
+        F.coalesce((F.col("first") - F.lag("last").over(by_time)) > gap_seconds, F.lit(True)).cast("int"),
+    )
+    numbered = starts.withColumn(
+        "session", F.sum("new_session").over(by_time.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    return numbered.groupBy("user_id", "session").agg(
+        F.min("first").alias("session_start"),
+        F.max("last").alias("session_end"),
+        F.sum("plays").cast("bigint").alias("plays"),
+        F.sum("listened").cast("bigint").alias("listened_seconds"),
+    ).drop("session")
+
+
 # --- DuckDB statements -----------------------------------------------------
 
 _W = f"WITH {base.ENRICHED_CTES}"
@@ -484,3 +523,13 @@ SELECT station_id, DATE '1970-01-01' + (week * 7 + 4) AS week_start, count(*) AS
   count(*) FILTER (WHERE back) AS returning, count(*) FILTER (WHERE NOT back) AS churned,
   (count(*) FILTER (WHERE NOT back)) / count(*) AS churn_rate
 FROM marked GROUP BY station_id, week"""
+
+LISTENING_SESSIONS_SQL = f"""{_W},
+timed AS (SELECT user_id, "timestamp" AS ts, end_ts - start_ts AS listened FROM enriched WHERE "timestamp" IS NOT NULL),
+gaps AS (SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) <= {SESSION_GAP}
+  THEN 0 ELSE 1 END AS new_session FROM timed),
+numbered AS (SELECT *, sum(new_session) OVER (PARTITION BY user_id ORDER BY ts
+  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session FROM gaps)
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS plays,
+  CAST(sum(listened) AS BIGINT) AS listened_seconds
+FROM numbered GROUP BY user_id, session"""

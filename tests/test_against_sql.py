@@ -59,6 +59,7 @@ CASES = [
     (analytics.follower_reach_by_artist, analytics.FOLLOWER_REACH_BY_ARTIST_SQL, False),
     (analytics.listener_weekly_retention, analytics.LISTENER_WEEKLY_RETENTION_SQL, False),
     (analytics.station_churn_by_week, analytics.STATION_CHURN_BY_WEEK_SQL, False),
+    (analytics.listening_sessions, analytics.LISTENING_SESSIONS_SQL, False),
     (lookup_jobs.load_song_artist, lookup_jobs.LOAD_SONG_ARTIST_SQL, False),
     (lookup_jobs.load_station_geo, lookup_jobs.LOAD_STATION_GEO_SQL, False),
     (lookup_jobs.load_user_profiles, lookup_jobs.LOAD_USER_PROFILES_SQL, False),

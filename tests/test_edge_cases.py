@@ -201,3 +201,24 @@ def test_quarantine_keeps_every_dropped_row(spark):
     assert reasons == ["None", "incomplete", "unresolved"]
     dropped = enrich.quarantine(annotated).filter(F.col("reason") == "incomplete").first()
     assert dropped["artist_id"] == "A1" and dropped["user_id"] is None
+
+
+def test_session_gap_boundaries(spark, monkeypatch):
+    from playlytics.plans import analytics, base
+
+    plays = mobile_enriched(
+        spark,
+        [
+            {"user_id": "U1", "timestamp": str(T0)},
+            {"user_id": "U1", "timestamp": str(T0)},  # repeat in the same second
+            {"user_id": "U1", "timestamp": str(T0 + 1800)},  # exactly the gap: same session
+            {"user_id": "U1", "timestamp": str(T0 + 3601)},  # gap + 1 s: new session
+            {"user_id": "U1", "timestamp": None},  # untimed: no session
+            {"user_id": "U2", "timestamp": str(T0 + 59)},
+            {"user_id": "U2", "timestamp": str(T0 + 61)},  # next minute, same session
+        ],
+    ).select(*schemas.ENRICHED_FIELDS)
+    monkeypatch.setattr(base, "enriched_plays", lambda spark, d: plays)
+    got = sorted((r["user_id"], r["session_start"], r["session_end"], r["plays"], r["listened_seconds"])
+                 for r in analytics.listening_sessions(spark, "unused").collect())
+    assert got == [("U1", T0, T0 + 1800, 3, 300), ("U1", T0 + 3601, T0 + 3601, 1, 100), ("U2", T0 + 59, T0 + 61, 2, 200)]
