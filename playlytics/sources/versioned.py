@@ -7,28 +7,35 @@ version from the same base and changes nothing. Readers take the newest
 version; older versions stay as the table's history.
 """
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _versions(spark: SparkSession, root: str) -> DataFrame | None:
+_VERSION_FOLDER = re.compile(r"/version=(\d+)/")
+
+
+def versions(spark: SparkSession, root: str) -> list[int]:
+    """Stored version numbers, from the file listing alone; no rows are read."""
     try:
-        return spark.read.parquet(root)
+        files = spark.read.parquet(root).inputFiles()
     except AnalysisException:
-        return None
+        return []
+    return sorted({int(m.group(1)) for f in files if (m := _VERSION_FOLDER.search(f))})
 
 
 def read_version(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """The newest stored version (older than ``before`` if given), without its version column."""
-    table = _versions(spark, root)
-    if table is None:
-        return None
-    candidates = table if before is None else table.filter(F.col("version") < before)
-    newest = candidates.agg(F.max("version")).first()[0]
-    if newest is None:
+    """The newest stored version (older than ``before`` if given), or None.
+
+    Only that version's folder is read, so the cost does not grow with the
+    number of versions kept.
+    """
+    candidates = [v for v in versions(spark, root) if before is None or v < before]
+    if not candidates:
         return None
-    return table.filter(F.col("version") == newest).drop("version")
+    return spark.read.parquet(f"{root.rstrip('/')}/version={max(candidates)}")
 
 
 def merge_sums(
