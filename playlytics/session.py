@@ -33,22 +33,30 @@ def build_session(app: str = "playlytics", master: str | None = None, shuffle_pa
     return builder.getOrCreate()
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None where the session has none (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
     Read from ``spark.checkpoint.dir``, else from the context's checkpoint
     folder. Only a local session with neither gets a fresh local folder.
     """
-    sc = spark.sparkContext
+    sc = _context(spark)
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if root:
-        if sc.getCheckpointDir() is None:
+        if sc is not None and sc.getCheckpointDir() is None:
             sc.setCheckpointDir(root)
         return root.rstrip("/")
-    existing = sc.getCheckpointDir()
+    existing = sc.getCheckpointDir() if sc is not None else None
     if existing:
         return existing.rstrip("/")
-    if not sc.master.startswith("local"):
+    if sc is None or not sc.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder shared by all executors")
     root = tempfile.mkdtemp(prefix="playlytics-")
     sc.setCheckpointDir(root)
