@@ -18,6 +18,7 @@ from playlytics.streaming import ingest
 
 
 def main(argv=None) -> int:
+    """Parse the command line and run it; returns the exit code."""
     parser = argparse.ArgumentParser(prog="playlytics")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")

@@ -10,16 +10,19 @@ from pyspark.sql import functions as F
 
 
 def count_distinct_by(df: DataFrame, key, col: str, name: str = "count") -> DataFrame:
+    """Distinct non-null values of ``col`` per ``key`` (one column or several)."""
     keys = [key] if isinstance(key, str) else list(key)
     return df.groupBy(*keys).agg(F.count_distinct(col).alias(name))
 
 
 def count_by(df: DataFrame, key, name: str = "count") -> DataFrame:
+    """Rows per ``key``, repeats included; null keys form their own group."""
     keys = [key] if isinstance(key, str) else list(key)
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
 def sum_by(df: DataFrame, key, col, name: str) -> DataFrame:
+    """Sum of ``col`` per ``key`` as a signed 64-bit integer."""
     keys = [key] if isinstance(key, str) else list(key)
     c = F.col(col) if isinstance(col, str) else col
     return df.groupBy(*keys).agg(F.sum(c).cast("bigint").alias(name))

@@ -25,6 +25,7 @@ def is_complete() -> Column:
 
 
 def drop_incomplete(plays: DataFrame) -> DataFrame:
+    """Keep plays with a listener, a song, a start and an end."""
     return plays.filter(is_complete())
 
 
@@ -85,6 +86,7 @@ def _with_unresolved_marked(filled: DataFrame) -> DataFrame:
 
 
 def unresolved(strict: bool = False) -> Column:
+    """Artist and region both ``'invalid'`` (either of them, with ``strict``)."""
     bad_artist = F.col("artist_id") == UNRESOLVED
     bad_geo = F.col("geo_cd") == UNRESOLVED
     return (bad_artist | bad_geo) if strict else (bad_artist & bad_geo)

@@ -19,6 +19,7 @@ from playlytics.sources.tables import read_feed, read_lookup
 
 
 def typed_feed(spark: SparkSession, tables_dir: str, feed: str, flag_bad_times: bool = False) -> DataFrame:
+    """Typed rows of one stored feed, ``'web'`` or ``'mobile'``."""
     raw = read_feed(spark, tables_dir, feed)
     if feed == "web":
         return conform.conform_web_plays(raw, flag_bad_times)
@@ -33,10 +34,12 @@ def typed_plays(spark: SparkSession, tables_dir: str, flag_bad_times: bool = Fal
 
 
 def songs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The song catalog resolved to one artist per song."""
     return lookups.load_song_artist(read_lookup(spark, tables_dir, "song_artist"))
 
 
 def stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station regions resolved to one region per station."""
     return lookups.load_station_geo(read_lookup(spark, tables_dir, "station_geo"))
 
 
@@ -46,12 +49,14 @@ def subscriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One profile per user: follow list and typed subscription bounds."""
     return lookups.load_user_profiles(
         read_lookup(spark, tables_dir, "user_follows"), read_lookup(spark, tables_dir, "subscriptions")
     )
 
 
 def follow_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per listener and distinct followed artist."""
     return lookups.follow_pairs_from_follows(read_lookup(spark, tables_dir, "user_follows"))
 
 
@@ -92,6 +97,7 @@ def status_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def status_plays_no_expiry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept plays tagged with the status that ignores subscription dates."""
     return subscription.tag_subscription_status_no_expiry(
         enriched_plays(spark, tables_dir), subscriptions(spark, tables_dir)
     )

@@ -25,16 +25,19 @@ TOP_K = 10
 
 
 def top_stations_from(plays: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Stations by distinct songs liked on them, top ``k``."""
     liked = plays.filter(is_liked())
     return agg.top_k(agg.count_distinct_by(liked, "station_id", "song_id", "count"), "count", "station_id", k)
 
 
 def top_stations_by_listeners_from(plays: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Stations by distinct listeners who liked a song there, top ``k``."""
     liked = plays.filter(is_liked())
     return agg.top_k(agg.count_distinct_by(liked, "station_id", "user_id", "listeners"), "listeners", "station_id", k)
 
 
 def duration_by_user_type_from(status: DataFrame) -> DataFrame:
+    """Signed seconds played per subscription state of tagged plays."""
     return agg.sum_by(status, "type_of_user", "duration", "total_duration")
 
 
@@ -53,20 +56,24 @@ def followed_pairs_played(plays: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def top_connected_artists_from(plays: DataFrame, pairs: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Artists by plays from their own followers, top ``k``."""
     per_artist = agg.sum_by(followed_pairs_played(plays, pairs), "artist_id", "plays", "count")
     return agg.top_k(per_artist, "count", "artist_id", k)
 
 
 def top_artists_by_followers_from(plays: DataFrame, pairs: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Artists by distinct followers who played them, top ``k``."""
     per_artist = agg.count_by(followed_pairs_played(plays, pairs), "artist_id", "listeners")
     return agg.top_k(per_artist, "listeners", "artist_id", k)
 
 
 def top_royalty_songs_from(plays: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Songs by liked or completed plays, top ``k``."""
     return agg.top_k(agg.count_by(plays.filter(earns_royalty()), "song_id", "count"), "count", "song_id", k)
 
 
 def top_unsubscribed_users_from(status: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Listeners by seconds played while unsubscribed, top ``k``."""
     unsub = status.filter(F.col("type_of_user") == "unsubscribed")
     return agg.top_k(agg.sum_by(unsub, "user_id", "duration", "duration_length"), "duration_length", "user_id", k)
 

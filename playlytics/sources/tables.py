@@ -8,6 +8,7 @@ FEED_TABLES = {"web": "web_plays", "mobile": "mobile_plays"}
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Where table ``name`` is stored under ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

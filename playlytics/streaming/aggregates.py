@@ -41,6 +41,7 @@ def start_station_liked_songs(
 
 
 def read_station_liked_songs(spark: SparkSession, table: str) -> DataFrame | None:
+    """The latest published per-station counts, or None before the first micro-batch."""
     return tables.read_version(spark, table)
 
 
@@ -122,4 +123,5 @@ def start_user_listening_totals(
 
 
 def read_user_listening_totals(spark: SparkSession, table: str) -> DataFrame | None:
+    """The latest merged per-listener totals, or None before the first micro-batch."""
     return tables.read_version(spark, table)
