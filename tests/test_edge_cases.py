@@ -222,3 +222,14 @@ def test_session_gap_boundaries(spark, monkeypatch):
     got = sorted((r["user_id"], r["session_start"], r["session_end"], r["plays"], r["listened_seconds"])
                  for r in analytics.listening_sessions(spark, "unused").collect())
     assert got == [("U1", T0, T0 + 1800, 3, 300), ("U1", T0 + 3601, T0 + 3601, 1, 100), ("U2", T0 + 59, T0 + 61, 2, 200)]
+
+
+def test_distinct_songs_listeners_and_plays_differ(spark):
+    follows = spark.createDataFrame([("U1", "A1", LOADED)], schemas.USER_FOLLOWS)
+    pairs = lookups.follow_pairs_from_follows(follows)
+    rows = [{"song_id": s, "like": "1", "artist_id": "A1", "station_id": "ST1"} for s in ("S1", "S2", "S1", "S2")]
+    plays = mobile_enriched(spark, rows)
+    assert [tuple(r) for r in reports.top_stations_from(plays).collect()] == [("ST1", 2)]
+    assert [tuple(r) for r in reports.top_stations_by_listeners_from(plays).collect()] == [("ST1", 1)]
+    assert [tuple(r) for r in reports.top_connected_artists_from(plays, pairs).collect()] == [("A1", 4)]
+    assert [tuple(r) for r in reports.top_artists_by_followers_from(plays, pairs).collect()] == [("A1", 1)]
