@@ -40,6 +40,17 @@ def mark_followed(plays: DataFrame, pairs: DataFrame, name: str = "followed") ->
     return plays.join(marks, ["user_id", "artist_id"], "left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))
 
 
+def keep_followed(counted: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Rows already aggregated by listener and artist, kept when the listener follows the artist.
+
+    An inner join, not a semi join: Catalyst pushes a semi join on grouping
+    keys below the aggregate, which would shuffle raw plays instead of the
+    partial counts when the pairs are too large to broadcast. The pairs hold
+    each listener and artist once, so the inner join adds no rows.
+    """
+    return counted.join(pairs.select("user_id", "artist_id"), ["user_id", "artist_id"], "inner")
+
+
 def followed_only(plays: DataFrame, pairs: DataFrame) -> DataFrame:
     """Plays whose listener follows the played artist; unknown users follow nobody."""
     return plays.join(pairs.select("user_id", "artist_id"), ["user_id", "artist_id"], "left_semi")

@@ -20,7 +20,7 @@ from playlytics.functions import (
     week_start,
 )
 from playlytics.operators import aggregates as agg
-from playlytics.operators.subscription import mark_followed
+from playlytics.operators.subscription import keep_followed, mark_followed
 from playlytics.plans import base
 
 # The span of event days the feeds cover, inclusive.
@@ -90,7 +90,7 @@ def artist_daily_followed_plays(spark: SparkSession, tables_dir: str) -> DataFra
     """Per artist and UTC day: plays by the artist's followers and how many followers."""
     plays = _timed(base.enriched_plays(spark, tables_dir)).withColumn("play_date", utc_date())
     per_user_day = agg.count_by(plays, ["user_id", "artist_id", "play_date"], "plays")
-    followed = per_user_day.join(base.follow_pairs(spark, tables_dir), ["user_id", "artist_id"], "left_semi")
+    followed = keep_followed(per_user_day, base.follow_pairs(spark, tables_dir))
     return followed.groupBy("artist_id", "play_date").agg(
         F.sum("plays").cast("bigint").alias("followed_plays"), F.count(F.lit(1)).alias("followers")
     )
@@ -266,7 +266,7 @@ def follower_reach_by_artist(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = base.follow_pairs(spark, tables_dir)
     followers = agg.count_by(pairs, "artist_id", "followers")
     per_pair = agg.count_by(base.enriched_plays(spark, tables_dir), ["user_id", "artist_id"], "plays")
-    played = per_pair.join(pairs.select("user_id", "artist_id"), ["user_id", "artist_id"], "left_semi")
+    played = keep_followed(per_pair, pairs)
     reach = played.groupBy("artist_id").agg(
         F.count(F.lit(1)).alias("active_followers"), F.sum("plays").cast("bigint").alias("followed_plays")
     )

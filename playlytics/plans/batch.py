@@ -83,7 +83,7 @@ def report_rows(plays: DataFrame, subs: DataFrame, pairs: DataFrame, by: list[st
     stations = agg.count_distinct_by(liked, [*by, "station_id"], "song_id", "count")
     durations = agg.sum_by(status, [*by, "type_of_user"], "duration", "total_duration")
     per_pair = agg.count_by(plays, [*by, "user_id", "artist_id"], "plays")
-    followed = per_pair.join(pairs.select("user_id", "artist_id"), ["user_id", "artist_id"], "left_semi")
+    followed = subscription.keep_followed(per_pair, pairs)
     artists = agg.sum_by(followed, [*by, "artist_id"], "plays", "count")
     songs = agg.count_by(plays.filter(earns_royalty()), [*by, "song_id"], "count")
     unsub = status.filter(F.col("type_of_user") == "unsubscribed")

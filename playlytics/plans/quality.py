@@ -136,7 +136,10 @@ def lookup_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def gaps(kind: str, col: str, lookup: DataFrame) -> DataFrame:
         named = agg.count_by(typed.filter(F.col(col).isNotNull()), col, "plays")
-        missing = named.join(lookup.select(col), col, "left_anti")
+        # A left join and a null test rather than an anti join, which Catalyst
+        # would push below the aggregate onto the raw rows.
+        known = lookup.select(col, F.lit(True).alias("_known"))
+        missing = named.join(known, col, "left").filter(F.col("_known").isNull())
         return missing.select(F.lit(kind).alias("kind"), F.col(col).alias("id"), "plays")
 
     return gaps("song", "song_id", base.songs(spark, tables_dir)).unionByName(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from playlytics.functions import earns_royalty, is_liked
 from playlytics.operators import aggregates as agg
+from playlytics.operators.subscription import keep_followed
 from playlytics.plans import base
 from playlytics.session import work_dir
 from playlytics.sources.sinks import publish_report
@@ -52,7 +53,7 @@ def plays_per_user_artist(plays: DataFrame) -> DataFrame:
 
 def followed_pairs_played(plays: DataFrame, pairs: DataFrame) -> DataFrame:
     """Listener/artist pairs with plays, kept when the listener follows the artist."""
-    return plays_per_user_artist(plays).join(pairs.select("user_id", "artist_id"), ["user_id", "artist_id"], "left_semi")
+    return keep_followed(plays_per_user_artist(plays), pairs)
 
 
 def top_connected_artists_from(plays: DataFrame, pairs: DataFrame, k: int = TOP_K) -> DataFrame:

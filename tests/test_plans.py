@@ -122,3 +122,14 @@ def test_single_delivery_reads_push_down_and_prune(spark, scratch):
     plan = executed_plan(one)
     assert "PartitionFilters: [isnotnull(batch_id" in plan and "(batch_id" in plan
     assert one.count() == base.enriched_plays(spark, d).filter(F.col("batch_id") == 7).count()
+
+
+def test_follow_join_runs_on_aggregates_not_plays(spark):
+    d = tables_dir("sf0.001")
+    df = reports.top_connected_artists_from(base.enriched_plays(spark, d), base.follow_pairs(spark, d))
+    lines = executed_plan(df).splitlines()
+    join = next(i for i, line in enumerate(lines) if "Join [user_id" in line and "artist_id" in line)
+    counted = next(i for i, line in enumerate(lines) if "HashAggregate(keys=[user_id" in line and "count(1)" in line)
+    # The plan prints parents first: the join is above the per-pair count.
+    assert join < counted
+    assert "LeftSemi" not in lines[join]
