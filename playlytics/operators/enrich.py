@@ -29,7 +29,9 @@ def drop_incomplete(plays: DataFrame) -> DataFrame:
     return plays.filter(is_complete())
 
 
-def fill_artist(plays: DataFrame, songs: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def fill_artist(
+    plays: DataFrame, songs: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS, broadcast: bool | None = None
+) -> DataFrame:
     """Fill a missing ``artist_id`` from the resolved song catalog.
 
     When the catalog passes the broadcast size check, every play is joined
@@ -37,11 +39,14 @@ def fill_artist(plays: DataFrame, songs: DataFrame, max_broadcast_rows: int = BR
     only plays without their own artist need the catalog, so only they are
     shuffled; the rest pass straight through. ``artist_filled`` marks rows
     whose artist came from the catalog. A missing artist with no catalog
-    value stays null here.
+    value stays null here. ``broadcast`` is a size decision the caller has
+    already checked; when None the catalog is counted here.
     """
     catalog = songs.select("song_id", F.col("artist_id").alias("_catalog_artist"))
     others = [c for c in plays.columns if c not in ("artist_id",)]
-    if small_enough_to_broadcast(catalog, max_broadcast_rows):
+    if broadcast is None:
+        broadcast = small_enough_to_broadcast(catalog, max_broadcast_rows)
+    if broadcast:
         joined = plays.join(F.broadcast(catalog), "song_id", "left")
         return joined.select(
             *others,
@@ -58,7 +63,7 @@ def fill_artist(plays: DataFrame, songs: DataFrame, max_broadcast_rows: int = BR
     return own.unionByName(missing)
 
 
-def fill_geo(plays: DataFrame, stations: DataFrame) -> DataFrame:
+def fill_geo(plays: DataFrame, stations: DataFrame, broadcast: bool | None = None) -> DataFrame:
     """Fill a missing ``geo_cd`` from the resolved station regions.
 
     The station table is small and fixed in size, so it is joined to every
@@ -66,7 +71,7 @@ def fill_geo(plays: DataFrame, stations: DataFrame) -> DataFrame:
     ``region_filled`` marks rows whose region came from the lookup.
     """
     regions = stations.select("station_id", F.col("geo_cd").alias("_station_geo"))
-    joined = join_lookup(plays, regions, "station_id", "left")
+    joined = join_lookup(plays, regions, "station_id", "left", broadcast=broadcast)
     others = [c for c in plays.columns if c != "geo_cd"]
     return joined.select(
         *others,
@@ -75,6 +80,24 @@ def fill_geo(plays: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
+class LookupSizes:
+    """Which lookups are known to be small enough to broadcast.
+
+    None for a lookup means "not known": it is counted where it is joined.
+    """
+
+    def __init__(self, songs: bool | None = None, stations: bool | None = None, subscriptions: bool | None = None):
+        self.songs = songs
+        self.stations = stations
+        self.subscriptions = subscriptions
+
+
+def _filled(typed, songs, stations, max_broadcast_rows, sizes):
+    sizes = sizes or LookupSizes()
+    artist = fill_artist(drop_incomplete(typed), songs, max_broadcast_rows, sizes.songs)
+    return _with_unresolved_marked(fill_geo(artist, stations, sizes.stations))
+
+
 def _with_unresolved_marked(filled: DataFrame) -> DataFrame:
     """Unknown artist and region after filling become ``'invalid'``."""
     others = [c for c in filled.columns if c not in ("artist_id", "geo_cd")]
@@ -103,6 +126,7 @@ def annotate_plays(
     stations: DataFrame,
     strict: bool = False,
     max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    sizes: LookupSizes | None = None,
 ) -> DataFrame:
     """Every typed row with what enrichment does to it.
 
@@ -119,7 +143,7 @@ def annotate_plays(
         F.lit(False).alias("artist_filled"),
         F.lit(False).alias("region_filled"),
     )
-    filled = _with_unresolved_marked(fill_geo(fill_artist(drop_incomplete(typed), songs, max_broadcast_rows), stations))
+    filled = _filled(typed, songs, stations, max_broadcast_rows, sizes)
     filled = filled.select(
         "*", F.when(unresolved(strict), F.lit("unresolved")).otherwise(F.lit(None).cast("string")).alias("reason")
     )
@@ -133,14 +157,16 @@ def enrich(
     stations: DataFrame,
     strict: bool = False,
     max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    sizes: LookupSizes | None = None,
 ) -> DataFrame:
     """Kept plays: typed rows that survive cleaning, with artist and region filled.
 
     Extra columns of ``typed`` (such as ``batch_id``, ``file_name`` or
-    ``feed``) are carried along.
+    ``feed``) are carried along. ``sizes`` carries broadcast decisions the
+    caller has already checked.
     """
     extra = [c for c in typed.columns if c not in schemas.PLAY_FIELDS]
-    filled = _with_unresolved_marked(fill_geo(fill_artist(drop_incomplete(typed), songs, max_broadcast_rows), stations))
+    filled = _filled(typed, songs, stations, max_broadcast_rows, sizes)
     return drop_unresolved(filled, strict).select(*schemas.PLAY_FIELDS, *extra)
 
 

@@ -11,20 +11,30 @@ BROADCAST_MAX_ROWS = 500_000
 def small_enough_to_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
-    Counting stops after ``max_rows + 1`` rows, so the check stays cheap even
-    when the side turns out to be large.
+    A plain distributed count: each task counts its part and only the counts
+    meet, so the check never gathers rows in one task. Callers that know a
+    cheaper upper bound (such as the row count of the table a lookup is
+    resolved from) pass their decision instead; see :func:`join_lookup`.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.count() <= max_rows
 
 
 def join_lookup(
-    big: DataFrame, lookup: DataFrame, on, how: str = "left", max_rows: int = BROADCAST_MAX_ROWS
+    big: DataFrame,
+    lookup: DataFrame,
+    on,
+    how: str = "left",
+    max_rows: int = BROADCAST_MAX_ROWS,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Join a fact DataFrame to a lookup with unique keys.
 
-    The lookup is broadcast only after its row count is checked against
-    ``max_rows``; beyond that Spark plans a shuffle join, and adaptive query
-    execution splits skewed keys of the fact side.
+    The lookup is broadcast only when it is known to be small: ``broadcast``
+    is the caller's decision from a checked bound, and when it is None the
+    lookup's rows are counted against ``max_rows`` here. Beyond that Spark
+    plans a shuffle join, and adaptive query execution splits skewed keys of
+    the fact side.
     """
-    right = F.broadcast(lookup) if small_enough_to_broadcast(lookup, max_rows) else lookup
-    return big.join(right, on=on, how=how)
+    if broadcast is None:
+        broadcast = small_enough_to_broadcast(lookup, max_rows)
+    return big.join(F.broadcast(lookup) if broadcast else lookup, on=on, how=how)

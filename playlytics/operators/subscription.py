@@ -7,26 +7,27 @@ from playlytics.functions import duration, type_of_user, type_of_user_no_expiry
 from playlytics.operators.joins import join_lookup
 
 
-def with_subscription(plays: DataFrame, subs: DataFrame) -> DataFrame:
+def with_subscription(plays: DataFrame, subs: DataFrame, broadcast: bool | None = None) -> DataFrame:
     """Attach each play's ``sub_end``; plays of unknown users keep a null end."""
-    return join_lookup(plays, subs.select("user_id", "sub_end"), "user_id", "left")
+    return join_lookup(plays, subs.select("user_id", "sub_end"), "user_id", "left", broadcast=broadcast)
 
 
-def tag_subscription_status(plays: DataFrame, subs: DataFrame) -> DataFrame:
+def tag_subscription_status(plays: DataFrame, subs: DataFrame, broadcast: bool | None = None) -> DataFrame:
     """Plays with ``sub_end``, ``type_of_user`` and signed ``duration``.
 
     ``type_of_user`` is 'unsubscribed' when the play is after ``sub_end`` (a
     user with no end counts as ending at 0), 'subscribed' otherwise and null
     for a play without timestamp.
     """
-    return with_subscription(plays, subs).select("*", type_of_user().alias("type_of_user"), duration().alias("duration"))
+    tagged = with_subscription(plays, subs, broadcast)
+    return tagged.select("*", type_of_user().alias("type_of_user"), duration().alias("duration"))
 
 
-def tag_subscription_status_no_expiry(plays: DataFrame, subs: DataFrame) -> DataFrame:
+def tag_subscription_status_no_expiry(plays: DataFrame, subs: DataFrame, broadcast: bool | None = None) -> DataFrame:
     """Like :func:`tag_subscription_status`, but any listed subscriber with a
     usable end counts as subscribed, whatever the dates."""
     listed = subs.filter(F.col("sub_end").isNotNull()).select("user_id", F.lit(True).alias("has_subscription"))
-    joined = join_lookup(plays, listed, "user_id", "left")
+    joined = join_lookup(plays, listed, "user_id", "left", broadcast=broadcast)
     return joined.select(
         *[c for c in joined.columns if c != "has_subscription"],
         type_of_user_no_expiry().alias("type_of_user"),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlytics import schemas
 from playlytics.operators import conform, enrich, lookups, subscription
+from playlytics.operators.joins import BROADCAST_MAX_ROWS
 from playlytics.session import work_dir
 from playlytics.sources import sinks
 from playlytics.sources.tables import read_feed, read_lookup
@@ -60,20 +61,46 @@ def follow_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookups.follow_pairs_from_follows(read_lookup(spark, tables_dir, "user_follows"))
 
 
-def enriched(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+def stored_rows_at_most(spark: SparkSession, tables_dir: str, name: str, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Does the stored lookup table ``name`` hold at most ``max_rows`` rows?
+
+    Resolving a lookup never adds rows, so this bounds the resolved lookup.
+    Counting a Parquet table needs no column data, so the check stays cheap
+    however large the table is.
+    """
+    return read_lookup(spark, tables_dir, name).count() <= max_rows
+
+
+def lookup_sizes(spark: SparkSession, tables_dir: str) -> enrich.LookupSizes:
+    """Broadcast decisions for the song, station and subscription lookups."""
+    return enrich.LookupSizes(
+        songs=stored_rows_at_most(spark, tables_dir, "song_artist"),
+        stations=stored_rows_at_most(spark, tables_dir, "station_geo"),
+        subscriptions=stored_rows_at_most(spark, tables_dir, "subscriptions"),
+    )
+
+
+def enriched(
+    spark: SparkSession, tables_dir: str, strict: bool = False, sizes: enrich.LookupSizes | None = None
+) -> DataFrame:
     """Kept plays with ``batch_id``, ``file_name`` and ``feed``."""
-    return enrich.enrich(typed_plays(spark, tables_dir), songs(spark, tables_dir), stations(spark, tables_dir), strict)
+    sizes = sizes or lookup_sizes(spark, tables_dir)
+    return enrich.enrich(
+        typed_plays(spark, tables_dir), songs(spark, tables_dir), stations(spark, tables_dir), strict, sizes=sizes
+    )
 
 
 def annotated(spark: SparkSession, tables_dir: str, flag_bad_times: bool = False) -> DataFrame:
     """Every typed row with its enrichment outcome; see :func:`enrich.annotate_plays`."""
     typed = typed_plays(spark, tables_dir, flag_bad_times)
-    return enrich.annotate_plays(typed, songs(spark, tables_dir), stations(spark, tables_dir))
+    return enrich.annotate_plays(
+        typed, songs(spark, tables_dir), stations(spark, tables_dir), sizes=lookup_sizes(spark, tables_dir)
+    )
 
 
-def enriched_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+def enriched_plays(spark: SparkSession, tables_dir: str, sizes: enrich.LookupSizes | None = None) -> DataFrame:
     """The fact table's rows: kept plays in their twelve columns."""
-    return enriched(spark, tables_dir).select(*schemas.ENRICHED_FIELDS)
+    return enriched(spark, tables_dir, sizes=sizes).select(*schemas.ENRICHED_FIELDS)
 
 
 def store_enriched(spark: SparkSession, plays: DataFrame, path: str) -> DataFrame:
@@ -93,13 +120,17 @@ def enrich_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def status_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept plays with ``sub_end``, ``type_of_user`` and ``duration``."""
-    return subscription.tag_subscription_status(enriched_plays(spark, tables_dir), subscriptions(spark, tables_dir))
+    sizes = lookup_sizes(spark, tables_dir)
+    return subscription.tag_subscription_status(
+        enriched_plays(spark, tables_dir, sizes), subscriptions(spark, tables_dir), sizes.subscriptions
+    )
 
 
 def status_plays_no_expiry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept plays tagged with the status that ignores subscription dates."""
+    sizes = lookup_sizes(spark, tables_dir)
     return subscription.tag_subscription_status_no_expiry(
-        enriched_plays(spark, tables_dir), subscriptions(spark, tables_dir)
+        enriched_plays(spark, tables_dir, sizes), subscriptions(spark, tables_dir), sizes.subscriptions
     )
 
 
