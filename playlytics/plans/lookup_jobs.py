@@ -132,8 +132,9 @@ def lookup_version_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 _W = f"WITH {base.LOOKUP_CTES}"
 
-LOAD_SONG_ARTIST_SQL = f"{_W} SELECT song_id, artist_id, loaded_at FROM songs"
-LOAD_STATION_GEO_SQL = f"{_W} SELECT station_id, geo_cd, loaded_at FROM stations"
+# Load times as UTC wall-clock timestamps, as Spark returns them.
+LOAD_SONG_ARTIST_SQL = f"{_W} SELECT song_id, artist_id, loaded_at AT TIME ZONE 'UTC' AS loaded_at FROM songs"
+LOAD_STATION_GEO_SQL = f"{_W} SELECT station_id, geo_cd, loaded_at AT TIME ZONE 'UTC' AS loaded_at FROM stations"
 LOAD_USER_PROFILES_SQL = f"{_W} SELECT user_id, artists, sub_start, sub_end FROM profiles"
 
 USER_FOLLOW_PAIRS_SQL = f"""{_W}
