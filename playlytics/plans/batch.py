@@ -101,6 +101,14 @@ def report_rows(plays: DataFrame, subs: DataFrame, pairs: DataFrame, by: list[st
     return out
 
 
+# A stored per-delivery report row: the file's columns, then the two folder
+# levels (``batch_id=<n>/report=<name>``) that partition discovery restores.
+STORED_REPORT_ROW = T.StructType(
+    [f for f in REPORT_ROW.fields if f.name != "report"]
+    + [T.StructField("batch_id", T.LongType()), T.StructField("report", T.StringType())]
+)
+
+
 def _report_schema(item: str, value: str) -> T.StructType:
     return T.StructType(
         [
@@ -172,15 +180,8 @@ def rebuild_all_batches(spark: SparkSession, tables_dir: str, out: str) -> DataF
         .partitionBy("batch_id", "report")
         .csv(reports_path)
     )
-    stored = T.StructType([f for f in REPORT_ROW.fields if f.name != "report"])
-    back = (
-        spark.read.schema(T.StructType(stored.fields + [T.StructField("batch_id", T.LongType()),
-                                                          T.StructField("report", T.StringType())]))
-        .option("header", "true")
-        .options(**sinks.REPORT_CSV_READ)
-        .csv(reports_path)
-    )
-    return back.select("batch_id", "report", "rank", "item", "value")
+    back = spark.read.schema(STORED_REPORT_ROW).option("header", "true").options(**sinks.REPORT_CSV_READ)
+    return back.csv(reports_path).select("batch_id", "report", "rank", "item", "value")
 
 
 def daily_batch_run(spark: SparkSession, tables_dir: str) -> DataFrame:
