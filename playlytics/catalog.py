@@ -34,6 +34,7 @@ JOBS = {
     "lookup_coverage_gaps": quality.lookup_coverage_gaps,
     "artist_mismatches": quality.artist_mismatches,
     "region_mismatches": quality.region_mismatches,
+    "station_region_drift": quality.station_region_drift,
     "illogical_durations": quality.illogical_durations,
     "late_plays_by_batch": quality.late_plays_by_batch,
     # lookups

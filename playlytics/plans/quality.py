@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playlytics import schemas
-from playlytics.functions import duration, epoch_day_number
+from playlytics.functions import duration, epoch_day_number, utc_week_number, week_start
 from playlytics.operators import aggregates as agg
 from playlytics.operators import enrich
 from playlytics.operators.joins import join_lookup
@@ -168,6 +168,32 @@ def region_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def station_region_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and week, the share of plays reporting another region than the station's.
+
+    Timed plays of stations with a known lookup region only. Weeks run Monday
+    to Sunday UTC; ``plays`` counts them, ``other_region`` those whose region
+    differs, exactly, from the lookup's, and ``drift`` is their share. A
+    station whose share jumps from one week to the next has likely moved or
+    is mislabelled in the lookup.
+    """
+    plays = base.enriched_plays(spark, tables_dir).filter(F.col("timestamp").isNotNull())
+    regions = base.stations(spark, tables_dir).filter(F.col("geo_cd").isNotNull())
+    regions = regions.select("station_id", F.col("geo_cd").alias("lookup_geo"))
+    joined = join_lookup(plays, regions, "station_id", "inner")
+    counted = joined.groupBy("station_id", "lookup_geo", utc_week_number().alias("week")).agg(
+        F.count(F.lit(1)).alias("plays"), agg.count_if(F.col("geo_cd") != F.col("lookup_geo")).alias("other_region")
+    )
+    return counted.select(
+        "station_id",
+        week_start("week").alias("week_start"),
+        "lookup_geo",
+        "plays",
+        "other_region",
+        (F.col("other_region") / F.col("plays")).alias("drift"),
+    )
+
+
 def illogical_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivery: negative, zero and over-a-day durations, and the extremes."""
     plays = base.enriched_plays(spark, tables_dir).withColumn("duration", duration())
@@ -295,3 +321,12 @@ timed AS (SELECT batch_id,
 SELECT batch_id, count(*) AS plays, count(*) FILTER (WHERE late_by > 0) AS late_plays,
   CAST(coalesce(max(late_by) FILTER (WHERE late_by > 0), 0) AS BIGINT) AS max_days_late
 FROM timed GROUP BY batch_id"""
+
+STATION_REGION_DRIFT_SQL = f"""{_W}
+SELECT e.station_id, DATE '1970-01-01' + (CAST(floor((floor(e."timestamp" / 86400) - 4) / 7) AS INTEGER) * 7 + 4)
+    AS week_start,
+  s.geo_cd AS lookup_geo, count(*) AS plays, count(*) FILTER (WHERE e.geo_cd <> s.geo_cd) AS other_region,
+  (count(*) FILTER (WHERE e.geo_cd <> s.geo_cd)) / count(*) AS drift
+FROM enriched e JOIN stations s ON e.station_id = s.station_id
+WHERE e."timestamp" IS NOT NULL AND s.geo_cd IS NOT NULL
+GROUP BY e.station_id, 2, s.geo_cd"""

@@ -35,6 +35,7 @@ CASES = [
     (quality.lookup_coverage_gaps, quality.LOOKUP_COVERAGE_GAPS_SQL, False),
     (quality.artist_mismatches, quality.ARTIST_MISMATCHES_SQL, False),
     (quality.region_mismatches, quality.REGION_MISMATCHES_SQL, False),
+    (quality.station_region_drift, quality.STATION_REGION_DRIFT_SQL, False),
     (quality.illogical_durations, quality.ILLOGICAL_DURATIONS_SQL, False),
     (quality.late_plays_by_batch, quality.LATE_PLAYS_BY_BATCH_SQL, False),
     (analytics.expired_listener_activity, analytics.EXPIRED_LISTENER_ACTIVITY_SQL, False),
