@@ -71,12 +71,12 @@ def stored_rows_at_most(spark: SparkSession, tables_dir: str, name: str, max_row
     return read_lookup(spark, tables_dir, name).count() <= max_rows
 
 
-def lookup_sizes(spark: SparkSession, tables_dir: str) -> enrich.LookupSizes:
-    """Broadcast decisions for the song, station and subscription lookups."""
+def lookup_sizes(spark: SparkSession, tables_dir: str, with_subscriptions: bool = True) -> enrich.LookupSizes:
+    """Broadcast decisions for the song and station lookups, and the subscriptions if asked."""
     return enrich.LookupSizes(
         songs=stored_rows_at_most(spark, tables_dir, "song_artist"),
         stations=stored_rows_at_most(spark, tables_dir, "station_geo"),
-        subscriptions=stored_rows_at_most(spark, tables_dir, "subscriptions"),
+        subscriptions=stored_rows_at_most(spark, tables_dir, "subscriptions") if with_subscriptions else None,
     )
 
 
@@ -84,7 +84,7 @@ def enriched(
     spark: SparkSession, tables_dir: str, strict: bool = False, sizes: enrich.LookupSizes | None = None
 ) -> DataFrame:
     """Kept plays with ``batch_id``, ``file_name`` and ``feed``."""
-    sizes = sizes or lookup_sizes(spark, tables_dir)
+    sizes = sizes or lookup_sizes(spark, tables_dir, with_subscriptions=False)
     return enrich.enrich(
         typed_plays(spark, tables_dir), songs(spark, tables_dir), stations(spark, tables_dir), strict, sizes=sizes
     )
@@ -94,7 +94,10 @@ def annotated(spark: SparkSession, tables_dir: str, flag_bad_times: bool = False
     """Every typed row with its enrichment outcome; see :func:`enrich.annotate_plays`."""
     typed = typed_plays(spark, tables_dir, flag_bad_times)
     return enrich.annotate_plays(
-        typed, songs(spark, tables_dir), stations(spark, tables_dir), sizes=lookup_sizes(spark, tables_dir)
+        typed,
+        songs(spark, tables_dir),
+        stations(spark, tables_dir),
+        sizes=lookup_sizes(spark, tables_dir, with_subscriptions=False),
     )
 
 
