@@ -1,6 +1,7 @@
 """Graph jobs against brute-force versions on rows the tests build."""
 
 import numpy as np
+import pytest
 
 from playlytics.operators import graph
 from playlytics.plans import base, graph_jobs
@@ -38,8 +39,9 @@ def test_components_small_graph(spark):
     assert got == want
 
 
-def test_follower_communities_match_union_find(spark):
-    d = tables_dir("sf0.001")
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_follower_communities_match_union_find(spark, scale):
+    d = tables_dir(scale)
     got = {r[0]: (r[1], r[2]) for r in graph_jobs.follower_communities(spark, d).collect()}
     edges = [(r[0], r[1]) for r in follow_pairs(base.profiles(spark, d)).select("user_id", "artist_id").collect()]
     assert got == _union_find_components(edges)
