@@ -1,5 +1,6 @@
 """Approximate jobs stay within their stated error of exact answers."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from playlytics.functions import utc_date
@@ -18,8 +19,9 @@ def _check_distinct(got, exact):
     assert all(_within(got[k], exact[k], 0.15) for k in exact)
 
 
-def test_listeners_per_station_error(spark):
-    d = tables_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_listeners_per_station_error(spark, scale):
+    d = tables_dir(scale)
     got = {r[0]: r[1] for r in sketches.approx_listeners_per_station(spark, d).collect()}
     plays = base.enriched_plays(spark, d)
     exact = {r[0]: r[1] for r in plays.groupBy("station_id").agg(F.count_distinct("user_id")).collect()}
@@ -58,8 +60,9 @@ def test_duration_quantiles_rank_error(spark):
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
 
 
-def test_heavy_hitters_complete_and_exact(spark):
-    d = tables_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_heavy_hitters_complete_and_exact(spark, scale):
+    d = tables_dir(scale)
     got = {r[0]: r[1] for r in sketches.heavy_hitter_songs(spark, d).collect()}
     plays = base.enriched_plays(spark, d)
     n = plays.count()
