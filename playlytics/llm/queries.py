@@ -5,7 +5,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlytics.llm.languages import identify_language, train_languages
 from playlytics.llm.pieces import decode_pieces, encode_pieces, read_model
+from playlytics.llm.samples import held_out
+from playlytics.llm.toxicity import toxicity_score, train_toxicity
 from playlytics.sources.tables import read_table
 
 
@@ -25,3 +28,30 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2(decode_pieces(F.col("ids"), model), 256).alias("decoded_sha256"),
     )
+
+
+def _labelled(spark: SparkSession, tables_dir: str, label: str) -> DataFrame:
+    """Documents outside the held-out quarter with their stored label."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col(label).alias("label"))
+    return docs.join(labels.dropna(), "doc_id").filter(~held_out(F.col("doc_id")))
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how likely its text is toxic, and whether that calls for action (0.3 or more)."""
+    model = train_toxicity(_labelled(spark, tables_dir, "toxic"))
+    docs = read_table(spark, tables_dir, "documents")
+    scored = docs.select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), toxicity_score(F.col("text"), model).alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the language its text is written in and how sure that is."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = train_languages(docs.filter(~held_out(F.col("doc_id"))).withColumn("label", F.col("lang")))
+    found = docs.select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), identify_language(F.col("text"), model).alias("found")
+    )
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
