@@ -48,7 +48,8 @@ class LanguageModel:
     temperature: float
 
 
-def _vector(features: np.ndarray, counts: np.ndarray, rarity: np.ndarray) -> np.ndarray:
+def weighted(features: np.ndarray, counts: np.ndarray, rarity: np.ndarray) -> np.ndarray:
+    """TF-IDF values of unit length."""
     values = (1.0 + np.log(counts)) * rarity[features]
     return values / max(float(np.sqrt(values @ values)), 1e-9)
 
@@ -71,7 +72,7 @@ def _fit(sample: pa.Table) -> pa.Table:
     ]
     seen = np.bincount(np.concatenate([features for features, _ in rows]), minlength=1 << FEATURE_BITS)
     rarity = np.log((1 + len(rows)) / (1 + seen)) + 0.1
-    vectors = [(features, _vector(features, counts, rarity)) for features, counts in rows]
+    vectors = [(features, weighted(features, counts, rarity)) for features, counts in rows]
     model = FtrlProximal(1 << FEATURE_BITS, max(2, len(names)), rate=2.0, l1=0.02, l2=0.01)
     checked = max(1, len(rows) // 5)
     targets = np.eye(model.sums.shape[1])
@@ -119,7 +120,7 @@ def identify_language(text: Column, model: LanguageModel) -> Column:
         logits = np.zeros((len(texts), model.weights.shape[1]))
         for first, data, bounds in slices(pc.utf8_lower(texts)):
             for row, (features, counts) in enumerate(gram_counts(data, bounds, LETTERS, FEATURE_BITS), first):
-                logits[row] = _vector(features, counts, model.rarity) @ model.weights[features]
+                logits[row] = weighted(features, counts, model.rarity) @ model.weights[features]
         scores = probabilities(logits / model.temperature)[:, : len(model.languages)]
         readable = pc.fill_null(pc.match_substring_regex(texts, r"\pL"), False)
         best = pa.array(scores.argmax(axis=1)) if model.languages else pa.nulls(len(texts), pa.int64())

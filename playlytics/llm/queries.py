@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from playlytics.llm.languages import identify_language, train_languages
 from playlytics.llm.pieces import decode_pieces, encode_pieces, read_model
+from playlytics.llm.quality_rules import COUNTS, base_failed, choose_cutoffs, passes_rules, text_counts
 from playlytics.llm.samples import held_out
 from playlytics.llm.toxicity import toxicity_score, train_toxicity
+from playlytics.session import work_dir
 from playlytics.sources.tables import read_table
 
 
@@ -55,3 +57,17 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), identify_language(F.col("text"), model).alias("found")
     )
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def apply_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, what the quality rules count in its text and whether it is kept."""
+    path = work_dir(spark, "text-counts")
+    docs = read_table(spark, tables_dir, "documents")
+    docs.select("doc_id", "lang", text_counts(F.col("text")).alias("counts")).select(
+        "doc_id", "lang", "counts.*"
+    ).write.parquet(path)
+    counted = spark.read.parquet(path).withColumn("base_failed", base_failed())
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    cutoffs = choose_cutoffs(counted.filter(~F.col("base_failed")).join(labels, "doc_id"), "lang")
+    kept = ~F.col("base_failed") & passes_rules(F.col("lang"), cutoffs)
+    return counted.select("doc_id", *COUNTS[:5], "base_failed", kept.alias("kept"))

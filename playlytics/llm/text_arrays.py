@@ -65,26 +65,42 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return (sums[ends] - sums[starts]) * _power(_BASE_INVERSE, len(sums))[starts]
 
 
-def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(hash, row) of each word: a run of letters and digits, non-ASCII characters counting as letters."""
-    inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = WORD_BYTES[data]
-    starts = inside.copy()
-    starts[1:] &= ~inside[:-1]
+def spans(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(start, end, row) of each run of the bytes that ``inside``, a table of 256, holds true; no run crosses rows."""
+    member = np.zeros(len(data) + 1, bool)
+    member[:-1] = inside[data]
+    starts = member.copy()
+    starts[1:] &= ~member[:-1]
     heads = bounds[:-1][bounds[:-1] < bounds[1:]]
-    starts[heads] = inside[heads]
+    starts[heads] = member[heads]
     ends = np.zeros(len(data) + 1, bool)
-    ends[1:] = inside[:-1] & (~inside[1:] | starts[1:])
+    ends[1:] = member[:-1] & (~member[1:] | starts[1:])
     starts, ends = np.flatnonzero(starts), np.flatnonzero(ends)
-    rows = np.searchsorted(bounds, starts, "right") - 1
+    return starts, ends, np.searchsorted(bounds, starts, "right") - 1
+
+
+def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(hash, row) of each word: a run of letters and digits, non-ASCII characters counting as letters."""
+    starts, ends, rows = spans(data, bounds, WORD_BYTES)
     return mix(span_hashes(prefix_sums(data), starts, ends)), rows
 
 
 def chains(hashes: np.ndarray, rows: np.ndarray, offsets: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
-    """(hash, row) of the words at i + each offset, for each i whose words all lie in one row."""
+    """(hash, i) of the words at i + each offset, for each i whose words all lie in one row."""
     count = max(0, len(hashes) - offsets[-1])
     total = np.zeros(count, np.uint64)
     for offset in offsets:
         total = total * np.uint64(_BASE) + hashes[offset : offset + count]
-    whole = rows[:count] == rows[offsets[-1] : offsets[-1] + count]
-    return mix(total[whole]), rows[:count][whole]
+    starts = np.flatnonzero(rows[:count] == rows[offsets[-1] : offsets[-1] + count])
+    return mix(total[starts]), starts
+
+
+def repeats(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which items occur twice or more in their row, and which of those are not the first."""
+    keys = mix(hashes + rows.astype(np.uint64) * np.uint64(_BASE))
+    order = np.argsort(keys, kind="stable")
+    same = keys[order][1:] == keys[order][:-1]
+    twice, later = np.zeros(len(keys), bool), np.zeros(len(keys), bool)
+    later[order[1:][same]] = True
+    twice[order[:-1][same]] = True
+    return twice | later, later

@@ -13,7 +13,9 @@ from playlytics.llm.text_arrays import chains, slices, words
 FEATURE_BITS = 20
 #: Word offsets of a feature: the word, its pair with the next word, and with the one after that.
 CHAINS = ((0,), (0, 1), (0, 2))
-TRAINING_DOCUMENTS, EPOCHS = 12_000, 2
+TRAINING_DOCUMENTS, EPOCHS = 12_000, 6
+#: A feature that fewer documents of the sample have is left out; it could only be learned by heart.
+LEAST_DOCUMENTS = 6
 
 
 def _features(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -21,7 +23,7 @@ def _features(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
     hashes, rows = words(data, bounds)
     found = [chains(hashes + np.uint64(k), rows, offsets) for k, offsets in enumerate(CHAINS)]
     index = np.concatenate([h >> np.uint64(64 - FEATURE_BITS) for h, _ in found]).astype(np.int64)
-    return np.maximum(index, 1), np.concatenate([r for _, r in found])
+    return np.maximum(index, 1), rows[np.concatenate([starts for _, starts in found])]
 
 
 def _fit(sample: pa.Table) -> pa.Table:
@@ -33,7 +35,10 @@ def _fit(sample: pa.Table) -> pa.Table:
         ends = np.searchsorted(pairs, np.arange(1, len(bounds)) << FEATURE_BITS)
         for found in np.split((pairs & ((1 << FEATURE_BITS) - 1)).astype(np.int32), ends[:-1]):
             examples.append(np.append(np.int32(0), found))
-    model = FtrlProximal(1 << FEATURE_BITS, rate=0.2, l1=2.0, l2=0.1)
+    common = np.bincount(np.concatenate(examples), minlength=1 << FEATURE_BITS) >= LEAST_DOCUMENTS
+    common[0] = True
+    examples = [index[common[index]] for index in examples]
+    model = FtrlProximal(1 << FEATURE_BITS, rate=1.0, l1=10.0, l2=0.1)
     for _ in range(EPOCHS):
         for index, label in zip(examples, labels, strict=True):
             model.learn(index, np.ones(len(index)), label)
