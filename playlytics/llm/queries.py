@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlytics.llm.languages import identify_language, train_languages
+from playlytics.llm.line_chunks import remove_repeated_chunks
+from playlytics.llm.mixing import flattened_weights, mix_sources, text_by_source
 from playlytics.llm.pieces import decode_pieces, encode_pieces, read_model
+from playlytics.llm.quality_model import quality_score, train_quality
 from playlytics.llm.quality_rules import COUNTS, base_failed, choose_cutoffs, passes_rules, text_counts
 from playlytics.llm.samples import held_out
 from playlytics.llm.toxicity import toxicity_score, train_toxicity
@@ -71,3 +74,24 @@ def apply_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     cutoffs = choose_cutoffs(counted.filter(~F.col("base_failed")).join(labels, "doc_id"), "lang")
     kept = ~F.col("base_failed") & passes_rules(F.col("lang"), cutoffs)
     return counted.select("doc_id", *COUNTS[:5], "base_failed", kept.alias("kept"))
+
+
+def classify_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how likely its page is a good one by its text, by what is known of it, and by both."""
+    docs = read_table(spark, tables_dir, "documents")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    model = train_quality(docs.join(labels, "doc_id", "left"))
+    scored = docs.select("doc_id", quality_score(model).alias("quality")).select("doc_id", "quality.*")
+    return scored.withColumn("kept", F.col("score") >= 0.2)
+
+
+def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents repeated and shuffled so that small sources gain on large ones, an epoch's worth in all."""
+    docs = read_table(spark, tables_dir, "documents")
+    sizes = text_by_source(docs)
+    return mix_sources(docs, flattened_weights(sizes), sizes)
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without the passages of several lines that an earlier document or line already has."""
+    return remove_repeated_chunks(read_table(spark, tables_dir, "documents"))
