@@ -39,6 +39,22 @@ def test_components_small_graph(spark):
     assert got == want
 
 
+def test_a_long_chain_is_one_component(spark):
+    # Made-up follows: each listener shares one artist with the next.
+    edges = [(f"U{i:04}", f"A{i + k:04}") for i in range(300) for k in (0, 1)]
+    df = spark.createDataFrame(edges, "user_id string, artist_id string")
+    got = graph.bipartite_components(df, "user_id", "artist_id").collect()
+    assert len(got) == 300 and {r[1] for r in got} == {"U0000"}
+
+
+def test_components_of_loops_nulls_and_no_edges(spark):
+    rows = [(1, 1), (2, 3), (3, 2), (3, 3), (None, 4), (5, None), (9, 7), (7, 8)]
+    df = spark.createDataFrame(rows, "a int, b int")
+    got = {tuple(r) for r in graph.connected_components(df).collect()}
+    assert got == {(1, 1), (2, 2), (3, 2), (7, 7), (8, 7), (9, 7)}
+    assert graph.connected_components(df.limit(0)).collect() == []
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_follower_communities_match_union_find(spark, scale):
     d = tables_dir(scale)
@@ -74,7 +90,7 @@ def test_pagerank_matches_dense_computation(spark):
     pairs = [("u1", "A1"), ("u1", "A2"), ("u1", "A3"), ("u2", "A1"), ("u2", "A2"), ("u3", "A2"),
              ("u3", "A3"), ("u4", "A4"), ("u5", "A1"), ("u5", "A3"), ("u5", "A1")]
     df = spark.createDataFrame(pairs, "user_id string, artist_id string")
-    got = {r[0]: r[2] for r in graph.coplay_pagerank(df, "user_id", "artist_id", rounds=200, tol=1e-12).collect()}
+    got = {r[0]: r[2] for r in graph.coplay_pagerank(df, "user_id", "artist_id", tol=1e-12).collect()}
     want = _brute_pagerank(pairs)
     assert set(got) == set(want)
     for k in want:
@@ -82,6 +98,14 @@ def test_pagerank_matches_dense_computation(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-9
 
 
+def test_ranks_settle_where_plain_propagation_swings(spark):
+    # Made-up plays: 40 listeners of one shared artist, each also with an artist of their own.
+    pairs = [(f"u{i}", artist) for i in range(40) for artist in ("shared", f"own{i}")]
+    df = spark.createDataFrame(pairs, "user_id string, artist_id string")
+    got = {r[0]: r[2] for r in graph.coplay_pagerank(df, "user_id", "artist_id").collect()}
+    assert abs(got["shared"] - 0.46144) < 1e-5
+
+
 def test_artist_coplay_rank_job(spark):
     d = tables_dir("sf0.001")
     rows = graph_jobs.artist_coplay_rank(spark, d).collect()
