@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from playlytics.llm.languages import identify_language, train_languages
 from playlytics.llm.line_chunks import remove_repeated_chunks
 from playlytics.llm.mixing import flattened_weights, mix_sources, text_by_source
+from playlytics.llm.near_duplicates import near_duplicate_groups
 from playlytics.llm.pieces import decode_pieces, encode_pieces, read_model
 from playlytics.llm.quality_model import quality_score, train_quality
 from playlytics.llm.quality_rules import COUNTS, base_failed, choose_cutoffs, passes_rules, text_counts
+from playlytics.llm.repeated_bytes import remove_repeated_bytes
 from playlytics.llm.samples import held_out
 from playlytics.llm.toxicity import toxicity_score, train_toxicity
 from playlytics.session import work_dir
@@ -95,3 +97,21 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without the passages of several lines that an earlier document or line already has."""
     return remove_repeated_chunks(read_table(spark, tables_dir, "documents"))
+
+
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the group of near-duplicates it belongs to, named by its smallest id."""
+    return near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+
+
+def remove_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how much of its text repeats 100 bytes or more from earlier on, and a digest of the rest."""
+    cut = remove_repeated_bytes(read_table(spark, tables_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return cut.select(
+        "doc_id",
+        (F.length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

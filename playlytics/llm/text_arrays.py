@@ -21,10 +21,10 @@ _BYTE_CODES = np.random.default_rng(20240101).integers(1, 2**63, 256, dtype=np.u
 _powers = {base: np.ones(1, np.uint64) for base in (_BASE, _BASE_INVERSE)}
 
 
-def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def slices(texts: pa.Array, limit: int = SLICE_BYTES, rows: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yields (first row, bytes, bounds) of consecutive rows; row i of a slice is bytes[bounds[i]:bounds[i + 1]].
 
-    A null text counts as an empty one.
+    A slice has at most ``rows`` rows. A null text counts as an empty one.
     """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     if not len(texts):
@@ -33,7 +33,7 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     first = 0
     while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + limit, "right")) - 1)
+        last = max(first + 1, min(first + rows, int(np.searchsorted(bounds, bounds[first] + limit, "right")) - 1))
         yield first, data[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first]
         first = last
 
