@@ -30,7 +30,7 @@ PARTS = re.compile(rf" *{LETTER}+| *{OTHER}+| +|\n+")
 REACHES_ACROSS = re.compile(rf"[^{SPACE}]{SPACE}|\n.|.\n|{LETTER}{OTHER}|{OTHER}{LETTER}")
 UNEVEN_SPACES = re.compile(r"^ |  | \n|\n | $")
 INVALID = b"\xff"
-REMEMBERED_PARTS, BATCH_CHARS = 400_000, 1 << 20
+REMEMBERED_PARTS, BATCH_CHARS = 150_000, 1 << 20
 PIECES_TYPE = "struct<ids:array<int>,bounds:array<int>>"
 
 
