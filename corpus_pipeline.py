@@ -11,7 +11,7 @@ from playlytics.llm.languages import identify_language, train_languages
 from playlytics.llm.line_chunks import remove_repeated_chunks
 from playlytics.llm.mixing import flattened_weights, mix_sources, text_by_source
 from playlytics.llm.near_duplicates import near_duplicate_groups
-from playlytics.llm.pieces import decode_pieces, encode_pieces
+from playlytics.llm.pieces import encode_pieces
 from playlytics.llm.queries import piece_model
 from playlytics.llm.samples import held_out
 from playlytics.session import work_dir
@@ -45,9 +45,8 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Piece ids of each document, with the original byte bounds of the pieces and the text they decode to."""
-    model = piece_model()
-    encoded = docs.select("doc_id", encode_pieces(F.col("text"), model).alias("pieces"))
-    return encoded.select("doc_id", "pieces.*", F.sha2(decode_pieces(F.col("pieces.ids"), model), 256).alias("decoded_sha256"))
+    pieces = encode_pieces(F.col("text"), piece_model(), decoded=True)
+    return docs.select("doc_id", pieces.alias("pieces")).select("doc_id", "pieces.*")
 
 
 STAGES = [

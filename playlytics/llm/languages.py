@@ -16,7 +16,7 @@ UNKNOWN = "und"
 FEATURE_BITS = 15
 #: Lengths in bytes of UTF-8; a letter outside ASCII takes two or more.
 LENGTHS = (2, 3, 4)
-TRAINING_DOCUMENTS, EPOCHS = 6_000, 3
+TRAINING_DOCUMENTS, EPOCHS = 4_000, 4
 #: Everything but letters reads as a space.
 LETTERS = np.array([b if b > 127 or chr(b).isalpha() else 32 for b in range(256)], np.uint32)
 
@@ -35,7 +35,7 @@ def gram_counts(data: np.ndarray, bounds: np.ndarray, table: np.ndarray, bits: i
         own = np.concatenate([g[start : max(start, end - n + 1)] for n, g in zip(LENGTHS, grams, strict=True)])
         counts = np.bincount(own, minlength=1 << bits)
         features = np.flatnonzero(counts)
-        yield features, counts[features]
+        yield features.astype(np.int32), counts[features].astype(np.float32)
 
 
 @dataclass
@@ -50,8 +50,8 @@ class LanguageModel:
 
 def weighted(features: np.ndarray, counts: np.ndarray, rarity: np.ndarray) -> np.ndarray:
     """TF-IDF values of unit length."""
-    values = (1.0 + np.log(counts)) * rarity[features]
-    return values / max(float(np.sqrt(values @ values)), 1e-9)
+    values = (1 + np.log(counts)) * rarity[features]
+    return values / np.float32(max(np.sqrt(values @ values), 1e-9))
 
 
 def _temperature(logits: np.ndarray, labels: np.ndarray) -> float:
@@ -70,21 +70,24 @@ def _fit(sample: pa.Table) -> pa.Table:
         for _, data, bounds in slices(pc.utf8_lower(sample["text"]).combine_chunks())
         for grams in gram_counts(data, bounds, LETTERS, FEATURE_BITS)
     ]
-    seen = np.bincount(np.concatenate([features for features, _ in rows]), minlength=1 << FEATURE_BITS)
-    rarity = np.log((1 + len(rows)) / (1 + seen)) + 0.1
-    vectors = [(features, weighted(features, counts, rarity)) for features, counts in rows]
+    seen = np.zeros(1 << FEATURE_BITS)
+    for features, _ in rows:
+        seen[features] += 1
+    rarity = (np.log((1 + len(rows)) / (1 + seen)) + 0.1).astype(np.float32)
+    for k, (features, counts) in enumerate(rows):
+        rows[k] = features, weighted(features, counts, rarity)
     model = FtrlProximal(1 << FEATURE_BITS, max(2, len(names)), rate=2.0, l1=0.02, l2=0.01)
     checked = max(1, len(rows) // 5)
     targets = np.eye(model.sums.shape[1])
     for _ in range(EPOCHS):
-        for (features, values), label in zip(vectors[checked:], labels[checked:], strict=True):
+        for (features, values), label in zip(rows[checked:], labels[checked:], strict=True):
             model.learn(features, values, targets[label])
     weights = model.weights()
-    logits = np.array([values @ weights[features] for features, values in vectors[:checked]])
+    logits = np.array([values @ weights[features] for features, values in rows[:checked]])
     return pa.table(
         {
             "languages": [names],
-            "rarity": [rarity.astype(np.float32)],
+            "rarity": [rarity],
             "weights": [weights.astype(np.float32).ravel()],
             "temperature": [_temperature(logits, labels[:checked])],
         }

@@ -23,6 +23,7 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from playlytics.llm.charmap import CharacterMap
+from playlytics.llm.text_arrays import slices
 
 SPACE = "▁"
 LETTER, OTHER = r"[^\W_²]", rf"(?:[^\w \n{SPACE}]|[_²])"  # some vocabularies join ² to a full stop
@@ -30,8 +31,7 @@ PARTS = re.compile(rf" *{LETTER}+| *{OTHER}+| +|\n+")
 REACHES_ACROSS = re.compile(rf"[^{SPACE}]{SPACE}|\n.|.\n|{LETTER}{OTHER}|{OTHER}{LETTER}")
 UNEVEN_SPACES = re.compile(r"^ |  | \n|\n | $")
 INVALID = b"\xff"
-REMEMBERED_PARTS, BATCH_CHARS = 150_000, 1 << 20
-PIECES_TYPE = "struct<ids:array<int>,bounds:array<int>>"
+REMEMBERED_PARTS = 100_000
 
 
 def _piece_bytes(piece, shown: str) -> bytes:
@@ -74,16 +74,6 @@ class PieceCodec:
 
         Piece i covers the bytes [bounds[i], bounds[i + 1]).
         """
-        batch, size = [], 0
-        for text in texts:
-            batch.append(text)
-            size += len(text)
-            if size > BATCH_CHARS:
-                yield from self._encode(batch)
-                batch, size = [], 0
-        yield from self._encode(batch)
-
-    def _encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         plain = [self._normalise(text) if self.map.first or SPACE in text else (text, None) for text in texts]
         simple = [bool(self.prefix and text) and not UNEVEN_SPACES.search(text) for text, _ in plain]
         cut = [
@@ -145,25 +135,33 @@ def read_model(path: str) -> bytes:
         return file.read()
 
 
-def _lists(values: list[np.ndarray]) -> pa.Array:
+def _lists(values: tuple[np.ndarray, ...]) -> pa.Array:
     bounds = np.cumsum([0, *map(len, values)], dtype=np.int32)
-    return pa.ListArray.from_arrays(bounds, np.concatenate([np.empty(0, np.int32), *values]))
+    return pa.ListArray.from_arrays(bounds, np.concatenate(values))
 
 
-def encode_pieces(text: Column, model: bytes) -> Column:
+def encode_pieces(text: Column, model: bytes, decoded: bool = False) -> Column:
     """Piece ids and original byte bounds of each whole text: a struct of ``ids`` and ``bounds``.
 
     ``ids`` ends with the model's end id; a null or empty text has that id
     alone. Piece i stands for the bytes [bounds[i], bounds[i + 1]) of the
-    UTF-8 text, an inserted leading space for none.
+    UTF-8 text, an inserted leading space for none. With ``decoded`` the struct
+    also has the text that the ids decode to, which spares sending them twice.
     """
+    kind = f"struct<ids:array<int>,bounds:array<int>{',decoded:string' * decoded}>"
 
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = codec(model)
-        encoded = list(own.encode([text or "" for text in texts.to_pylist()]))
-        return pa.StructArray.from_arrays([_lists([x[k] for x in encoded]) for k in (0, 1)], ["ids", "bounds"])
-
-    return F.arrow_udf(encode, PIECES_TYPE)(text)
+        for batch in batches:
+            for first, _, rows in slices(batch):
+                texts = batch.slice(first, len(rows) - 1).to_pylist()
+                ids, bounds = zip(*own.encode([text or "" for text in texts]), strict=True)
+                fields = {"ids": _lists(ids), "bounds": _lists(bounds)}
+                if decoded:
+                    fields["decoded"] = pa.array([own.decode(x.tolist()) for x in ids])
+                yield pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+    return F.arrow_udf(encode, kind)(text)
 
 
 def decode_pieces(ids: Column, model: bytes) -> Column:

@@ -20,7 +20,7 @@ from playlytics.llm.samples import bounded_sample, train_in_one_task
 from playlytics.llm.text_arrays import slices
 
 TEXT_BITS, PAGE_BITS = 13, 12
-LABELLED_DOCUMENTS, UNLABELLED_DOCUMENTS = 6_000, 6_000
+LABELLED_DOCUMENTS, UNLABELLED_DOCUMENTS = 5_000, 3_000
 ROUNDS, EPOCHS, SURE, TAUGHT_SHARE = 4, 2, 0.9, 0.05
 #: Letters by kind, so that what counts is how a text is written and not which words it has.
 SHAPES = np.array(
@@ -31,10 +31,10 @@ SHAPES = np.array(
 
 def _text_features(texts: pa.Array):
     """Yields (features, values) of each text: hashed shapes of two to four bytes."""
-    even = np.ones(1 << TEXT_BITS)
+    even = np.ones(1 << TEXT_BITS, np.float32)
     for _, data, bounds in slices(texts):
         for features, counts in gram_counts(data, bounds, SHAPES, TEXT_BITS):
-            yield np.append(features, 0), np.append(weighted(features, counts, even), 1.0)
+            yield np.append(features, np.int32(0)), np.append(weighted(features, counts, even), np.float32(1))
 
 
 def _page_features(pages: pa.Array):

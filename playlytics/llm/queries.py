@@ -9,7 +9,7 @@ from playlytics.llm.languages import identify_language, train_languages
 from playlytics.llm.line_chunks import remove_repeated_chunks
 from playlytics.llm.mixing import flattened_weights, mix_sources, text_by_source
 from playlytics.llm.near_duplicates import near_duplicate_groups
-from playlytics.llm.pieces import decode_pieces, encode_pieces, read_model
+from playlytics.llm.pieces import encode_pieces, read_model
 from playlytics.llm.quality_model import quality_score, train_quality
 from playlytics.llm.quality_rules import COUNTS, base_failed, choose_cutoffs, passes_rules, text_counts
 from playlytics.llm.repeated_bytes import remove_repeated_bytes
@@ -26,14 +26,13 @@ def piece_model() -> bytes:
 
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, how many piece ids its text has, with digests of the ids and of the text they decode to."""
-    model = piece_model()
     docs = read_table(spark, tables_dir, "documents")
-    ids = docs.select("doc_id", encode_pieces(F.col("text"), model)["ids"].alias("ids"))
-    return ids.select(
+    pieces = docs.select("doc_id", encode_pieces(F.col("text"), piece_model(), decoded=True).alias("pieces"))
+    return pieces.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decode_pieces(F.col("ids"), model), 256).alias("decoded_sha256"),
+        F.size("pieces.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("pieces.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("pieces.decoded", 256).alias("decoded_sha256"),
     )
 
 
