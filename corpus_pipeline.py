@@ -12,7 +12,7 @@ from playlytics.llm.line_chunks import remove_repeated_chunks
 from playlytics.llm.mixing import flattened_weights, mix_sources, text_by_source
 from playlytics.llm.near_duplicates import near_duplicate_groups
 from playlytics.llm.pieces import encode_pieces
-from playlytics.llm.queries import piece_model
+from playlytics.llm.queries import piece_model, send_small_batches
 from playlytics.llm.samples import held_out
 from playlytics.session import work_dir
 from playlytics.sources.tables import read_table
@@ -20,6 +20,7 @@ from playlytics.sources.tables import read_table
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leaves out documents whose text has no letter or is missing; ``lang`` becomes the language found."""
+    send_small_batches(spark)
     model = train_languages(docs.filter(~held_out(F.col("doc_id"))).withColumn("label", F.col("lang")))
     found = docs.withColumn("lang", identify_language(F.col("text"), model)["lang"])
     return found.filter("lang <> 'und'").select(*docs.columns)
@@ -33,6 +34,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near-duplicates."""
+    send_small_batches(spark)
     groups = near_duplicate_groups(docs).filter("doc_id = group_id").select("doc_id").distinct()
     return docs.join(groups, "doc_id", "left_semi").select(*docs.columns)
 
@@ -45,6 +47,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Piece ids of each document, with the original byte bounds of the pieces and the text they decode to."""
+    send_small_batches(spark)
     pieces = encode_pieces(F.col("text"), piece_model(), decoded=True)
     return docs.select("doc_id", pieces.alias("pieces")).select("doc_id", "pieces.*")
 

@@ -19,6 +19,11 @@ from playlytics.session import work_dir
 from playlytics.sources.tables import read_table
 
 
+def send_small_batches(spark: SparkSession) -> None:
+    """Lets Python workers take 1000 rows at a time: a row is a whole text, and Spark's 10,000 can be much memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def piece_model() -> bytes:
     """The SentencePiece model in the folder that TOKENIZER_DIR names."""
     return read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
@@ -26,6 +31,7 @@ def piece_model() -> bytes:
 
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, how many piece ids its text has, with digests of the ids and of the text they decode to."""
+    send_small_batches(spark)
     docs = read_table(spark, tables_dir, "documents")
     pieces = docs.select("doc_id", encode_pieces(F.col("text"), piece_model(), decoded=True).alias("pieces"))
     return pieces.select(
