@@ -48,8 +48,8 @@ def web_time_to_epoch(c) -> Column:
     """Epoch seconds of ``yyyy-MM-dd HH:mm:ss`` text read as UTC, else null.
 
     The UTC offset is appended and parsed with the text, so the result does
-    not depend on the session time zone. Impossible dates, other layouts and
-    junk give null.
+    not depend on the session time zone. Impossible dates, other layouts, years
+    of more than four digits and junk give null.
     """
-    stamped = F.concat(_col(c), F.lit(" +0000"))
+    stamped = F.when(F.length(_col(c)) == len("yyyy-MM-dd HH:mm:ss"), F.concat(_col(c), F.lit(" +0000")))
     return F.unix_seconds(F.try_to_timestamp(stamped, F.lit(WEB_TIME_PATTERN + " Z")))

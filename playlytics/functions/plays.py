@@ -28,8 +28,8 @@ def earns_royalty(like="like", song_end_type="song_end_type") -> Column:
 
 
 def duration(start="start_ts", end="end_ts") -> Column:
-    """Signed seconds played; negative values are kept."""
-    return _col(end) - _col(start)
+    """Signed seconds played; negative values are kept, and what 64 bits can't hold is null."""
+    return F.try_subtract(_col(end), _col(start))
 
 
 def is_unsubscribed(timestamp="timestamp", sub_end="sub_end") -> Column:
@@ -57,9 +57,13 @@ def type_of_user_no_expiry(timestamp="timestamp", has_subscription="has_subscrip
     ).otherwise(F.lit("unsubscribed"))
 
 
+# Midnight after 9999-12-31, in epoch seconds.
+LAST_SECOND = 253_402_300_800
+
+
 def epoch_day_number(ts="timestamp") -> Column:
-    """Whole UTC days since 1970-01-01."""
-    return F.floor(_col(ts) / SECONDS_PER_DAY).cast("int")
+    """Whole UTC days since 1970-01-01; null for times no calendar date can hold, such as microseconds."""
+    return F.when(F.abs(_col(ts).cast("double")) < LAST_SECOND, F.floor(_col(ts) / SECONDS_PER_DAY).cast("int"))
 
 
 def utc_date(ts="timestamp") -> Column:

@@ -10,7 +10,7 @@ over deliveries on the Spark driver. ``run_batch`` rebuilds one delivery and
 replaces only that delivery's folders, which is the daily operation.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -101,12 +101,21 @@ def report_rows(plays: DataFrame, subs: DataFrame, pairs: DataFrame, by: list[st
     return out
 
 
-# A stored per-delivery report row: the file's columns, then the two folder
-# levels (``batch_id=<n>/report=<name>``) that partition discovery restores.
-STORED_REPORT_ROW = T.StructType(
-    [f for f in REPORT_ROW.fields if f.name != "report"]
-    + [T.StructField("batch_id", T.LongType()), T.StructField("report", T.StringType())]
-)
+# A stored per-delivery report row: the file's columns, then the folder level
+# (``batch_id=<n>``) that partition discovery restores.
+STORED_REPORT_ROW = T.StructType([*REPORT_ROW.fields, T.StructField("batch_id", T.LongType())])
+
+
+def _report_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces stored reports; those of other deliveries stay."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    return writer.option("header", "true").options(**sinks.REPORT_CSV_WRITE)
+
+
+def read_delivery_reports(spark: SparkSession, path: str) -> DataFrame:
+    """The stored reports of every delivery, whether rebuilt alone or with all others."""
+    reader = spark.read.schema(STORED_REPORT_ROW).option("header", "true").options(**sinks.REPORT_CSV_READ)
+    return reader.csv(path).select("batch_id", "report", "rank", "item", "value")
 
 
 def _report_schema(item: str, value: str) -> T.StructType:
@@ -162,26 +171,19 @@ def rebuild_all_batches(spark: SparkSession, tables_dir: str, out: str) -> DataF
     """Rebuild the fact table and every delivery's reports under ``out``.
 
     Enriched plays go to ``<out>/enriched/batch_id=<n>``; the reports of a
-    delivery go to ``<out>/reports/batch_id=<n>/report=<name>`` as CSV with a
-    header. Returns the reports read back from the stored CSV.
+    delivery go to ``<out>/reports/batch_id=<n>`` as CSV with a header.
+    Deliveries stored before and absent from the tables stay as they are.
+    Returns the reports read back from the stored CSV.
     """
     enriched_path = f"{out}/enriched"
-    sinks.write_enriched(base.enriched_plays(spark, tables_dir), enriched_path, mode="overwrite")
+    sinks.replace_enriched(base.enriched_plays(spark, tables_dir), enriched_path)
     plays = sinks.read_enriched(spark, enriched_path)
     rows = report_rows(
         plays, base.subscriptions(spark, tables_dir), base.follow_pairs(spark, tables_dir), by=["batch_id"]
     )
     reports_path = f"{out}/reports"
-    (
-        rows.hint("rebalance", "batch_id")
-        .write.mode("overwrite")
-        .option("header", "true")
-        .options(**sinks.REPORT_CSV_WRITE)
-        .partitionBy("batch_id", "report")
-        .csv(reports_path)
-    )
-    back = spark.read.schema(STORED_REPORT_ROW).option("header", "true").options(**sinks.REPORT_CSV_READ)
-    return back.csv(reports_path).select("batch_id", "report", "rank", "item", "value")
+    _report_writer(rows.hint("rebalance", "batch_id")).partitionBy("batch_id").csv(reports_path)
+    return read_delivery_reports(spark, reports_path)
 
 
 def daily_batch_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -214,8 +216,8 @@ def run_batch(
     sinks.overwrite_partition(plays, f"{out}/enriched", "batch_id", batch_id)
     stored = sinks.read_enriched(spark, f"{out}/enriched").filter(in_batch)
     rows = report_rows(stored, subs, pairs)
-    write_reports(rows, f"{out}/reports/batch_id={batch_id}", {name: True for name, *_ in REPORTS})
-    return read_reports(spark, f"{out}/reports/batch_id={batch_id}", {name: True for name, *_ in REPORTS})
+    _report_writer(rows).csv(f"{out}/reports/batch_id={batch_id}")
+    return read_delivery_reports(spark, f"{out}/reports").filter(in_batch).drop("batch_id")
 
 
 # --- DuckDB statements -----------------------------------------------------

@@ -21,6 +21,12 @@ def write_enriched(df: DataFrame, path: str, mode: str = "append") -> None:
     df.hint("rebalance", "batch_id").write.mode(mode).partitionBy("batch_id").parquet(path)
 
 
+def replace_enriched(df: DataFrame, path: str) -> None:
+    """Like :func:`write_enriched`, replacing the deliveries that ``df`` has and no others."""
+    writer = df.hint("rebalance", "batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("batch_id").parquet(path)
+
+
 def read_enriched(spark: SparkSession, path: str) -> DataFrame:
     """Scan the stored fact table; a filter on ``batch_id`` prunes whole deliveries."""
     return spark.read.schema(schemas.ENRICHED_PLAYS).parquet(path).select(*schemas.ENRICHED_FIELDS)

@@ -55,6 +55,17 @@ def test_single_batch_matches_all_batch_run(spark, scratch):
     assert sorted(one, key=str) == sorted(five, key=str)
 
 
+def test_rerun_after_a_full_rebuild(spark, scratch):
+    d = tables_dir("sf0.001")
+    inputs, out = _inputs(spark, d), os.path.join(scratch, "out")
+    before = {tuple(r) for r in batch.rebuild_all_batches(spark, d, out).collect()}
+    empty = {k: (v.limit(0) if k.endswith("_raw") else v) for k, v in inputs.items()}
+    batch.run_batch(spark, **empty, out=out, batch_id=5)
+    after = {tuple(r) for r in batch.read_delivery_reports(spark, f"{out}/reports").collect()}
+    assert {r for r in after if r[0] != 5} == {r for r in before if r[0] != 5}
+    assert all(r[1] == "duration_by_user_type" for r in after if r[0] == 5)
+
+
 def test_report_csv_with_and_without_header(spark, scratch):
     d = tables_dir("sf0.001")
     with_header = batch.export_reports(spark, d, os.path.join(scratch, "h"), {n: True for n, *_ in batch.REPORTS})

@@ -7,6 +7,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from playlytics.functions import parsing, plays
 from playlytics import schemas
 from playlytics.functions import web_time_to_epoch
 from playlytics.operators import conform, enrich, lookups, subscription
@@ -233,3 +234,11 @@ def test_distinct_songs_listeners_and_plays_differ(spark):
     assert [tuple(r) for r in reports.top_stations_by_listeners_from(plays).collect()] == [("ST1", 1)]
     assert [tuple(r) for r in reports.top_connected_artists_from(plays, pairs).collect()] == [("A1", 4)]
     assert [tuple(r) for r in reports.top_artists_by_followers_from(plays, pairs).collect()] == [("A1", 1)]
+
+
+def test_out_of_range_numbers_give_null(spark):
+    # Made-up values: a time in microseconds, the smallest 64-bit number and a five-digit year.
+    rows = [(1704067200000000, -(2**63), 5, "+12024-01-01 00:00:00"), (86400, 1, 3, "1970-01-02 00:00:00")]
+    df = spark.createDataFrame(rows, "timestamp long, start_ts long, end_ts long, web string")
+    got = df.select(plays.utc_date(), plays.utc_week_number(), plays.duration(), parsing.web_time_to_epoch("web")).collect()
+    assert tuple(got[0]) == (None,) * 4 and got[1][0].isoformat() == "1970-01-02" and tuple(got[1])[2:] == (2, 86400)
