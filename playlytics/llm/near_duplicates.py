@@ -127,27 +127,39 @@ def sketch_text(text: Column) -> Column:
 
 
 def _close(ids: np.ndarray, sketches: np.ndarray, hubs: list, least: float) -> Iterator[tuple[int, int]]:
-    """Yields (hub, id) of similar texts of one band; ``hubs`` keeps the hubs of the band's earlier blocks.
+    """Yields links between the similar texts of one band; ``hubs`` keeps the hubs of the band's earlier blocks.
 
     The text that agrees most with the rest is compared with all and becomes a
     hub; then the same goes for those it isn't similar to, until none is left.
-    So texts that are similar only to their common source meet at the source.
+    So texts that are similar only to their common source meet at the source. A
+    text may also be similar to one that a hub took and not to the hub. As
+    differences add up at most, that text is at most twice as far from the hub
+    as similar texts are, and only such texts are compared with those taken.
     """
     left = np.ones(len(ids), bool)
+
+    def take(hub: int, sketch: np.ndarray) -> Iterator[tuple[int, int]]:
+        agreed = (sketches == sketch).mean(axis=1)
+        near = agreed >= least
+        yield from ((hub, other) for other in ids[near] if other != hub)
+        apart = np.flatnonzero(left & ~near & (agreed >= 2 * least - 1 - 1e-9))
+        for taken in np.flatnonzero(left & near & (agreed < 1)):
+            if not len(apart):
+                break
+            alike = (sketches[apart] == sketches[taken]).mean(axis=1) >= least
+            yield from ((ids[taken], other) for other in ids[apart[alike]])
+            apart = apart[~alike]
+        left[near] = False
+
     for hub, sketch in hubs:
-        near = (sketches == sketch).mean(axis=1) >= least
-        yield from ((hub, other) for other in ids[near])
-        left &= ~near
+        yield from take(hub, sketch)
     while left.any():
         rest = np.flatnonzero(left)
         ordered = np.sort(sketches[rest], axis=0)
         middle = ordered[len(rest) // 2]  # a value that most have is also the middle one
         hub = rest[(sketches[rest] == middle).sum(axis=1).argmax()]
-        near = (sketches == sketches[hub]).mean(axis=1) >= least
-        yield from ((ids[hub], other) for other in ids[near] if other != ids[hub])
         hubs.append((ids[hub], sketches[hub]))
-        left &= ~near
-        left[hub] = False
+        yield from take(*hubs[-1])
 
 
 def _links(least: float):

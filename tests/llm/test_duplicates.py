@@ -2,12 +2,13 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from playlytics.llm.fingerprints import fingerprint, likeness
 from playlytics.llm.line_chunks import remove_repeated_chunks
-from playlytics.llm.near_duplicates import near_duplicate_groups
+from playlytics.llm.near_duplicates import COORDINATES, _close, near_duplicate_groups
 from playlytics.llm.repeated_bytes import remove_repeated_bytes
 
 SCHEMA = "doc_id long, text string, start int, removed string, key int"
@@ -92,6 +93,27 @@ def test_near_duplicates_are_grouped_and_others_left_alone(spark, near_texts):
     assert near_duplicate_groups(_docs(spark, [(1, "a")]).limit(0)).collect() == []
 
 
+def _groups(count, links):
+    group = list(range(count))
+    for a, b in links:
+        group = [group[a] if g == group[b] else g for g in group]
+    return {frozenset(i for i in range(count) if group[i] == g) for g in group}
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_texts_of_a_band_are_linked_as_if_all_were_compared(seed):
+    pick = np.random.default_rng(seed)
+    sketches = pick.integers(0, 9, (1, COORDINATES)).repeat(120, axis=0).astype(np.uint16)
+    for i in range(1, 120):  # each is a changed copy of an earlier one, so there are chains as well as stars
+        sketches[i] = sketches[pick.integers(0, i)]
+        changed = pick.random(COORDINATES) < pick.uniform(0.05, 0.4)
+        sketches[i, changed] = pick.integers(9, 999, changed.sum())
+    every = [(a, b) for a in range(120) for b in range(a) if (sketches[a] == sketches[b]).mean() >= 0.74]
+    found = list(_close(np.arange(120), sketches, [], 0.74))
+    assert {tuple(sorted(link)) for link in found} <= {tuple(sorted(link)) for link in every}
+    assert _groups(120, found) == _groups(120, every)
+
+
 def test_near_duplicates_of_repeated_rows(spark):
     found = near_duplicate_groups(_docs(spark, [(1, "one two"), (1, "one two"), (None, "one two"), (2, None)])).collect()
     assert sorted(map(tuple, found)) == [(1, 1), (1, 1), (2, 2)]
