@@ -31,8 +31,8 @@ def main(argv=None) -> int:
     run.add_argument("tables")
     run.add_argument("out")
     run.add_argument("batch_id", type=int)
-    run.add_argument("--web", help="landed web XML folder to read instead of the stored web feed table")
-    run.add_argument("--mobile", help="landed mobile CSV folder to read instead of the stored mobile feed table")
+    run.add_argument("--web", help="web XML files, plain or landed by delivery, to read instead of the stored web feed table")
+    run.add_argument("--mobile", help="mobile CSV files, plain or landed by delivery, to read instead of the stored mobile feed table")
     feed = sub.add_parser("ingest", help="append enriched plays of newly landed feed files")
     feed.add_argument("tables")
     feed.add_argument("web")
@@ -54,8 +54,11 @@ def main(argv=None) -> int:
             rows.show(args.show, truncate=False)
     elif args.command == "batch":
         t = args.tables
-        web = feeds.read_web_xml(spark, args.web) if args.web else read_feed(spark, t, "web")
-        mobile = feeds.read_mobile_csv(spark, args.mobile) if args.mobile else read_feed(spark, t, "mobile")
+        web, mobile = read_feed(spark, t, "web"), read_feed(spark, t, "mobile")
+        if args.web:
+            web = feeds.of_delivery(feeds.read_web_xml(spark, args.web), args.batch_id)
+        if args.mobile:
+            mobile = feeds.of_delivery(feeds.read_mobile_csv(spark, args.mobile), args.batch_id)
         batch.run_batch(
             spark,
             web,

@@ -3,7 +3,19 @@
 Each job takes ``(spark, tables_dir)`` and returns a DataFrame.
 """
 
-from playlytics.plans import analytics, base, batch, graph_jobs, lookup_jobs, models, quality, reports, sketches
+from playlytics.plans import (
+    analytics,
+    base,
+    batch,
+    graph_jobs,
+    lookup_jobs,
+    models,
+    nightly,
+    programming,
+    quality,
+    reports,
+    sketches,
+)
 
 JOBS = {
     # the fact table and the five reports
@@ -77,4 +89,13 @@ JOBS = {
     "artist_coplay_rank": graph_jobs.artist_coplay_rank,
     "like_propensity_model": models.like_propensity_model,
     "artist_recommendations": models.artist_recommendations,
+    # charts, ratings, royalties and the nightly run
+    "royalty_statements": programming.royalty_statements,
+    "follow_after_play": programming.follow_after_play,
+    "station_audience_ratings": programming.station_audience_ratings,
+    "simultaneous_listening": programming.simultaneous_listening,
+    "song_appeal": programming.song_appeal,
+    "weekly_song_chart": programming.weekly_song_chart,
+    "lookup_history": lookup_jobs.lookup_history,
+    "nightly_analysis_run": nightly.nightly_analysis_run,
 }

@@ -16,6 +16,7 @@ from playlytics.functions.plays import (
     earns_royalty,
     epoch_day_number,
     follows,
+    has_date,
     is_liked,
     is_unsubscribed,
     type_of_user,
@@ -36,6 +37,7 @@ __all__ = [
     "earns_royalty",
     "epoch_day_number",
     "follows",
+    "has_date",
     "is_liked",
     "is_unsubscribed",
     "type_of_user",

@@ -57,13 +57,19 @@ def type_of_user_no_expiry(timestamp="timestamp", has_subscription="has_subscrip
     ).otherwise(F.lit("unsubscribed"))
 
 
-# Midnight after 9999-12-31, in epoch seconds.
+# Midnight before 0001-01-01 and after 9999-12-31, in epoch seconds.
+FIRST_SECOND = -62_135_596_800
 LAST_SECOND = 253_402_300_800
 
 
+def has_date(ts="timestamp") -> Column:
+    """Do epoch seconds fall in the years 1 to 9999? Microseconds, for one, don't. Null for a null time."""
+    return (_col(ts) >= FIRST_SECOND) & (_col(ts) < LAST_SECOND)
+
+
 def epoch_day_number(ts="timestamp") -> Column:
-    """Whole UTC days since 1970-01-01; null for times no calendar date can hold, such as microseconds."""
-    return F.when(F.abs(_col(ts).cast("double")) < LAST_SECOND, F.floor(_col(ts) / SECONDS_PER_DAY).cast("int"))
+    """Whole UTC days since 1970-01-01; null for times outside the years 1 to 9999."""
+    return F.when(has_date(ts), F.floor(_col(ts) / SECONDS_PER_DAY).cast("int"))
 
 
 def utc_date(ts="timestamp") -> Column:
@@ -87,8 +93,8 @@ def week_start(week_number) -> Column:
 
 
 def utc_hour(ts="timestamp") -> Column:
-    """UTC hour of day, 0 to 23, of epoch seconds."""
-    return F.floor(F.pmod(_col(ts), F.lit(SECONDS_PER_DAY)) / 3600).cast("int")
+    """UTC hour of day, 0 to 23, of epoch seconds; null for times outside the years 1 to 9999."""
+    return F.when(has_date(ts), F.floor(F.pmod(_col(ts), F.lit(SECONDS_PER_DAY)) / 3600).cast("int"))
 
 
 def follows(artists="artists", artist_id="artist_id") -> Column:

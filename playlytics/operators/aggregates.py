@@ -48,6 +48,16 @@ def top_k_per_group(df: DataFrame, group, metric: str, key: str, k: int, rank: s
     return df.withColumn(rank, F.row_number().over(w)).filter(F.col(rank) <= k)
 
 
+def share_of_total(df: DataFrame, group: str, value: str, name: str) -> DataFrame:
+    """Add each row's part of the sum of ``value`` over its ``group``; null groups are one group.
+
+    The totals are joined back, so a group with most of the rows isn't gathered in one task.
+    """
+    totals = df.groupBy(F.col(group).alias("_group")).agg(F.sum(value).alias("_total"))
+    joined = df.join(totals, F.col(group).eqNullSafe(F.col("_group")))
+    return joined.select(*df.columns, (F.col(value) / F.col("_total")).alias(name))
+
+
 def count_if(cond: Column) -> Column:
     """Number of rows where ``cond`` is true (null counts as false)."""
     return F.count(F.when(cond, F.lit(1)))

@@ -3,7 +3,8 @@
 Every job counts repeated plays each time and compares ids exactly. Jobs
 that need follow membership first collapse plays to one row per listener
 and artist (or listener, artist and day), then join the follow pairs, so the
-join moves aggregates rather than plays.
+join moves aggregates rather than plays. Jobs with a ``*_from`` form also run on
+plays that are already stored.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -43,14 +44,19 @@ def expired_listener_activity(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
-def plays_by_day_and_user_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+def plays_by_day_and_user_type_from(status: DataFrame) -> DataFrame:
     """Per UTC day and subscription state: plays and distinct listeners."""
-    status = _timed(base.status_plays(spark, tables_dir)).withColumn("play_date", utc_date())
+    status = _timed(status).withColumn("play_date", utc_date())
     return status.groupBy("play_date", "type_of_user").agg(
         F.count(F.lit(1)).alias("plays"), F.count_distinct("user_id").alias("listeners")
     )
 
 
+def plays_by_day_and_user_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`plays_by_day_and_user_type_from` over all plays."""
+    return plays_by_day_and_user_type_from(base.status_plays(spark, tables_dir))
+
+
 def station_user_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station: plays by subscribed, unsubscribed and untimed listeners."""
     t = F.col("type_of_user")
@@ -118,14 +124,19 @@ def user_listening_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def hourly_listening_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hourly_listening_profile_from(plays: DataFrame) -> DataFrame:
     """Per region and UTC hour of day: plays and distinct listeners."""
-    plays = _timed(base.enriched_plays(spark, tables_dir)).withColumn("hour", utc_hour())
+    plays = _timed(plays).withColumn("hour", utc_hour())
     return plays.groupBy("geo_cd", "hour").agg(
         F.count(F.lit(1)).alias("plays"), F.count_distinct("user_id").alias("listeners")
     )
 
 
+def hourly_listening_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`hourly_listening_profile_from` over all plays."""
+    return hourly_listening_profile_from(base.enriched_plays(spark, tables_dir))
+
+
 def song_daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily plays per song with the trailing seven-calendar-day average.
 
@@ -180,9 +191,9 @@ def user_artist_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pairs.select("user_id", "artist_id", "plays", "likes", "completed", "followed")
 
 
-def daily_plays_by_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_plays_by_station_from(plays: DataFrame) -> DataFrame:
     """Per UTC day and station: plays, liked plays and distinct listeners."""
-    plays = _timed(base.enriched_plays(spark, tables_dir)).withColumn("play_date", utc_date())
+    plays = _timed(plays).withColumn("play_date", utc_date())
     return plays.groupBy("play_date", "station_id").agg(
         F.count(F.lit(1)).alias("plays"),
         agg.count_if(is_liked()).alias("liked_plays"),
@@ -190,13 +201,23 @@ def daily_plays_by_station(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def listening_time_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_plays_by_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`daily_plays_by_station_from` over all plays."""
+    return daily_plays_by_station_from(base.enriched_plays(spark, tables_dir))
+
+
+def listening_time_by_region_from(status: DataFrame) -> DataFrame:
     """Per region and subscription state: plays and signed seconds."""
-    return base.status_plays(spark, tables_dir).groupBy("geo_cd", "type_of_user").agg(
+    return status.groupBy("geo_cd", "type_of_user").agg(
         F.count(F.lit(1)).alias("plays"), F.sum("duration").cast("bigint").alias("total_duration")
     )
 
 
+def listening_time_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`listening_time_by_region_from` over all plays."""
+    return listening_time_by_region_from(base.status_plays(spark, tables_dir))
+
+
 def top_songs_per_station(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """The three most played songs of each station, ranked 1 to 3."""
     plays = base.enriched_plays(spark, tables_dir).filter(F.col("station_id").isNotNull())
@@ -213,18 +234,23 @@ def top_stations_per_region(spark: SparkSession, tables_dir: str, k: int = 5) ->
     return ranked.select("geo_cd", F.col("rank").cast("int"), "station_id", "count")
 
 
-def royalty_counts_by_artist(spark: SparkSession, tables_dir: str) -> DataFrame:
+def royalty_counts_by_artist_from(plays: DataFrame) -> DataFrame:
     """Per artist: all plays, royalty-earning plays and their share."""
-    counted = base.enriched_plays(spark, tables_dir).groupBy("artist_id").agg(
+    counted = plays.groupBy("artist_id").agg(
         F.count(F.lit(1)).alias("plays"), agg.count_if(earns_royalty()).alias("royalty_plays")
     )
     return counted.withColumn("royalty_share", F.col("royalty_plays") / F.col("plays"))
 
 
-def song_completion_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+def royalty_counts_by_artist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`royalty_counts_by_artist_from` over all plays."""
+    return royalty_counts_by_artist_from(base.enriched_plays(spark, tables_dir))
+
+
+def song_completion_rates_from(plays: DataFrame) -> DataFrame:
     """Per song: plays, completed plays, plays of unknown end and the completion rate."""
     end = F.col("song_end_type")
-    counted = base.enriched_plays(spark, tables_dir).groupBy("song_id").agg(
+    counted = plays.groupBy("song_id").agg(
         F.count(F.lit(1)).alias("plays"),
         agg.count_if(end == 1).alias("completed"),
         agg.count_if(end.isNull()).alias("unknown_end"),
@@ -234,10 +260,15 @@ def song_completion_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def artist_like_dislike(spark: SparkSession, tables_dir: str) -> DataFrame:
+def song_completion_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`song_completion_rates_from` over all plays."""
+    return song_completion_rates_from(base.enriched_plays(spark, tables_dir))
+
+
+def artist_like_dislike_from(plays: DataFrame) -> DataFrame:
     """Per artist: plays, likes, dislikes and plays both liked and disliked."""
     like, dislike = F.col("like") == 1, F.col("dislike") == 1
-    return base.enriched_plays(spark, tables_dir).groupBy("artist_id").agg(
+    return plays.groupBy("artist_id").agg(
         F.count(F.lit(1)).alias("plays"),
         agg.count_if(like).alias("likes"),
         agg.count_if(dislike).alias("dislikes"),
@@ -245,9 +276,14 @@ def artist_like_dislike(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def user_daily_listening(spark: SparkSession, tables_dir: str) -> DataFrame:
+def artist_like_dislike(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`artist_like_dislike_from` over all plays."""
+    return artist_like_dislike_from(base.enriched_plays(spark, tables_dir))
+
+
+def user_daily_listening_from(plays: DataFrame) -> DataFrame:
     """Per listener and UTC day: plays, distinct songs and signed seconds."""
-    plays = _timed(base.enriched_plays(spark, tables_dir)).withColumn("play_date", utc_date())
+    plays = _timed(plays).withColumn("play_date", utc_date())
     return plays.groupBy("user_id", "play_date").agg(
         F.count(F.lit(1)).alias("plays"),
         F.count_distinct("song_id").alias("songs"),
@@ -255,6 +291,11 @@ def user_daily_listening(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def user_daily_listening(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`user_daily_listening_from` over all plays."""
+    return user_daily_listening_from(base.enriched_plays(spark, tables_dir))
+
+
 def new_listeners_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many listeners have their first timed play on each UTC day."""
     first = _timed(base.enriched_plays(spark, tables_dir)).groupBy("user_id").agg(F.min("timestamp").alias("first"))

@@ -155,8 +155,8 @@ def read_reports(spark: SparkSession, folder: str, headers: dict | None = None)
 
 
 def export_reports(spark: SparkSession, tables_dir: str, folder: str, headers: dict | None = None) -> DataFrame:
-    """Compute the five reports over all plays, write them as CSV and read them back."""
-    plays = base.enriched_plays(spark, tables_dir)
+    """Store the plays, compute the five reports over them, write those as CSV and read them back."""
+    plays = base.enrich_plays(spark, tables_dir)
     rows = report_rows(plays, base.subscriptions(spark, tables_dir), base.follow_pairs(spark, tables_dir))
     write_reports(rows, folder, headers)
     return read_reports(spark, folder, headers)

@@ -5,7 +5,9 @@ value with the latest ``loaded_at`` (ties to the greatest value, nulls
 lowest).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlytics.operators import lookups
@@ -95,17 +97,8 @@ def subscription_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flagged.filter(F.col("start_missing") | F.col("end_missing") | F.col("end_before_start"))
 
 
-# Per lookup: key column, value columns, and how the winning value reads as text.
-_LOOKUP_VALUES = {
-    "song_artist": ("song_id", ["artist_id"]),
-    "station_geo": ("station_id", ["geo_cd"]),
-    "user_follows": ("user_id", ["artists"]),
-    "subscriptions": ("user_id", ["sub_start", "sub_end"]),
-}
-
-
 def _conflicts(table: DataFrame, name: str) -> DataFrame:
-    key, values = _LOOKUP_VALUES[name]
+    key, values = LOOKUP_COLUMNS[name]
     value = F.struct(*[F.col(v) for v in values])
     latest = F.max(F.struct(F.col("loaded_at"), *[F.col(v) for v in values]))
     per_key = table.groupBy(key).agg(
@@ -121,13 +114,53 @@ def _conflicts(table: DataFrame, name: str) -> DataFrame:
 
 def lookup_version_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lookup keys stored with more than one distinct value, and the value that wins."""
-    parts = [_conflicts(read_lookup(spark, tables_dir, name), name) for name in _LOOKUP_VALUES]
+    parts = [_conflicts(read_lookup(spark, tables_dir, name), name) for name in LOOKUP_COLUMNS]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
 
 
+def values_loaded(table: DataFrame, name: str) -> DataFrame:
+    """``lookup, lookup_key, value, loaded_at``: the value each load time brought for each key.
+
+    Of several values with the same load time the greatest counts. A
+    subscription's value is its start and end joined by a comma.
+    """
+    key, values = LOOKUP_COLUMNS[name]
+    per_load = table.groupBy(F.col(key).alias("lookup_key"), "loaded_at").agg(F.max(F.struct(*values)).alias("best"))
+    parts = [F.col(f"best.{value}") for value in values]
+    value = parts[0] if len(parts) == 1 else F.concat_ws(",", *(F.coalesce(part, F.lit("")) for part in parts))
+    return per_load.select(F.lit(name).alias("lookup"), "lookup_key", value.alias("value"), "loaded_at")
+
+
+def value_history(loaded: DataFrame) -> DataFrame:
+    """``lookup, lookup_key, value, valid_from, valid_to``: one row for each change of a key's value.
+
+    A load that repeats the value then held changes nothing; the value now held
+    has no ``valid_to``. A key's window holds one row for each load time.
+    """
+    in_time = Window.partitionBy("lookup", "lookup_key").orderBy("loaded_at")
+    same = (F.row_number().over(in_time) > 1) & F.col("value").eqNullSafe(F.lag("value").over(in_time))
+    changes = loaded.withColumn("same", same).filter("not same")
+    until = F.lead("loaded_at").over(in_time)
+    return changes.select("lookup", "lookup_key", "value", F.col("loaded_at").alias("valid_from"), until.alias("valid_to"))
+
+
+def extend_history(history: DataFrame, load: DataFrame, name: str) -> DataFrame:
+    """A stored history with a load of lookup ``name`` added that is later than all it holds."""
+    known = history.select("lookup", "lookup_key", "value", F.col("valid_from").alias("loaded_at"))
+    return value_history(known.union(values_loaded(load, name)))
+
+
+def lookup_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value that every lookup key ever held and when, stored by lookup and read back."""
+    loaded = [values_loaded(read_lookup(spark, tables_dir, name), name) for name in LOOKUP_COLUMNS]
+    history, path = value_history(reduce(DataFrame.union, loaded)), work_dir(spark, "lookup-history")
+    history.write.partitionBy("lookup").parquet(path)
+    return spark.read.schema(history.schema).parquet(path).select(*history.columns)
+
+
 # --- DuckDB statements -----------------------------------------------------
 
 _W = f"WITH {base.LOOKUP_CTES}"
@@ -148,7 +181,7 @@ FROM subs WHERE sub_start IS NULL OR sub_end IS NULL OR sub_end < sub_start"""
 
 
 def _sql_conflicts(name: str) -> str:
-    key, values = _LOOKUP_VALUES[name]
+    key, values = LOOKUP_COLUMNS[name]
     vals = ", ".join(values)
     order = ", ".join(f"{v} DESC NULLS LAST" for v in values)
     winner = " || ',' || ".join(f"coalesce(CAST({v} AS VARCHAR), '')" for v in values)
@@ -161,4 +194,24 @@ SELECT '{name}' AS lookup, k.{key} AS lookup_key, k.rows, k."values", w.winner F
 WHERE k."values" >= 2"""
 
 
-LOOKUP_VERSION_CONFLICTS_SQL = "\nUNION ALL\n".join(_sql_conflicts(n) for n in _LOOKUP_VALUES)
+LOOKUP_VERSION_CONFLICTS_SQL = "\nUNION ALL\n".join(_sql_conflicts(n) for n in LOOKUP_COLUMNS)
+
+
+def _sql_loaded(name: str) -> str:
+    key, values = LOOKUP_COLUMNS[name]
+    order = ", ".join(f"{v} DESC NULLS LAST" for v in values)
+    value = values[0] if len(values) == 1 else " || ',' || ".join(f"coalesce({v}, '')" for v in values)
+    return (
+        f"SELECT '{name}' AS lookup, {key} AS lookup_key, {value} AS value, loaded_at FROM {name} "
+        f"QUALIFY row_number() OVER (PARTITION BY {key}, loaded_at ORDER BY {order}) = 1"
+    )
+
+
+LOOKUP_HISTORY_SQL = f"""WITH loaded AS ({" UNION ALL ".join(_sql_loaded(n) for n in LOOKUP_COLUMNS)}),
+changes AS (
+  SELECT * FROM loaded
+  WINDOW w AS (PARTITION BY lookup, lookup_key ORDER BY loaded_at)
+  QUALIFY row_number() OVER w = 1 OR value IS DISTINCT FROM lag(value) OVER w)
+SELECT lookup, lookup_key, value, loaded_at AT TIME ZONE 'UTC' AS valid_from,
+  lead(loaded_at) OVER (PARTITION BY lookup, lookup_key ORDER BY loaded_at) AT TIME ZONE 'UTC' AS valid_to
+FROM changes"""

@@ -211,7 +211,7 @@ def illogical_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_plays_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivery: timed plays, those from an earlier day, and the largest delay in days."""
     plays = base.enriched_plays(spark, tables_dir).filter(F.col("timestamp").isNotNull())
-    event_day = epoch_day_number(F.col("timestamp") - F.lit(FIRST_DELIVERY_EPOCH)) + 1
+    event_day = epoch_day_number(F.try_subtract(F.col("timestamp"), F.lit(FIRST_DELIVERY_EPOCH))) + 1
     late_by = F.col("batch_id") - event_day
     return plays.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("plays"),

@@ -1,9 +1,10 @@
 """Approximate distinct counts, quantiles and heavy hitters.
 
-Distinct listeners use HyperLogLog++ (``approx_count_distinct``): each task
-keeps a fixed-size register array per group and only the registers are
-shuffled, so a station with billions of plays costs the same memory as a
-small one. Quantiles use Spark's mergeable quantile summaries
+Distinct listeners per station use HyperLogLog++ (``approx_count_distinct``):
+each task keeps a fixed-size register array per group and only the registers
+are shuffled, so a station with billions of plays costs the same memory as a
+small one. Artists' days are many and mostly small; their sketches list the few
+listeners they have and turn into registers only when they outgrow that. Quantiles use Spark's mergeable quantile summaries
 (``percentile_approx``), whose rank error is 1/accuracy of the group size.
 """
 
@@ -17,6 +18,8 @@ from playlytics.plans import base
 # Relative standard deviation of the distinct-count sketches: 1%, so 5% is
 # five standard errors.
 DISTINCT_RSD = 0.01
+# Registers (as a power of two) of a sketch that has grown: a standard error of 0.8%.
+SKETCH_BITS = 14
 # Rank accuracy of the quantile summaries: error at most n / 10000 ranks.
 QUANTILE_ACCURACY = 10000
 # A heavy hitter takes at least this share of all plays.
@@ -33,7 +36,7 @@ def approx_listeners_per_artist_day(spark: SparkSession, tables_dir: str) -> Dat
     """Estimated distinct listeners per artist and UTC day of timed plays."""
     plays = base.enriched_plays(spark, tables_dir).filter(F.col("timestamp").isNotNull())
     return plays.groupBy("artist_id", utc_date().alias("play_date")).agg(
-        F.approx_count_distinct("user_id", DISTINCT_RSD).alias("listeners")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(SKETCH_BITS))).alias("listeners")
     )
 
 

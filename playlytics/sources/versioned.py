@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# What Spark reports for a folder that is missing or holds no file; anything else is a fault.
+NOT_STORED_YET = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 _VERSION_FOLDER = re.compile(r"/version=(\d+)/")
 
 
@@ -21,7 +23,9 @@ def versions(spark: SparkSession, root: str) -> list[int]:
     """Stored version numbers, from the file listing alone; no rows are read."""
     try:
         files = spark.read.parquet(root).inputFiles()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in NOT_STORED_YET:
+            raise
         return []
     return sorted({int(m.group(1)) for f in files if (m := _VERSION_FOLDER.search(f))})
 

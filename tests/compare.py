@@ -4,7 +4,8 @@ import datetime as dt
 import math
 from collections import Counter
 
-TABLES = ["mobile_plays", "web_plays", "song_artist", "station_geo", "user_follows", "subscriptions"]
+TABLES = ["mobile_plays", "web_plays", "song_artist", "station_geo", "user_follows", "subscriptions",
+          "rated_mobile_plays", "rated_web_plays"]
 
 
 def _norm(v):

@@ -6,7 +6,7 @@ repeated keys.
 
 import pytest
 
-from playlytics.plans import analytics, base, batch, lookup_jobs, quality, reports
+from playlytics.plans import analytics, base, batch, lookup_jobs, nightly, programming, quality, reports
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import tables_dir
 
@@ -69,6 +69,13 @@ CASES = [
     (lookup_jobs.lookup_version_conflicts, lookup_jobs.LOOKUP_VERSION_CONFLICTS_SQL, False),
     (batch.daily_batch_run, batch.DAILY_BATCH_RUN_SQL, False),
     (batch.export_reports_csv, batch.EXPORT_REPORTS_CSV_SQL, False),
+    (programming.royalty_statements, programming.ROYALTY_STATEMENTS_SQL, False),
+    (programming.follow_after_play, programming.FOLLOW_AFTER_PLAY_SQL, False),
+    (programming.station_audience_ratings, programming.STATION_AUDIENCE_RATINGS_SQL, False),
+    (programming.song_appeal, programming.SONG_APPEAL_SQL, False),
+    (programming.weekly_song_chart, programming.WEEKLY_SONG_CHART_SQL, False),
+    (lookup_jobs.lookup_history, lookup_jobs.LOOKUP_HISTORY_SQL, False),
+    (nightly.nightly_analysis_run, nightly.NIGHTLY_ANALYSIS_RUN_SQL, False),
 ]
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from playlytics import catalog
 from playlytics.__main__ import main
 from playlytics.plans import base, reports
+from playlytics.plans.batch import read_delivery_reports
 from tests.compare import spark_rows
 from tests.conftest import tables_dir
 
@@ -31,6 +32,6 @@ def test_batch_rebuilds_one_delivery(spark, scratch, capsys):
     stored = spark.read.parquet(os.path.join(out, "enriched"))
     assert stored.select("batch_id").distinct().collect()[0][0] == 9
     assert stored.count() == base.enriched_plays(spark, d).filter(F.col("batch_id") == 9).count()
-    assert sorted(os.listdir(os.path.join(out, "reports", "batch_id=9"))) == sorted(
-        ["top_stations", "duration_by_user_type", "top_connected_artists", "top_royalty_songs", "top_unsubscribed_users"]
-    )
+    assert {r.report for r in read_delivery_reports(spark, os.path.join(out, "reports")).collect()} == {
+        "top_stations", "duration_by_user_type", "top_connected_artists", "top_royalty_songs", "top_unsubscribed_users"
+    }

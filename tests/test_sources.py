@@ -129,3 +129,15 @@ def test_lookup_text_files_load_with_file_time(spark, scratch):
     subs = read_lookup_file(spark, subs_path, "subscriptions", dt.datetime(2024, 1, 1))
     typed = {r["user_id"]: (r["sub_start"], r["sub_end"]) for r in lookups.resolve_subscriptions(subs).collect()}
     assert typed == {"U1": (100, 200), "U2": (None, None)}
+
+
+def test_plain_feed_files_belong_to_the_delivery_given(spark, scratch):
+    # Made-up plays in files outside delivery folders.
+    web, mobile = os.path.join(scratch, "file.xml"), os.path.join(scratch, "file.txt")
+    with open(web, "w") as fh:
+        fh.write("<records><record><user_id>U1</user_id><song_id>S1</song_id><artist_id></artist_id></record></records>")
+    with open(mobile, "w") as fh:
+        fh.write("U2,S2,,1,2,3,E,ST1,0,1,0\n")
+    columns = ["user_id", "artist_id", "batch_id", "file_name"]
+    assert spark_rows(feeds.of_delivery(feeds.read_web_xml(spark, web), 7).select(columns)) == [("U1", None, 7, "file.xml")]
+    assert spark_rows(feeds.of_delivery(feeds.read_mobile_csv(spark, mobile), 7).select(columns)) == [("U2", None, 7, "file.txt")]
