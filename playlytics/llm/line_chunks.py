@@ -1,73 +1,56 @@
 """Removal of passages of several lines that the corpus already has elsewhere.
 
-Texts are cut into chunks of lines at places that the lines themselves choose: a
-line ends a chunk where a hash rolling over it and the line before is divisible
-by a set number. A passage is therefore cut alike in every document it stands
-in, whatever comes before it. Chunks are compared by their bytes; the first copy
-in order of document and place stays.
+The smallest passage is two successive lines, and every two successive lines of a
+text are looked up, so a longer passage is found from its first line to its last
+wherever it stands. Passages count as equal where their SHA-256 digests are, which
+holds for equal bytes only. In order of document and place, the first copy of
+every line stays.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MEAN_LINES = 3
 
-
-def _with_chunks(docs: DataFrame, mean_lines: int) -> DataFrame:
-    """Adds ``lines`` and ``cuts``: how many lines precede the end of each chunk."""
-    split = docs.withColumn("lines", F.split("text", "\n"))
-    hashes = F.transform("lines", lambda line: F.xxhash64(line))
-    rolling = F.zip_with(hashes, F.concat(F.array(F.lit(0).cast("long")), hashes), lambda own, before: F.xxhash64(before, own))
-    ends = F.transform(
-        F.slice(rolling, 1, F.size("lines")),
-        lambda value, i: F.when((F.pmod(value, F.lit(mean_lines)) == 0) | (i + 1 == F.size("lines")), i + 1),
-    )
-    return split.withColumn("cuts", F.filter(ends, lambda end: end.isNotNull()))
+def _blank(text: Column) -> Column:
+    return F.trim(F.translate(text, "\n\r\t", "")) == ""
 
 
-def _lines(start: Column, end: Column) -> Column:
-    """Lines from ``start`` (counted from 0) to before ``end``.
-
-    The column is named twice so that the optimiser computes it once for each row
-    and not once for each slice.
-    """
-    return F.slice("lines", start + 1, F.least(end - start, F.size("lines")))
+def line_pairs(docs: DataFrame) -> DataFrame:
+    """One row for each two successive lines that aren't both blank: ``key, doc_id, start``, lines counted from 0."""
+    split = docs.select("doc_id", "text").dropna().select("doc_id", F.split("text", "\n").alias("lines"))
+    pairs = F.zip_with(
+        F.slice("lines", 1, F.size("lines") - 1),
+        F.slice("lines", 2, F.size("lines")),
+        lambda line, following: F.concat(line, F.lit("\n"), following),
+    )
+    placed = split.select("doc_id", F.posexplode(pairs).alias("start", "pair")).filter(~_blank(F.col("pair")))
+    return placed.select(F.unhex(F.sha2("pair", 256)).alias("key"), "doc_id", "start")
 
 
-def multi_line_chunks(docs: DataFrame, mean_lines: int = MEAN_LINES) -> DataFrame:
-    """One row for each chunk of two lines or more that isn't blank: ``doc_id, start, end, chunk``."""
-    spans = F.zip_with(
-        F.concat(F.array(F.lit(0)), F.slice("cuts", 1, F.size("cuts") - 1)),
-        "cuts",
-        lambda start, end: F.struct(start.alias("start"), end.alias("end"), F.array_join(_lines(start, end), "\n").alias("chunk")),
+def _kept_lines() -> Column:
+    """``lines`` without the two from each place in ``removed``, nor blank lines between such places."""
+    between = F.zip_with(
+        F.concat(F.array(F.lit(0)), F.transform("removed", lambda start: start + 2)),
+        F.concat("removed", F.array(F.size("lines"))),
+        lambda start, end: F.slice("lines", start + 1, F.greatest(end - start, F.lit(0))),
     )
-    chunks = _with_chunks(docs.select("doc_id", "text").dropna(), mean_lines).select("doc_id", F.inline(spans))
-    return chunks.filter((F.col("end") - F.col("start") > 1) & (F.trim(F.translate("chunk", "\n\r\t", "")) != ""))
+    outer = F.size("removed")
+    return F.flatten(F.filter(between, lambda kept, i: (i == 0) | (i == outer) | ~_blank(F.array_join(kept, "\n"))))
 
 
-def remove_repeated_chunks(docs: DataFrame, mean_lines: int = MEAN_LINES) -> DataFrame:
-    """``docs`` with every later copy of a multi-line chunk cut out of ``text``.
+def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
+    """``docs`` with every later copy of a passage of two lines or more cut out of ``text``.
 
     All columns and rows stay; a text of which nothing is left is empty. Null
-    and empty texts, blank chunks and rows without ``doc_id`` are left as they
-    are. Rows that share a ``doc_id`` lose the chunks that any of them loses.
+    and empty texts, blank passages and rows without ``doc_id`` are left as they
+    are. Rows that share a ``doc_id`` lose the lines that any of them loses.
     """
-    chunks = multi_line_chunks(docs, mean_lines).withColumn("key", F.xxhash64("chunk"))
-    counted = chunks.groupBy("key", "chunk").agg(F.count("*").alias("copies"))
-    repeated = counted.groupBy("key").agg(F.max("copies").alias("copies"), F.count("*").alias("texts"))
-    repeated = repeated.filter("copies > 1 and texts = 1").select("key")  # one text: all of its copies are equal
-    places = chunks.select("key", "doc_id", "start", "end")
-    first = places.groupBy("key").agg(F.min(F.struct("doc_id", "start")).alias("first"))
-    later = places.join(first.join(repeated, "key"), "key").filter(F.struct("doc_id", "start") > F.col("first"))
-    removed = later.groupBy(F.col("doc_id").alias("of")).agg(
-        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed")
-    )
+    places = line_pairs(docs)
+    first = places.groupBy("key").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("copies"))
+    repeated = first.filter("copies > 1").select("key", "first")
+    later = places.join(repeated, "key").filter(F.struct("doc_id", "start") > F.col("first"))
+    removed = later.groupBy(F.col("doc_id").alias("of")).agg(F.sort_array(F.collect_set("start")).alias("removed"))
     rows = docs.select("doc_id", "text", F.struct("*").alias("doc"))
     marked = rows.join(removed, F.col("doc_id") == F.col("of"), "left").withColumn("lines", F.split("text", "\n"))
-    kept = F.zip_with(
-        F.concat(F.array(F.lit(0)), F.col("removed.end")),
-        F.concat(F.col("removed.start"), F.array(F.size("lines"))),
-        lambda start, end: _lines(start, end),
-    )
-    text = F.when(F.isnull("removed"), F.col("text")).otherwise(F.array_join(F.flatten(kept), "\n"))
+    text = F.when(F.isnull("removed"), F.col("text")).otherwise(F.array_join(_kept_lines(), "\n"))
     return marked.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")

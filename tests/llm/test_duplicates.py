@@ -68,10 +68,40 @@ def test_later_copies_of_passages_go_wherever_they_stand(spark):
     assert found[0] == texts[0][1] and found[8] is None and found[9] == "" and found[None] == passage
     for i in (1, 2, 3):
         lines = found[i].split("\n")
-        assert lines[0] == own[i].split("\n")[0] and len(lines) < 26  # most of the 40 shared lines are gone
+        assert lines == [*own[i].split("\n"), *own[i][::-1].split("\n")]
     assert remove_repeated_chunks(_docs(spark, texts).limit(0)).collect() == []
 
 
+def _brute_cut_lines(texts):
+    seen, out = set(), {}
+    for i, text in sorted(texts):
+        lines = text.split("\n")
+        gone = set()
+        for at, pair in enumerate(zip(lines, lines[1:], strict=False)):
+            gone |= {at, at + 1} if pair in seen else set()
+            seen.add(pair)
+        out[i] = "\n".join(line for at, line in enumerate(lines) if at not in gone)
+    return out
+
+
+def test_whole_passages_of_two_lines_or_more_go(spark):
+    pick = random.Random(3)
+    passages = [[_sentence(pick, 4) for _ in range(size)] for size in (1, 2, 2, 3, 4, 6, 12)]
+    texts = [(100, "\n".join(passages[-1])), (101, "one line"), (102, "one line"), (103, "same\nsame\nsame\nsame")]
+    for i in range(60):
+        parts = [[_sentence(pick, 4)] + pick.choice(passages) for _ in range(3)]
+        texts.append((i, "\n".join(line for part in parts for line in part)))
+    found = {r.doc_id: r.text for r in remove_repeated_chunks(_docs(spark, texts).repartition(5)).collect()}
+    assert found == _brute_cut_lines(texts)
+    assert found[100] == "" and found[102] == "one line"
+
+
+def test_blank_lines_go_only_inside_a_repeated_passage(spark):
+    texts = [(1, "a\n\n\n\nb\nc"), (2, "own\n\n\nx\na\n\n\n\nb\nc\nend"), (3, "\n\n\n")]
+    found = {r.doc_id: r.text for r in remove_repeated_chunks(_docs(spark, texts)).collect()}
+    assert found == {1: texts[0][1], 2: "own\n\n\nx\nend", 3: "\n\n\n"}
+
+
 @pytest.fixture
 def near_texts():
     pick = random.Random(4)
