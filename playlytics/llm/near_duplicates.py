@@ -7,8 +7,9 @@ often as their shingles, counted with repeats, overlap (weighted Jaccard
 similarity), and a text needs some hundred darts in all, not one for each
 shingle and coordinate.
 
-Texts that agree in all rows of a band become candidates. Texts with the same
-signature are one candidate, whatever the number of copies.
+Texts that agree in all rows of a band and in about enough coordinates are put
+into one neighbourhood. Within it, shingles are counted to find which texts are
+similar indeed. Texts with the same shingles are one, whatever the number of copies.
 """
 
 from collections.abc import Iterator
@@ -28,8 +29,10 @@ SHINGLE_WORDS = 5
 COORDINATES, BAND_ROWS = 128, 5
 SIMILARITY = 0.8
 #: A signature estimates the similarity to about 0.035; a pair is let go only where it seems this much too low.
-LEEWAY = 0.06
-ROWS_AT_ONCE, BLOCK_ROWS = 512, 4096
+LEEWAY = 0.15
+ROWS_AT_ONCE = 512
+#: A larger band or neighbourhood is dealt into blocks of about this size, and every two blocks are compared.
+BLOCK_ROWS, BLOCK_CHARS = 4096, 1 << 24
 
 #: Enough darts that all but a few texts fill every coordinate at the first throw.
 DARTS = COORDINATES * (log(COORDINATES) + 3)
@@ -84,8 +87,8 @@ def _throw(elements: np.ndarray, rows: np.ndarray, height: np.ndarray, out: np.n
     np.minimum.at(out.reshape(-1), owner[low] * COORDINATES + coordinate, heights[low])
 
 
-def signatures(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(signature of each row, whether the row has a word)."""
+def signatures(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(signature of each row, a hash of all its shingles, whether the row has a word)."""
     elements, rows = _shingles(data, bounds)
     sizes = np.bincount(rows, minlength=len(bounds) - 1)
     out = np.full((len(sizes), COORDINATES), _EMPTY, np.uint64)
@@ -96,11 +99,13 @@ def signatures(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
         _throw(elements[chosen], rows[chosen], height, out)
         pending &= (out == _EMPTY).any(axis=1)
         height = height * 2
-    return out, sizes > 0
+    whole = np.zeros(len(sizes), np.uint64)
+    np.add.at(whole, rows, mix(elements))
+    return out, whole, sizes > 0
 
 
 def sketch_text(text: Column) -> Column:
-    """A struct of ``sketch``, 16 bits of each coordinate, and ``bands``, hashes of groups of coordinates.
+    """A struct of ``sketch``, 16 bits of each coordinate and a hash of all shingles, and ``bands``, hashes of groups of coordinates.
 
     Letter case and punctuation don't count. Null where a text has no word.
     """
@@ -108,9 +113,9 @@ def sketch_text(text: Column) -> Column:
     def sketch(texts: pa.Array) -> pa.Array:
         parts = []
         for _, data, bounds in slices(pc.utf8_lower(texts), rows=ROWS_AT_ONCE):
-            found, worded = signatures(data, bounds)
+            found, every, worded = signatures(data, bounds)
             found = mix(found)
-            short = np.ascontiguousarray((found >> np.uint64(48)).astype(np.uint16))
+            short = np.hstack([(found >> np.uint64(48)).astype(np.uint16), every.view(np.uint16).reshape(-1, 4)])
             whole = COORDINATES // BAND_ROWS
             rows = found[:, : whole * BAND_ROWS].reshape(-1, whole, BAND_ROWS)
             bands = np.arange(1, whole + 1, dtype=np.uint64) * np.ones((len(found), 1), np.uint64)
@@ -126,8 +131,59 @@ def sketch_text(text: Column) -> Column:
     return F.arrow_udf(sketch, "struct<sketch:binary,bands:array<long>>")(text)
 
 
-def _close(ids: np.ndarray, sketches: np.ndarray, hubs: list, least: float) -> Iterator[tuple[int, int]]:
-    """Yields links between the similar texts of one band; ``hubs`` keeps the hubs of the band's earlier blocks.
+class Sketched:
+    """Texts by their sketches, whose similarity is estimated."""
+
+    def __init__(self, sketches: np.ndarray):
+        self.sketches = sketches
+
+    def __len__(self) -> int:
+        return len(self.sketches)
+
+    def similarity(self, one: int, others: np.ndarray) -> np.ndarray:
+        return (self.sketches[others] == self.sketches[one]).mean(axis=1)
+
+    def centre(self, among: np.ndarray) -> int:
+        ordered = np.sort(self.sketches[among], axis=0)
+        middle = ordered[len(among) // 2]  # a value that most have is also the middle one
+        return among[(self.sketches[among] == middle).sum(axis=1).argmax()]
+
+
+class Shingled:
+    """Texts by their shingles, from which the similarity is counted: ``elements`` of text after text, ``sizes`` of them each."""
+
+    def __init__(self, elements: np.ndarray, sizes: np.ndarray):
+        distinct, self.elements = np.unique(elements, return_inverse=True)
+        self.sizes, self.ends = sizes, np.cumsum(sizes)
+        self.marked = np.zeros(len(distinct), np.int32)
+        self.chosen = None
+
+    def __len__(self) -> int:
+        return len(self.sizes)
+
+    def _choose(self, texts: np.ndarray) -> None:
+        if texts is not self.chosen:
+            sizes = self.sizes[texts]
+            self.heads = np.cumsum(sizes) - sizes
+            self.parts = self.elements[np.arange(sizes.sum()) + np.repeat(self.ends[texts] - sizes - self.heads, sizes)]
+            self.chosen = texts
+
+    def similarity(self, one: int, others: np.ndarray) -> np.ndarray:
+        self._choose(others)
+        own = self.elements[self.ends[one] - self.sizes[one] : self.ends[one]]
+        self.marked[own] = 1
+        shared = np.add.reduceat(self.marked[self.parts], self.heads)
+        self.marked[own] = 0
+        return shared / (self.sizes[others] + self.sizes[one] - shared)
+
+    def centre(self, among: np.ndarray) -> int:
+        self._choose(among)
+        spread = np.bincount(self.parts, minlength=len(self.marked)) - len(among) / 2  # above 0 for what most have
+        return among[np.add.reduceat(spread[self.parts], self.heads).argmax()]
+
+
+def links(texts: Sketched | Shingled, least: float) -> Iterator[tuple[int, int]]:
+    """Yields pairs of similar texts that link whatever comparing all pairs would link.
 
     The text that agrees most with the rest is compared with all and becomes a
     hub; then the same goes for those it isn't similar to, until none is left.
@@ -136,60 +192,109 @@ def _close(ids: np.ndarray, sketches: np.ndarray, hubs: list, least: float) -> I
     differences add up at most, that text is at most twice as far from the hub
     as similar texts are, and only such texts are compared with those taken.
     """
-    left = np.ones(len(ids), bool)
-
-    def take(hub: int, sketch: np.ndarray) -> Iterator[tuple[int, int]]:
-        agreed = (sketches == sketch).mean(axis=1)
-        near = agreed >= least
-        yield from ((hub, other) for other in ids[near] if other != hub)
-        apart = np.flatnonzero(left & ~near & (agreed >= 2 * least - 1 - 1e-9))
-        for taken in np.flatnonzero(left & near & (agreed < 1)):
+    rest = np.arange(len(texts))
+    while len(rest):
+        hub = texts.centre(rest)
+        alike = texts.similarity(hub, rest)
+        near = alike >= least
+        yield from ((hub, other) for other in rest[near] if other != hub)
+        apart = rest[~near & (alike >= 2 * least - 1 - 1e-9)]
+        for taken in rest[near & (alike < 1)]:
             if not len(apart):
                 break
-            alike = (sketches[apart] == sketches[taken]).mean(axis=1) >= least
-            yield from ((ids[taken], other) for other in ids[apart[alike]])
-            apart = apart[~alike]
-        left[near] = False
+            linked = texts.similarity(taken, apart) >= least
+            if linked.any():
+                yield from ((taken, other) for other in apart[linked])
+                apart = apart[~linked]
+        rest = rest[~near]
+
+
+def _edges(keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal keys starts, and the end of the last."""
+    return np.r_[0, np.flatnonzero(keys[1:] != keys[:-1]) + 1, len(keys)] if len(keys) else np.zeros(1, np.int64)
 
-    for hub, sketch in hubs:
-        yield from take(hub, sketch)
-    while left.any():
-        rest = np.flatnonzero(left)
-        ordered = np.sort(sketches[rest], axis=0)
-        middle = ordered[len(rest) // 2]  # a value that most have is also the middle one
-        hub = rest[(sketches[rest] == middle).sum(axis=1).argmax()]
-        hubs.append((ids[hub], sketches[hub]))
-        yield from take(*hubs[-1])
 
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows, which are ordered by ``key``, cut between keys only."""
+    held, last = [], None
+    for batch in batches:
+        if not len(batch):
+            continue
+        keys = batch["key"].to_numpy()
+        if held and keys[0] == keys[-1] == last:
+            held.append(batch)
+            continue
+        start = int(_edges(keys)[-2])
+        if held or start:
+            yield pa.Table.from_batches([*held, batch.slice(0, start)])
+        held, last = [batch.slice(start)], keys[-1]
+    if held:
+        yield pa.Table.from_batches(held)
 
-def _links(least: float):
-    """Turns rows of ``band, id, sketch``, ordered by band, into rows of similar pairs."""
+
+def _pairs(ids: np.ndarray, found: list) -> pa.RecordBatch:
+    ends = ids[np.array(found, np.int64).reshape(-1, 2)]
+    return pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
+
+
+def _estimated_links(least: float):
+    """Turns rows of ``key, id, sketch``, ordered by key, into pairs that seem similar."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_groups(batches):
+            edges = _edges(table["key"].to_numpy())
+            joined = b"".join(table["sketch"].to_pylist())
+            sketches = np.frombuffer(joined, np.uint16).reshape(len(table), -1)[:, :COORDINATES]
+            twos = edges[:-1][np.diff(edges) == 2]  # most bands that are shared at all
+            twos = twos[(sketches[twos] == sketches[twos + 1]).mean(axis=1) >= least]
+            found = list(zip(twos, twos + 1, strict=True))
+            for k in np.flatnonzero(np.diff(edges) > 2):
+                a, b = edges[k], edges[k + 1]
+                found += [(a + i, a + j) for i, j in links(Sketched(sketches[a:b]), least)]
+            yield _pairs(table["id"].to_numpy(), found)
+
+    return run
+
+
+def _counted_links(least: float):
+    """Turns rows of ``key, id, text``, ordered by key, into pairs that are similar."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, hubs = None, []
-        for batch in batches:
-            for start in range(0, len(batch), BLOCK_ROWS):
-                block = batch.slice(start, BLOCK_ROWS)
-                bands, ids = block["band"].to_numpy(), block["id"].to_numpy()
-                joined = b"".join(block["sketch"].to_pylist())
-                sketches = np.frombuffer(joined, np.uint16).reshape(len(ids), COORDINATES)
-                edges = np.flatnonzero(np.r_[True, bands[1:] != bands[:-1], True])
-                pairs = []
-                for a, b in zip(edges[:-1], edges[1:], strict=True):
-                    if bands[a] != last:
-                        last, hubs = bands[a], []
-                    if b - a == 2 and not hubs:  # most bands that are shared at all
-                        if (sketches[a] == sketches[a + 1]).mean() >= least:
-                            pairs.append((ids[a], ids[a + 1]))
-                        if b < len(ids):
-                            continue
-                    pairs += _close(ids[a:b], sketches[a:b], hubs, least)
-                columns = np.array(pairs, np.int64).reshape(-1, 2).T
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b"])
+        for table in _whole_groups(batches):
+            elements, sizes = [], []
+            for _, data, bounds in slices(pc.utf8_lower(pa.concat_arrays(table["text"].chunks))):
+                found, rows = _shingles(data, bounds)
+                elements.append(found)
+                sizes.append(np.bincount(rows, minlength=len(bounds) - 1))
+            elements, sizes = np.concatenate(elements), np.concatenate(sizes)
+            worded = sizes > 0
+            sizes, ids, edges = sizes[worded], table["id"].to_numpy()[worded], _edges(table["key"].to_numpy()[worded])
+            ends, found = np.r_[0, np.cumsum(sizes)], []
+            for a, b in zip(edges[:-1], edges[1:], strict=True):
+                texts = Shingled(elements[ends[a] : ends[b]], sizes[a:b])
+                found += [(a + i, a + j) for i, j in links(texts, least)]
+            yield _pairs(ids, found)
 
     return run
 
 
+def _dealt(rows: DataFrame, group: str, blocks: Column, *columns: str) -> DataFrame:
+    """Rows by ``key`` so that every two of a ``group`` meet under some key, and none has more than two blocks."""
+    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: other != own)
+    keys = F.transform(others, lambda other: F.xxhash64(group, F.least(own, other), F.greatest(own, other)))
+    keys = F.when(F.col("blocks") == 1, F.array(F.xxhash64(group))).otherwise(keys)
+    dealt = rows.withColumn("blocks", blocks.cast("long")).select(F.explode(keys).alias("key"), "id", *columns)
+    return dealt.repartition("key").sortWithinPartitions("key")
+
+
+def _stored(pairs: DataFrame) -> DataFrame:
+    """The pairs written and read again, so that they are found once however often they are used."""
+    path = work_dir(pairs.sparkSession, "pairs")
+    pairs.write.parquet(path)
+    return pairs.sparkSession.read.schema("a long, b long").parquet(path)
+
+
 def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id, group_id``: documents of one group are linked by pairs of at least the given similarity.
 
@@ -200,17 +305,24 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     """
     spark, path = docs.sparkSession, work_dir(docs.sparkSession, "sketches")
     known = docs.select("doc_id", "text").filter("doc_id is not null")
-    known.select("doc_id", sketch_text(F.col("text")).alias("found")).select("doc_id", "found.*").write.parquet(path)
-    sketched = spark.read.parquet(path)
-    copies = sketched.filter("sketch is not null").groupBy("sketch").agg(F.min("doc_id").alias("id"))
+    sketches = known.select("doc_id", F.length("text").alias("chars"), sketch_text(F.col("text")).alias("found"))
+    sketches.select("doc_id", "chars", "found.*").write.parquet(path)
+    sketched = spark.read.parquet(path).filter("sketch is not null")
+    copies = sketched.groupBy("sketch").agg(F.min("doc_id").alias("id"))
     members = sketched.join(copies, "sketch").select("id", "doc_id")
     texts = sketched.join(copies, "sketch").filter("doc_id = id").dropDuplicates(["id", "sketch"])
     banded = texts.select("id", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("texts")).filter("texts > 1").select("band")
+    shared = banded.groupBy("band").agg(F.count("*").alias("texts")).filter("texts > 1")
     candidates = banded.join(shared, "band").join(texts.select("id", "sketch"), "id")
-    ordered = candidates.repartition("band").sortWithinPartitions("band", "id")
-    pairs = ordered.mapInArrow(_links(similarity - LEEWAY), "a long, b long").distinct()
-    components = connected_components(pairs.union(members))
+    candidates = _dealt(candidates, "band", F.ceil(F.col("texts") / BLOCK_ROWS), "sketch")
+    seeming = candidates.mapInArrow(_estimated_links(similarity - LEEWAY), "a long, b long").distinct()
+    near = connected_components(_stored(seeming)).withColumnsRenamed({"node": "id", "component": "near"})
+    sizes = near.join(texts.select("id", "chars"), "id").groupBy("near").agg(
+        F.greatest(F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("chars") / BLOCK_CHARS)).alias("parts")
+    )
+    compared = known.withColumnRenamed("doc_id", "id").join(near.join(sizes, "near"), "id")
+    pairs = _dealt(compared, "near", F.col("parts"), "text").mapInArrow(_counted_links(similarity), "a long, b long")
+    components = connected_components(_stored(pairs).union(members))
     return known.select("doc_id").join(components, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", F.coalesce("component", "doc_id").alias("group_id")
     )

@@ -1,14 +1,16 @@
 """Removal of repeated text and grouping of near-duplicates, against plain versions on made-up documents."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from playlytics.llm import near_duplicates
 from playlytics.llm.fingerprints import fingerprint, likeness
 from playlytics.llm.line_chunks import remove_repeated_chunks
-from playlytics.llm.near_duplicates import COORDINATES, _close, near_duplicate_groups
+from playlytics.llm.near_duplicates import COORDINATES, Sketched, links, near_duplicate_groups
 from playlytics.llm.repeated_bytes import remove_repeated_bytes
 
 SCHEMA = "doc_id long, text string, start int, removed string, key int"
@@ -139,11 +141,36 @@ def test_texts_of_a_band_are_linked_as_if_all_were_compared(seed):
         changed = pick.random(COORDINATES) < pick.uniform(0.05, 0.4)
         sketches[i, changed] = pick.integers(9, 999, changed.sum())
     every = [(a, b) for a in range(120) for b in range(a) if (sketches[a] == sketches[b]).mean() >= 0.74]
-    found = list(_close(np.arange(120), sketches, [], 0.74))
+    found = list(links(Sketched(sketches), 0.74))
     assert {tuple(sorted(link)) for link in found} <= {tuple(sorted(link)) for link in every}
     assert _groups(120, found) == _groups(120, every)
 
 
+def _shingle_counts(text):
+    words = text.split()
+    return Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
+
+
+@pytest.mark.parametrize("block", [4096, 25])
+def test_groups_are_those_of_exact_similarity(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", block)
+    pick = random.Random(6)
+    texts = []
+    for _ in range(4):  # pairs and chains of copies just above and below the bar, around a source each
+        family = [_sentence(pick, 150).split()]
+        for _ in range(45):
+            copy = pick.choice(family[:3]).copy()
+            for at in pick.sample(range(150), pick.randint(1, 6)):
+                copy[at] = _sentence(pick, 1)
+            family.append(copy)
+        texts += [" ".join(words) for words in family]
+    counts = [_shingle_counts(text) for text in texts]
+    alike = [(a, b) for a in range(len(texts)) for b in range(a) if (counts[a] & counts[b]).total() >= 0.8 * (counts[a] | counts[b]).total()]
+    found = near_duplicate_groups(_docs(spark, enumerate(texts)).repartition(3)).collect()
+    assert _groups(len(texts), [(r.doc_id, r.group_id) for r in found]) == _groups(len(texts), alike)
+    assert len(_groups(len(texts), alike)) > 8
+
+
 def test_near_duplicates_of_repeated_rows(spark):
     found = near_duplicate_groups(_docs(spark, [(1, "one two"), (1, "one two"), (None, "one two"), (2, None)])).collect()
     assert sorted(map(tuple, found)) == [(1, 1), (1, 1), (2, 2)]
