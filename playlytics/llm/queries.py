@@ -13,6 +13,7 @@ from playlytics.llm.pieces import encode_pieces, read_model
 from playlytics.llm.quality_model import quality_score, train_quality
 from playlytics.llm.quality_rules import COUNTS, base_failed, choose_cutoffs, passes_rules, text_counts
 from playlytics.llm.repeated_bytes import remove_repeated_bytes
+from playlytics.llm.repeated_words import remove_repeated_words
 from playlytics.llm.samples import held_out
 from playlytics.llm.toxicity import toxicity_score, train_toxicity
 from playlytics.session import work_dir
@@ -120,3 +121,11 @@ def remove_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def remove_repeated_word_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how many of its words lie in 35 or more that stand elsewhere too, and a digest of the others."""
+    send_small_batches(spark)
+    cut = remove_repeated_words(read_table(spark, tables_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return cut.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -7,12 +7,14 @@ holds; a single text longer than that is a slice of its own.
 """
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
+LONG_SPAN = 128
 WORD_BYTES = np.array([chr(b).isalnum() if b < 128 else True for b in range(256)])
 
 _BASE = 0x9E3779B97F4A7C15
@@ -53,18 +55,35 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def prefix_sums(data: np.ndarray) -> np.ndarray:
-    """Running polynomial hash of ``data``, from which ``span_hashes`` reads any span."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * _power(_BASE, len(data)), out=sums[1:])
+def running_hash(values: np.ndarray) -> np.ndarray:
+    """Running polynomial hash of 64-bit values, from which ``span_hashes`` reads any span."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _power(_BASE, len(values)), out=sums[1:])
     return sums
 
 
+def prefix_sums(data: np.ndarray) -> np.ndarray:
+    """Running polynomial hash of bytes, from which ``span_hashes`` reads any span."""
+    return running_hash(_BYTE_CODES[data])
+
+
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of the spans [start, end); equal bytes hash equally wherever they stand."""
     return (sums[ends] - sums[starts]) * _power(_BASE_INVERSE, len(sums))[starts]
 
 
+def hash_spans(data: np.ndarray, sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the spans [start, end) that regular patterns can't make collide; ``sums`` are prefix_sums(data).
+
+    A polynomial modulo 2^64 is the same for some long texts of two alternating
+    parts, so spans of ``LONG_SPAN`` bytes or more are digested one by one.
+    """
+    hashes = mix(span_hashes(sums, starts, ends))
+    for i in np.flatnonzero(ends - starts >= LONG_SPAN):
+        hashes[i] = int.from_bytes(blake2b(data[starts[i] : ends[i]], digest_size=8).digest())
+    return hashes
+
+
 def spans(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(start, end, row) of each run of the bytes that ``inside``, a table of 256, holds true; no run crosses rows."""
     member = np.zeros(len(data) + 1, bool)
