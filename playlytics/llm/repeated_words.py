@@ -158,12 +158,15 @@ def remove_repeated_words(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     place = F.xxhash64("doc_id", "start")
     phrases = stored(texts.select("doc_id", "text").mapInArrow(_phrases(length), f"{kind}, windows int"), "phrases")
     phrases = phrases.withColumn("place", place)
+    # Each set of keys is stored before it is joined, so that Spark can split the rows of a frequent key over tasks.
     anchors = phrases.groupBy("anchor").agg(
         F.min("place").alias("first"), F.max("place").alias("last"), (F.min("content") != F.max("content")).alias("differ")
     )
-    met = stored(phrases.join(anchors.filter("first <> last").select("anchor", "differ"), "anchor"), "met")
+    anchors = stored(anchors.filter("first <> last").select("anchor", "differ"), "anchors")
+    met = stored(phrases.join(anchors, "anchor"), "met")
     differing = met.filter("differ")
-    differing = stored(differing.join(_places(differing, "anchor", "content"), ["anchor", "content"]), "differing")
+    contents = stored(_places(differing, "anchor", "content"), "contents")
+    differing = stored(differing.join(contents, ["anchor", "content"]), "differing")
 
     close = differing.filter("place = first").groupBy("doc_id").agg(
         F.collect_list(F.struct("anchor", "start", "windows")).alias("phrases")
@@ -171,6 +174,7 @@ def remove_repeated_words(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     looked_up = texts.select("doc_id", "text").join(close, "doc_id")
     windows = stored(looked_up.mapInArrow(_windows(length), kind), "windows").withColumn("place", place)
     repeated = _places(windows, "anchor", "content").filter("first <> last").select("anchor", "content")
+    repeated = stored(repeated, "repeated")
 
     whole = met.filter("not differ").select("doc_id", "start", "windows").union(
         differing.filter("first <> last").select("doc_id", "start", "windows")
