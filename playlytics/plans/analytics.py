@@ -7,7 +7,7 @@ join moves aggregates rather than plays. Jobs with a ``*_from`` form also run on
 plays that are already stored.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlytics.functions import (
@@ -168,8 +168,14 @@ def active_subscribers_by_day(
     )
     lo = F.unix_date(F.to_date(F.lit(first_day)))
     hi = F.unix_date(F.to_date(F.lit(last_day)))
-    start_day = F.greatest(epoch_day_number("sub_start"), lo)
-    end_day = F.least(epoch_day_number("sub_end"), hi)
+
+    def day(seconds: str) -> Column:
+        # Held within a day of the span as seconds, so that any number at all has a day.
+        near = F.greatest(F.least(F.col(seconds), (hi + 1).cast("bigint") * 86400), (lo - 1).cast("bigint") * 86400)
+        return F.floor(near / 86400).cast("int")
+
+    start_day = F.greatest(day("sub_start"), lo)
+    end_day = F.least(day("sub_end"), hi)
     covered = subs.select(start_day.alias("start_day"), end_day.alias("end_day")).filter(
         F.col("start_day") <= F.col("end_day")
     )

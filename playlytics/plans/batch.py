@@ -167,6 +167,13 @@ def export_reports_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export_reports(spark, tables_dir, work_dir(spark, "reports"))
 
 
+def store_reports(spark: SparkSession, plays: DataFrame, subs: DataFrame, pairs: DataFrame, path: str) -> DataFrame:
+    """Compute the five reports of each delivery in ``plays``, replacing its stored ones; returns all stored reports."""
+    rows = report_rows(plays, subs, pairs, by=["batch_id"])
+    _report_writer(rows.hint("rebalance", "batch_id")).partitionBy("batch_id").csv(path)
+    return read_delivery_reports(spark, path)
+
+
 def rebuild_all_batches(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     """Rebuild the fact table and every delivery's reports under ``out``.
 
@@ -178,12 +185,8 @@ def rebuild_all_batches(spark: SparkSession, tables_dir: str, out: str) -> DataF
     enriched_path = f"{out}/enriched"
     sinks.replace_enriched(base.enriched_plays(spark, tables_dir), enriched_path)
     plays = sinks.read_enriched(spark, enriched_path)
-    rows = report_rows(
-        plays, base.subscriptions(spark, tables_dir), base.follow_pairs(spark, tables_dir), by=["batch_id"]
-    )
-    reports_path = f"{out}/reports"
-    _report_writer(rows.hint("rebalance", "batch_id")).partitionBy("batch_id").csv(reports_path)
-    return read_delivery_reports(spark, reports_path)
+    subs, pairs = base.subscriptions(spark, tables_dir), base.follow_pairs(spark, tables_dir)
+    return store_reports(spark, plays, subs, pairs, f"{out}/reports")
 
 
 def daily_batch_run(spark: SparkSession, tables_dir: str) -> DataFrame:

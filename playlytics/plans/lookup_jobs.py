@@ -9,11 +9,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from playlytics import schemas
 from playlytics.operators import lookups
 from playlytics.plans import base
 from playlytics.session import work_dir
-from playlytics.sources import versioned
 from playlytics.sources.tables import read_lookup
 
 
@@ -49,35 +50,83 @@ LOOKUP_COLUMNS = {
 }
 
 
-def store_lookup(spark: SparkSession, load: DataFrame, name: str, root: str, version: int) -> DataFrame:
-    """Merge one load of a lookup into its stored table as version ``version``.
+def _replace(rows: DataFrame, path: str, key: str) -> None:
+    rows.repartition(key).sortWithinPartitions(key).write.mode("overwrite").parquet(path)
 
-    The stored table holds one row per key, clustered by key: the latest
-    value over everything loaded so far. A load merges as an upsert: keys it
-    brings with a later ``loaded_at`` replace the stored value, other keys
-    stay. Rerunning the same version gives the same table.
+
+def store_load(load: DataFrame, name: str, root: str, number: int) -> None:
+    """Store one load of a lookup as a part of its own, replacing that load's earlier rows and no others.
+
+    Loads may come in any order and again. A part has one row for each key: the
+    latest value that the load brought, and in how many ``rows``.
     """
     key, values = LOOKUP_COLUMNS[name]
-    stored = versioned.read_version(spark, root, before=version)
-    incoming = lookups.latest_per_key(load, key, values)
-    merged = incoming if stored is None else lookups.upsert_latest(stored, incoming, key, values)
-    versioned.replace_all(merged, root, version, key)
-    return versioned.read_version(spark, root)
+    latest = F.max(F.struct("loaded_at", *values)).alias("latest")
+    part = load.groupBy(key).agg(latest, F.count(F.lit(1)).alias("rows"))
+    _replace(part.select(key, *(f"latest.{v}" for v in values), "latest.loaded_at", "rows"), f"{root}/loads/load={number}", key)
+
+
+def read_loads(spark: SparkSession, name: str, root: str) -> DataFrame:
+    """All stored parts of a lookup, with the number of their ``load``."""
+    added = [T.StructField("rows", T.LongType()), T.StructField("load", T.LongType())]
+    return spark.read.schema(T.StructType([*schemas.LOOKUP_SCHEMAS[name].fields, *added])).parquet(f"{root}/loads")
+
+
+def store_current(spark: SparkSession, name: str, root: str) -> DataFrame:
+    """Resolve the stored loads of a lookup to a table with one row for each key, and return it as stored."""
+    key, values = LOOKUP_COLUMNS[name]
+    _replace(lookups.latest_per_key(read_loads(spark, name, root), key, values), f"{root}/current", key)
+    return read_current(spark, name, root)
+
+
+def read_current(spark: SparkSession, name: str, root: str) -> DataFrame:
+    """The current value of each key, as last stored."""
+    return spark.read.schema(schemas.LOOKUP_SCHEMAS[name]).parquet(f"{root}/current")
 
 
-def store_profiles(
-    spark: SparkSession, follows_load: DataFrame, subs_load: DataFrame, root: str, version: int
-) -> DataFrame:
-    """Merge one load of each user table and rebuild the stored profile table.
+def store_lookup(spark: SparkSession, load: DataFrame, name: str, root: str, number: int) -> DataFrame:
+    """Store a load of a lookup and bring its table of current values up to date, which is returned."""
+    store_load(load, name, root, number)
+    return store_current(spark, name, root)
 
-    Follow lists and subscriptions are upserted into their own stored tables
-    (see :func:`store_lookup`); the profile table, keyed by user, is derived
-    from them, so each user and field holds its latest value.
+
+def load_changes(spark: SparkSession, name: str, root: str) -> DataFrame:
+    """What each stored load changed, taking loads by their numbers: ``load, rows, new_keys, changed_keys, current_keys``.
+
+    ``changed_keys`` had another value by the loads before, ``current_keys`` have
+    their latest row in this load.
     """
-    follows = store_lookup(spark, follows_load, "user_follows", f"{root}/user_follows", version)
-    subs = store_lookup(spark, subs_load, "subscriptions", f"{root}/subscriptions", version)
-    versioned.replace_all(lookups.profiles_from_latest(follows, subs), f"{root}/profiles", version, "user_id")
-    return versioned.read_version(spark, f"{root}/profiles").select("user_id", "artists", "sub_start", "sub_end")
+    key, values = LOOKUP_COLUMNS[name]
+    by_load = Window.partitionBy(key).orderBy("load")
+    row = F.struct("loaded_at", *values)
+    steps = read_loads(spark, name, root).select(
+        "load",
+        "rows",
+        F.max(row).over(by_load.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
+        F.max(row).over(by_load.rowsBetween(Window.unboundedPreceding, 0)).alias("after"),
+        (F.col("loaded_at") == F.max("loaded_at").over(Window.partitionBy(key))).alias("current"),
+    )
+    same = reduce(lambda a, b: a & b, [F.col(f"before.{v}").eqNullSafe(F.col(f"after.{v}")) for v in values])
+    return steps.groupBy("load").agg(
+        F.sum("rows").alias("rows"),
+        F.count_if(F.isnull("before")).alias("new_keys"),
+        F.count_if(F.isnotnull("before") & ~same).alias("changed_keys"),
+        F.count_if("current").alias("current_keys"),
+    )
+
+
+def store_profiles(spark: SparkSession, follows_load: DataFrame, subs_load: DataFrame, root: str, number: int) -> DataFrame:
+    """Store one load of each user table and rebuild the stored profile table, keyed by user, from their current values."""
+    store_lookup(spark, follows_load, "user_follows", f"{root}/user_follows", number)
+    store_lookup(spark, subs_load, "subscriptions", f"{root}/subscriptions", number)
+    return store_current_profiles(spark, root)
+
+
+def store_current_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Join the current follow lists and subscriptions stored under ``root`` to one profile for each user."""
+    follows, subs = (read_current(spark, name, f"{root}/{name}") for name in ("user_follows", "subscriptions"))
+    _replace(lookups.profiles_from_latest(follows, subs), f"{root}/profiles", "user_id")
+    return spark.read.schema(schemas.USER_PROFILES).parquet(f"{root}/profiles")
 
 
 def user_follow_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,10 @@ resolved or not. ``kept`` tells which plays count, and ``artist_reported`` and
 ``region_reported`` which values the feed gave itself. A play that was dropped can so
 come back, and a value that came from a lookup can be corrected, without the feeds.
 A delivery always has the same rows, so rewriting one never leaves it empty.
+
+A store is a folder with the ``plays``, their ``reports``, and the ``songs`` and
+``stations`` by which the plays were resolved. What a later load of a lookup changes
+is the difference between those and the lookup as it is then.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +17,7 @@ from pyspark.sql import functions as F
 from playlytics import schemas
 from playlytics.operators import conform, enrich
 from playlytics.operators.joins import join_lookup
+from playlytics.plans import batch
 from playlytics.sources import feeds, sinks
 
 FLAGS = ["artist_reported", "region_reported", "kept"]
@@ -126,3 +131,36 @@ def refresh_plays(spark: SparkSession, path: str, songs: DataFrame, stations: Da
         # Spark swaps the folders of these deliveries once all their rows are read and written.
         store_plays(renewed.select(*schemas.TYPED_FEED_FIELDS, *FLAGS), path)
     return spark.createDataFrame(report, per_delivery.schema)
+
+
+LOOKUPS = {"songs": ("song_id", "artist_id"), "stations": ("station_id", "geo_cd")}
+
+
+def store_known_lookups(songs: DataFrame, stations: DataFrame, root: str) -> None:
+    """Store the lookups by which the plays of a store are resolved."""
+    for name, rows in zip(LOOKUPS, (songs, stations), strict=True):
+        rows.select(*LOOKUPS[name]).write.mode("overwrite").parquet(f"{root}/{name}")
+
+
+def read_known_lookups(spark: SparkSession, root: str) -> list[DataFrame]:
+    """The songs and stations by which the plays of a store are resolved; new deliveries need the same."""
+    return [spark.read.schema(f"{key} string, {value} string").parquet(f"{root}/{name}") for name, (key, value) in LOOKUPS.items()]
+
+
+def apply_lookups(
+    spark: SparkSession, root: str, songs: DataFrame, stations: DataFrame, subs: DataFrame, pairs: DataFrame
+) -> DataFrame:
+    """Bring a store up to date with the lookups as they are now; returns what ``refresh_plays`` does.
+
+    The reports of deliveries that changed are computed again. The lookups are
+    stored last, so a run that was cut off can simply be started again.
+    """
+    known = read_known_lookups(spark, root)
+    changes = [changed_values(old, new, *LOOKUPS[name]) for name, old, new in zip(LOOKUPS, known, (songs, stations), strict=True)]
+    report = refresh_plays(spark, f"{root}/plays", *changes)
+    changed = [row["batch_id"] for row in report.select("batch_id").collect()]
+    if changed:
+        plays = read_plays(spark, f"{root}/plays").filter(F.col("batch_id").isin(changed))
+        batch.store_reports(spark, plays, subs, pairs, f"{root}/reports")
+    store_known_lookups(songs, stations, root)
+    return report

@@ -11,7 +11,7 @@ from playlytics.functions import parsing, plays
 from playlytics import schemas
 from playlytics.functions import web_time_to_epoch
 from playlytics.operators import conform, enrich, lookups, subscription
-from playlytics.plans import reports
+from playlytics.plans import analytics, reports
 
 T0 = 1709251200  # 2024-03-01 00:00:00 UTC
 LOADED = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -242,3 +242,15 @@ def test_out_of_range_numbers_give_null(spark):
     df = spark.createDataFrame(rows, "timestamp long, start_ts long, end_ts long, web string")
     got = df.select(plays.utc_date(), plays.utc_week_number(), plays.duration(), parsing.web_time_to_epoch("web")).collect()
     assert tuple(got[0]) == (None,) * 4 and got[1][0].isoformat() == "1970-01-02" and tuple(got[1])[2:] == (2, 86400)
+
+
+def test_subscriptions_outside_the_span_count_on_no_day(spark, scratch):
+    days = [dt.date(2024, 1, 1) + dt.timedelta(n) for n in range(91)]
+    start = int(dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc).timestamp())
+    spans = [(start * 10**6, start * 10**6 + 5), (-(2**63), 2**63 - 1), (start - 9, start - 1), (start - 1, start), (start + 86399, start + 86400)]
+    spans += [(start + 91 * 86400, start + 92 * 86400), (-(2**63), -5 * 10**12), (0, start + 90 * 86400)]
+    rows = [(f"U{i}", str(a), str(b), LOADED) for i, (a, b) in enumerate(spans)]
+    spark.createDataFrame(rows, schemas.SUBSCRIPTIONS).write.parquet(f"{scratch}/subscriptions.parquet")
+    lows = {day: start + n * 86400 for n, day in enumerate(days)}
+    wanted = {day: sum(a < low + 86400 and b >= low for a, b in spans) for day, low in lows.items()}
+    assert {r.play_date: r.subscribers for r in analytics.active_subscribers_by_day(spark, scratch).collect()} == wanted

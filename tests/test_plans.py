@@ -100,6 +100,9 @@ def test_large_catalog_path_gives_same_rows(spark):
     try:
         shuffled = enrich.enrich(typed, songs, stations, max_broadcast_rows=0)
         assert "SortMergeJoin" in executed_plan(shuffled) or "ShuffledHashJoin" in executed_plan(shuffled)
+        # Each feed is read once, and hit songs don't meet in one task unless their artist is looked up.
+        assert executed_plan(shuffled).count("FileScan parquet [user_id") == 2
+        assert "hashpartitioning(_key" in executed_plan(shuffled)
         assert_same_rows(spark_rows(shuffled), broadcast)
         annotated = enrich.annotate_plays(typed, songs, stations, max_broadcast_rows=0)
         assert_same_rows(spark_rows(annotated), annotated_broadcast)

@@ -81,6 +81,24 @@ def test_stored_lookup_upserts_later_loads(spark, scratch):
         assert sorted(spark_rows(again), key=str) == first
 
 
+def test_lookup_loads_in_any_order_and_again(spark, scratch):
+    def load(*rows):
+        return spark.createDataFrame(rows, "song_id string, artist_id string, day string").selectExpr(
+            "song_id", "artist_id", "timestamp(day) AS loaded_at"
+        )
+
+    first = load(("S1", "A1", "2024-01-01"), ("S2", "A2", "2024-01-02"), ("S2", "A2", "2024-01-02"))
+    second = load(("S1", None, "2024-02-01"), ("S3", "A3", "2024-02-01"))
+    root = os.path.join(scratch, "songs")
+    lookup_jobs.store_lookup(spark, second, "song_artist", root, 2)
+    current = lookup_jobs.store_lookup(spark, first, "song_artist", root, 1)
+    assert sorted(tuple(r)[:2] for r in current.collect()) == [("S1", None), ("S2", "A2"), ("S3", "A3")]
+    assert sorted(spark_rows(lookup_jobs.load_changes(spark, "song_artist", root))) == [(1, 3, 2, 0, 1), (2, 2, 1, 1, 2)]
+    # The first load again, with one more song and without another.
+    current = lookup_jobs.store_lookup(spark, load(("S1", "A1", "2024-01-01"), ("S4", "A4", "2024-01-05")), "song_artist", root, 1)
+    assert sorted(tuple(r)[:2] for r in current.collect()) == [("S1", None), ("S3", "A3"), ("S4", "A4")]
+
+
 def test_resolved_lookups_are_unique_per_key(spark):
     d = tables_dir("odd")
     for df, key in ((base.songs(spark, d), "song_id"), (base.stations(spark, d), "station_id"),
