@@ -11,7 +11,6 @@ import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 # What Spark reports for a folder that is missing or holds no file; anything else is a fault.
@@ -42,16 +41,6 @@ def read_version(spark: SparkSession, root: str, before: int | None = None) -> D
     return spark.read.parquet(f"{root.rstrip('/')}/version={max(candidates)}")
 
 
-def merge_sums(
-    spark: SparkSession, root: str, epoch: int, deltas: DataFrame, keys: list[str], measures: list[str]
-) -> None:
-    """Add one micro-batch's per-key sums into the table as version ``epoch``."""
-    base = read_version(spark, root, before=epoch)
-    merged = deltas if base is None else base.unionByName(deltas)
-    merged = merged.groupBy(*keys).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
-    merged.write.mode("overwrite").parquet(f"{root.rstrip('/')}/version={epoch}")
-
-
 def replace_all(df: DataFrame, root: str, epoch: int, key: str | None = None) -> None:
     """Store a complete result as version ``epoch``, clustered by ``key`` if given."""
     if key is not None:

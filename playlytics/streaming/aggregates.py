@@ -5,7 +5,7 @@
 * plays per region in hourly event-time windows, with a seven-day watermark
   bounding the state, finished windows appended to a table;
 * per-listener totals by subscription state, merged into a keyed table by
-  adding each micro-batch's sums.
+  adding each micro-batch's sums, of which only the touched parts are written.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playlytics.functions import is_liked
 from playlytics.operators import subscription
+from playlytics.sources import bucketed
 from playlytics.sources import versioned as tables
 
 
@@ -114,7 +115,7 @@ def start_user_listening_totals(
     """Merge each micro-batch's per-listener totals into ``table`` by key."""
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        tables.merge_sums(
+        bucketed.merge_sums(
             batch.sparkSession, table, epoch, user_totals_delta(batch, subs), USER_TOTAL_KEYS, USER_TOTAL_MEASURES
         )
 
@@ -124,4 +125,4 @@ def start_user_listening_totals(
 
 def read_user_listening_totals(spark: SparkSession, table: str) -> DataFrame | None:
     """The latest merged per-listener totals, or None before the first micro-batch."""
-    return tables.read_version(spark, table)
+    return bucketed.read_totals(spark, table)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playlytics import schemas
 from playlytics.operators import conform, lookups
 from playlytics.plans import base, lookup_jobs
-from playlytics.sources import feeds, sinks, versioned
+from playlytics.sources import bucketed, feeds, sinks
 from playlytics.sources.tables import read_feed, read_lookup
 from tests.compare import spark_rows
 from tests.conftest import tables_dir
@@ -108,13 +108,28 @@ def test_resolved_lookups_are_unique_per_key(spark):
 
 def test_versioned_table_reads_newest(spark, scratch):
     root = os.path.join(scratch, "t")
-    assert versioned.read_version(spark, root) is None
+    assert bucketed.read_totals(spark, root) is None
     a = spark.createDataFrame([("k", 1)], "key string, n bigint")
-    versioned.merge_sums(spark, root, 0, a, ["key"], ["n"])
-    versioned.merge_sums(spark, root, 1, a, ["key"], ["n"])
-    versioned.merge_sums(spark, root, 1, a, ["key"], ["n"])
-    assert spark_rows(versioned.read_version(spark, root)) == [("k", 2)]
-    assert spark_rows(versioned.read_version(spark, root, before=1)) == [("k", 1)]
+    bucketed.merge_sums(spark, root, 0, a, ["key"], ["n"])
+    bucketed.merge_sums(spark, root, 1, a, ["key"], ["n"])
+    bucketed.merge_sums(spark, root, 1, a, ["key"], ["n"])
+    assert spark_rows(bucketed.read_totals(spark, root)) == [("k", 2)]
+    assert spark_rows(bucketed.read_totals(spark, root, before=1)) == [("k", 1)]
+
+
+def test_a_merge_writes_only_the_buckets_it_changes(spark, scratch):
+    root, kind = os.path.join(scratch, "t"), "user string, state string, n bigint"
+    many = spark.createDataFrame([(f"U{i}", None, i) for i in range(500)], kind)
+    bucketed.merge_sums(spark, root, 0, many, ["user", "state"], ["n"], buckets=16)
+    one = spark.createDataFrame([("U7", None, 100), ("U7", None, 1)], kind)
+    for _ in range(2):
+        bucketed.merge_sums(spark, root, 1, one, ["user", "state"], ["n"], buckets=16)
+        totals = {(r.user, r.state): r.n for r in bucketed.read_totals(spark, root).collect()}
+        assert totals == {(f"U{i}", None): i + 101 * (i == 7) for i in range(500)}
+    assert len([name for name in os.listdir(f"{root}/merge=0") if name.startswith("bucket=")]) == 16
+    assert len([name for name in os.listdir(f"{root}/merge=1") if name.startswith("bucket=")]) == 1
+    bucketed.merge_sums(spark, root, 2, one.limit(0), ["user", "state"], ["n"], buckets=16)
+    assert bucketed.read_totals(spark, root).count() == 500
 
 
 def test_declared_feed_schema(spark):
