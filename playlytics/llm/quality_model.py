@@ -1,12 +1,13 @@
 """Page quality from two views that teach each other: the text itself, and what is known about the page.
 
-Each view has its own classifier. In every round each labels the unlabelled
-documents it is surest of, and the other learns from those as well. At the end
-the two are calibrated and combined on labelled documents that neither learned
-from.
+Each view has its own classifier. In every round each scores all unlabelled
+documents and labels those it is surest of, and the other learns from these as
+well. At the end the two are calibrated and combined on labelled documents that
+neither learned from.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 from zlib import crc32
 
 import numpy as np
@@ -18,10 +19,14 @@ from playlytics.llm.ftrl import FtrlProximal, probabilities
 from playlytics.llm.languages import gram_counts, weighted
 from playlytics.llm.samples import bounded_sample, train_in_one_task
 from playlytics.llm.text_arrays import slices
+from playlytics.session import work_dir
 
 TEXT_BITS, PAGE_BITS = 13, 12
-LABELLED_DOCUMENTS, UNLABELLED_DOCUMENTS = 5_000, 3_000
-ROUNDS, EPOCHS, SURE, TAUGHT_SHARE = 4, 2, 0.9, 0.05
+#: How many labelled documents a model learns from at most, and how many of each
+#: label a view teaches the other in a round: the surest of all unlabelled ones.
+LABELLED_DOCUMENTS, TAUGHT_DOCUMENTS = 5_000, 150
+ROUNDS, EPOCHS, SURE = 3, 2, 0.9
+VIEWS = "text", "page"
 #: Letters by kind, so that what counts is how a text is written and not which words it has.
 SHAPES = np.array(
     [ord("a") if b > 127 or chr(b).islower() else 65 if chr(b).isupper() else 48 if 48 <= b < 58 else b for b in range(256)],
@@ -70,15 +75,6 @@ def _train(bits: int, examples: list, labels: dict[int, int]) -> np.ndarray:
     return model.weights()[:, 0]
 
 
-def _surest(logits: np.ndarray, pool: np.ndarray) -> dict[int, int]:
-    """Pseudo-labels of the likeliest good and bad documents of the pool, at most a set share of each."""
-    scores = probabilities(logits[pool][:, None])[:, 0]
-    order, most = np.argsort(scores, kind="stable"), max(1, int(TAUGHT_SHARE * len(pool)))
-    bad = [int(pool[i]) for i in order[:most] if scores[i] <= 1 - SURE]
-    good = [int(pool[i]) for i in order[::-1][:most] if scores[i] >= SURE]
-    return dict.fromkeys(bad, 0) | dict.fromkeys(good, 1)
-
-
 def _combine(views: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Constant and factor of each view's logit that make the labels likeliest, by Newton's method."""
     columns = np.column_stack([np.ones(len(views)), views])
@@ -92,24 +88,17 @@ def _combine(views: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 
 def _fit(sample: pa.Table) -> pa.Table:
-    labels = sample["label"].to_pylist()
+    """Learns both views, each from the rows that have a label for it, and how to combine them."""
     views = [
         list(_text_features(sample["text"].combine_chunks())),
         list(_page_features(sample["page"].combine_chunks())),
     ]
-    labelled = [i for i, label in enumerate(labels) if label is not None]
-    checked, taught = labelled[: len(labelled) // 4 + 1], labelled[len(labelled) // 4 + 1 :]
-    pool = np.array([i for i, label in enumerate(labels) if label is None], np.int64)
-    known = [{i: labels[i] for i in taught} for _ in views]
-    sizes = TEXT_BITS, PAGE_BITS
-    for _ in range(ROUNDS):
-        weights = [_train(bits, view, own) for bits, view, own in zip(sizes, views, known, strict=True)]
-        sure = [_surest(_logits(w, view), pool) for w, view in zip(weights, views, strict=True)]
-        known = [known[0] | sure[1], known[1] | sure[0]]
-        pool = np.setdiff1d(pool, np.array([*sure[0], *sure[1]], np.int64))
-        if not len(pool):
-            break
-    weights = [_train(bits, view, own) for bits, view, own in zip(sizes, views, known, strict=True)]
+    labels = {i: label for i, label in enumerate(sample["label"].to_pylist()) if label is not None}
+    checked = dict.fromkeys(list(labels)[: len(labels) // 4 + 1])
+    weights = []
+    for name, bits, view in zip(VIEWS, (TEXT_BITS, PAGE_BITS), views, strict=True):
+        taught = {i: label for i, label in enumerate(sample[f"{name}_label"].to_pylist()) if label is not None}
+        weights.append(_train(bits, view, {i: label for i, label in (labels | taught).items() if i not in checked}))
     held = np.column_stack([_logits(w, [view[i] for i in checked]) for w, view in zip(weights, views, strict=True)])
     factors = _combine(held, np.array([labels[i] for i in checked]))
     return pa.table({"text": [weights[0]], "page": [weights[1]], "factors": [factors]})
@@ -124,20 +113,47 @@ class QualityModel:
     factors: np.ndarray
 
 
-def train_quality(docs: DataFrame, max_labelled=LABELLED_DOCUMENTS, max_unlabelled=UNLABELLED_DOCUMENTS) -> QualityModel:
+def _surest(scores: DataFrame, most: int) -> DataFrame:
+    """``id`` of the documents that a view is surest of, with its label for the other view to learn."""
+    found = []
+    for view, pupil in (VIEWS, VIEWS[::-1]):
+        score = F.col(f"{view}_score")
+        for label, sure, order in ((1, score >= SURE, score.desc()), (0, score <= 1 - SURE, score.asc())):
+            best = scores.filter(sure).orderBy(order, F.xxhash64("id")).limit(most)
+            found.append(best.select("id", *(F.lit(label if name == pupil else None).cast("int").alias(f"{name}_label") for name in VIEWS)))
+    return reduce(DataFrame.union, found).groupBy("id").agg(*(F.max(f"{name}_label").alias(f"{name}_label") for name in VIEWS))
+
+
+def train_quality(docs: DataFrame, max_labelled: int = LABELLED_DOCUMENTS, max_taught: int = TAUGHT_DOCUMENTS) -> QualityModel:
     """Learns from documents with a ``label`` column: 1 good, 0 bad, null unknown.
 
-    At most about the given numbers of labelled and unlabelled documents are
-    used, chosen by a hash of ``doc_id``. Without labels every score is 0.5.
+    At most about ``max_labelled`` labelled documents are used, chosen by a hash of
+    ``doc_id``. All unlabelled documents are scored in each round, and each view
+    teaches the other at most ``max_taught`` good and as many bad ones; documents
+    without ``doc_id`` aren't among them. Without labels every score is 0.5.
     """
+    spark = docs.sparkSession
+    path = work_dir(spark, "co-training")
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), page_facts().alias("page"), "label")
-    known, unknown = rows.filter("label is not null"), rows.filter("label is null")
-    labelled, unlabelled = (int(n or 0) for n in docs.agg(F.count("label"), F.count_if(F.isnull("label"))).first())
+    labelled = docs.agg(F.count("label")).first()[0]
     if not labelled:
         return QualityModel(np.zeros(1 << TEXT_BITS), np.zeros(1 << PAGE_BITS), np.zeros(3))
-    sample = bounded_sample(known, labelled, max_labelled).union(bounded_sample(unknown, unlabelled, max_unlabelled))
+    none = F.lit(None).cast("int")
+    sample = bounded_sample(rows.filter("label is not null"), labelled, max_labelled)
+    sample = sample.select("*", *(none.alias(f"{name}_label") for name in VIEWS))
     schema = "text array<double>, page array<double>, factors array<double>"
-    return QualityModel(**{k: np.array(v) for k, v in train_in_one_task(sample, _fit, schema).to_pylist()[0].items()})
+    unknown = docs.filter("label is null and doc_id is not null")
+    for number in range(ROUNDS):
+        model = QualityModel(**{k: np.array(v) for k, v in train_in_one_task(sample, _fit, schema).to_pylist()[0].items()})
+        if number == ROUNDS - 1:
+            return model
+        scores = unknown.select(F.col("doc_id").alias("id"), quality_score(model).alias("score")).select("id", "score.*")
+        scores.write.parquet(f"{path}/scores-{number}")
+        sure = _surest(spark.read.parquet(f"{path}/scores-{number}"), max_taught)  # at most four times max_taught rows
+        new = rows.filter("label is null").join(F.broadcast(sure), F.col("doc_id") == F.col("id"))
+        new.select(*sample.columns).write.parquet(f"{path}/taught-{number}")
+        unknown = unknown.join(F.broadcast(sure.select("id")), F.col("doc_id") == F.col("id"), "left_anti")
+        sample = sample.union(spark.read.parquet(f"{path}/taught-{number}"))
 
 
 def quality_score(model: QualityModel) -> Column:

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlytics.llm.text_arrays import chains, mix, prefix_sums, repeats, slices, span_hashes, spans
+from playlytics.llm.text_arrays import chains, hash_spans, prefix_sums, repeats, slices, spans
 
 SPACES = np.isin(np.arange(256), [32, *range(9, 14)])
 SYMBOLS = np.isin(np.arange(256), list(b"[#*$%&|<>]"))
@@ -34,7 +34,7 @@ def _per_row(members: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def _counts(data: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
     sums, size = prefix_sums(data), len(bounds) - 1
     starts, ends, rows = spans(data, bounds, ~SPACES)
-    windows, first = chains(mix(span_hashes(sums, starts, ends)), rows, (0, 1, 2))
+    windows, first = chains(hash_spans(data, sums, starts, ends), rows, (0, 1, 2))
     first = first[repeats(windows, rows[first])[0]]
     repeated = np.zeros(len(rows), bool)
     for k in range(3):
@@ -42,7 +42,7 @@ def _counts(data: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
     line_starts, line_ends, line_rows = spans(data, bounds, np.arange(256) != 10)
     worded = np.searchsorted(starts, line_ends) > np.searchsorted(starts, line_starts)
     line_starts, line_ends, line_rows = line_starts[worded], line_ends[worded], line_rows[worded]
-    again = repeats(span_hashes(sums, line_starts, line_ends), line_rows)[1]
+    again = repeats(hash_spans(data, sums, line_starts, line_ends), line_rows)[1]
     return [
         np.bincount(rows, minlength=size),
         _per_row(CHARACTERS[data], bounds),

@@ -55,6 +55,36 @@ def test_quality_views_agree_on_fresh_pages(spark):
     assert {r.q.score for r in docs.select(quality_score(train_quality(docs.limit(0))).alias("q")).collect()} == {0.5}
 
 
+def test_views_teach_each_other_from_all_documents(spark):
+    # Made-up pages: the text tells bad ones from the start, the source only through what the text teaches.
+    pick, rows = random.Random(6), []
+    for i in range(3000):
+        bad = i % 3 == 0
+        text = _words(pick, "abcdefg", 40)
+        source = "old" if i < 100 else "spam" if bad else "press"
+        rows.append((i, text.upper() + "!!" if bad else text, None, source, 5, int(not bad) if i < 100 else None))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, label int")
+    new = docs.filter("doc_id >= 2900").withColumn("text", F.lit("neither"))
+    found = new.select("source", quality_score(train_quality(docs.filter("doc_id < 2900"), max_taught=20)).alias("q")).collect()
+    scores = {source: {r.q.page_score for r in found if r.source == source} for source in ("spam", "press")}
+    assert max(scores["spam"]) < 0.5 < min(scores["press"])
+
+
+def test_counts_equal_brute_force(spark):
+    pick = random.Random(8)
+    parity = "".join("ab"[n.bit_count() % 2] for n in range(1024))  # long regular lines that simple hashes confuse
+    texts = [f"{parity}\n{parity.translate(str.maketrans('ab', 'ba'))}\n", f"{parity} {parity}"]
+    for _ in range(200):
+        lines = [" ".join(pick.choices(["a", "b", "#", "é", "\t"], k=pick.randint(0, 5))) for _ in range(pick.randint(0, 12))]
+        texts.append("\n".join(lines))
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", text_counts(F.col("text")).alias("c"))
+    for text, found in rows.collect():
+        words, lines = text.encode().split(), [line for line in text.split("\n") if line.encode().split()]
+        windows = [tuple(words[k : k + 3]) for k in range(len(words) - 2)]
+        repeated = {k + n for k, window in enumerate(windows) if windows.count(window) > 1 for n in range(3)}
+        assert (found.n_words, found.n_dup_lines, found.n_repeat_words) == (len(words), len(lines) - len(set(lines)), len(repeated))
+
+
 def test_counts_of_a_small_text(spark):
     text = "a b c\n#x | a b c\n\na b c\n \ta\xa0b É"
     rows = spark.createDataFrame([(text,), (None,), ("",)], "text string").select(text_counts(F.col("text")).alias("c")).collect()
