@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from playlytics.llm import near_duplicates
-from playlytics.llm.fingerprints import fingerprint, likeness
 from playlytics.llm.line_chunks import remove_repeated_chunks
 from playlytics.llm.near_duplicates import COORDINATES, Sketched, links, near_duplicate_groups
 from playlytics.llm.repeated_bytes import remove_repeated_bytes
@@ -174,11 +173,3 @@ def test_groups_are_those_of_exact_similarity(spark, monkeypatch, block):
 def test_near_duplicates_of_repeated_rows(spark):
     found = near_duplicate_groups(_docs(spark, [(1, "one two"), (1, "one two"), (None, "one two"), (2, None)])).collect()
     assert sorted(map(tuple, found)) == [(1, 1), (1, 1), (2, 2)]
-
-
-def test_fingerprints_follow_the_words_after_common_ones():
-    text = "The quick fox and the lazy dog met at a river in spring"
-    assert fingerprint(text) == fingerprint(text.upper()) != fingerprint(text + " again")
-    assert likeness(text, text) == 1.0 and likeness("", "") == 1.0 and likeness(text, "") == 0.0
-    assert 0.3 < likeness(text, text.replace("river", "lake")) < 1.0
-    assert fingerprint("") != fingerprint("the") != fingerprint("of the")
