@@ -9,30 +9,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlytics.llm.ftrl import FtrlProximal, probabilities
-from playlytics.llm.samples import bounded_sample, train_in_one_task
+from playlytics.llm.samples import sample_by_label, train_in_one_task
 from playlytics.llm.text_arrays import slices
 
 UNKNOWN = "und"
 FEATURE_BITS = 15
-#: Lengths in bytes of UTF-8; a letter outside ASCII takes two or more.
-LENGTHS = (2, 3, 4)
+LENGTHS = (1, 2, 3)
+#: Documents learned from at most, shared out evenly among the languages.
 TRAINING_DOCUMENTS, EPOCHS = 4_000, 4
-#: Everything but letters reads as a space.
-LETTERS = np.array([b if b > 127 or chr(b).isalpha() else 32 for b in range(256)], np.uint32)
+NO_LETTER = np.array([chr(b).isalpha() for b in range(128)]) == 0
 
 
-def gram_counts(data: np.ndarray, bounds: np.ndarray, table: np.ndarray, bits: int):
-    """Yields (features, counts) of the hashed byte n-grams of each row, after mapping bytes by ``table``."""
-    data = table[data]
+def characters(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of UTF-8 texts and the bounds of each row among them; ASCII other than letters reads as a space."""
+    codes = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32).copy()
+    codes[NO_LETTER[np.minimum(codes, 127)] & (codes < 128)] = 32
+    return codes, np.concatenate([[0], np.cumsum(data & 0xC0 != 0x80)])[bounds]
+
+
+def gram_counts(codes: np.ndarray, bounds: np.ndarray, bits: int, lengths: tuple[int, ...] = LENGTHS):
+    """Yields (features, counts) of the hashed n-grams of each row, given as 32-bit codes."""
     grams = []
-    for length in LENGTHS:
-        code = data[: max(0, len(data) - length + 1)].copy()
-        for k in range(1, length):
-            code |= data[k : k + len(code)] << np.uint32(8 * k)
-        code += np.uint32(length)
-        grams.append((code * np.uint32(2654435761) >> np.uint32(32 - bits)).astype(np.int32))
+    for length in lengths:
+        code = np.full(max(0, len(codes) - length + 1), length, np.uint32)
+        for k in range(length):
+            code = (code ^ codes[k : k + len(code)]) * np.uint32(2654435761)
+            code ^= code >> np.uint32(15)
+        grams.append((code >> np.uint32(32 - bits)).astype(np.int32))
     for start, end in zip(bounds[:-1], bounds[1:], strict=True):
-        own = np.concatenate([g[start : max(start, end - n + 1)] for n, g in zip(LENGTHS, grams, strict=True)])
+        own = np.concatenate([g[start : max(start, end - n + 1)] for n, g in zip(lengths, grams, strict=True)])
         counts = np.bincount(own, minlength=1 << bits)
         features = np.flatnonzero(counts)
         yield features.astype(np.int32), counts[features].astype(np.float32)
@@ -68,7 +73,7 @@ def _fit(sample: pa.Table) -> pa.Table:
     rows = [
         grams
         for _, data, bounds in slices(pc.utf8_lower(sample["text"]).combine_chunks())
-        for grams in gram_counts(data, bounds, LETTERS, FEATURE_BITS)
+        for grams in gram_counts(*characters(data, bounds), FEATURE_BITS)
     ]
     seen = np.zeros(1 << FEATURE_BITS)
     for features, _ in rows:
@@ -97,12 +102,13 @@ def _fit(sample: pa.Table) -> pa.Table:
 def train_languages(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> LanguageModel:
     """Learns languages from rows of ``doc_id, text, label``; rows lacking text or label are passed over.
 
-    At most about ``max_documents`` rows are used, chosen by a hash of
-    ``doc_id``; a fifth of them calibrates the scores. Without any labelled
-    row the model knows no language.
+    At most about ``max_documents`` rows are used, as many of each language where
+    there are enough, chosen by a hash of ``doc_id``; so a language is learned
+    however rare it is. A fifth of the rows calibrates the scores. Without any
+    labelled row the model knows no language.
     """
     known = labelled.select("doc_id", "text", "label").dropna(subset=["text", "label"])
-    sample = bounded_sample(known, known.count(), max_documents)
+    sample = sample_by_label(known, max_documents)
     schema = "languages array<string>, rarity array<float>, weights array<float>, temperature double"
     learned = train_in_one_task(sample, _fit, schema).to_pylist()
     if not learned:
@@ -122,7 +128,7 @@ def identify_language(text: Column, model: LanguageModel) -> Column:
     def identify(texts: pa.Array) -> pa.Array:
         logits = np.zeros((len(texts), model.weights.shape[1]))
         for first, data, bounds in slices(pc.utf8_lower(texts)):
-            for row, (features, counts) in enumerate(gram_counts(data, bounds, LETTERS, FEATURE_BITS), first):
+            for row, (features, counts) in enumerate(gram_counts(*characters(data, bounds), FEATURE_BITS), first):
                 logits[row] = weighted(features, counts, model.rarity) @ model.weights[features]
         scores = probabilities(logits / model.temperature)[:, : len(model.languages)]
         readable = pc.fill_null(pc.match_substring_regex(texts, r"\pL"), False)

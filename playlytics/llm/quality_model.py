@@ -1,7 +1,7 @@
 """Page quality from two views that teach each other: the text itself, and what is known about the page.
 
 Each view has its own classifier. In every round each scores all unlabelled
-documents and labels those it is surest of, and the other learns from these as
+documents and labels some that it is sure of, and the other learns from these as
 well. At the end the two are calibrated and combined on labelled documents that
 neither learned from.
 """
@@ -23,7 +23,7 @@ from playlytics.session import work_dir
 
 TEXT_BITS, PAGE_BITS = 13, 12
 #: How many labelled documents a model learns from at most, and how many of each
-#: label a view teaches the other in a round: the surest of all unlabelled ones.
+#: label a view teaches the other in a round, out of all unlabelled ones.
 LABELLED_DOCUMENTS, TAUGHT_DOCUMENTS = 5_000, 150
 ROUNDS, EPOCHS, SURE = 3, 2, 0.9
 VIEWS = "text", "page"
@@ -38,7 +38,7 @@ def _text_features(texts: pa.Array):
     """Yields (features, values) of each text: hashed shapes of two to four bytes."""
     even = np.ones(1 << TEXT_BITS, np.float32)
     for _, data, bounds in slices(texts):
-        for features, counts in gram_counts(data, bounds, SHAPES, TEXT_BITS):
+        for features, counts in gram_counts(SHAPES[data], bounds, TEXT_BITS, (2, 3, 4)):
             yield np.append(features, np.int32(0)), np.append(weighted(features, counts, even), np.float32(1))
 
 
@@ -113,13 +113,16 @@ class QualityModel:
     factors: np.ndarray
 
 
-def _surest(scores: DataFrame, most: int) -> DataFrame:
-    """``id`` of the documents that a view is surest of, with its label for the other view to learn."""
+def _sure(scores: DataFrame, most: int) -> DataFrame:
+    """``id`` of documents that a view is sure of, with its label for the other view to learn.
+
+    Of more than ``most`` such documents a hash chooses: the very surest are much alike.
+    """
     found = []
     for view, pupil in (VIEWS, VIEWS[::-1]):
         score = F.col(f"{view}_score")
-        for label, sure, order in ((1, score >= SURE, score.desc()), (0, score <= 1 - SURE, score.asc())):
-            best = scores.filter(sure).orderBy(order, F.xxhash64("id")).limit(most)
+        for label, sure in ((1, score >= SURE), (0, score <= 1 - SURE)):
+            best = scores.filter(sure).orderBy(F.xxhash64("id")).limit(most)
             found.append(best.select("id", *(F.lit(label if name == pupil else None).cast("int").alias(f"{name}_label") for name in VIEWS)))
     return reduce(DataFrame.union, found).groupBy("id").agg(*(F.max(f"{name}_label").alias(f"{name}_label") for name in VIEWS))
 
@@ -149,7 +152,7 @@ def train_quality(docs: DataFrame, max_labelled: int = LABELLED_DOCUMENTS, max_t
             return model
         scores = unknown.select(F.col("doc_id").alias("id"), quality_score(model).alias("score")).select("id", "score.*")
         scores.write.parquet(f"{path}/scores-{number}")
-        sure = _surest(spark.read.parquet(f"{path}/scores-{number}"), max_taught)  # at most four times max_taught rows
+        sure = _sure(spark.read.parquet(f"{path}/scores-{number}"), max_taught)  # at most four times max_taught rows
         new = rows.filter("label is null").join(F.broadcast(sure), F.col("doc_id") == F.col("id"))
         new.select(*sample.columns).write.parquet(f"{path}/taught-{number}")
         unknown = unknown.join(F.broadcast(sure.select("id")), F.col("doc_id") == F.col("id"), "left_anti")

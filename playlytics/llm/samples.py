@@ -24,6 +24,19 @@ def bounded_sample(rows: DataFrame, available: int, bound: int) -> DataFrame:
     return rows.filter(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) < int(bound / available * (1 << 30)))
 
 
+def sample_by_label(rows: DataFrame, bound: int) -> DataFrame:
+    """About ``bound`` rows, an equal number of each ``label``, or all those of a label that has fewer.
+
+    The choice is the same at every run and for any partitioning. There is one
+    count for each label, so labels must be few.
+    """
+    counts = rows.groupBy("label").count().collect()
+    shares = [(label, bound / len(counts) / count) for label, count in counts]
+    shares = rows.sparkSession.createDataFrame(shares, f"of {rows.schema['label'].dataType.simpleString()}, share double")
+    place = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
+    return rows.join(F.broadcast(shares), F.col("label") == F.col("of")).filter(place < F.col("share")).select(*rows.columns)
+
+
 def train_in_one_task(sample: DataFrame, fit: Callable[[pa.Table], pa.Table], schema: str) -> pa.Table:
     """Brings a bounded sample to one executor task, in a fixed order, and returns what ``fit`` learns from it."""
 
