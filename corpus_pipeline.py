@@ -2,9 +2,13 @@
 
 A stage is a function of (spark, docs, tables_dir). ``run`` stores what each
 returns and reads it again for the next, so a lost executor costs one stage at most.
+
+All but the last stage return the columns they are given, further ones than those of
+documents included. Rows without ``doc_id`` and repeated rows are documents like any
+others, unless a stage says otherwise.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlytics.llm.languages import identify_language, train_languages
@@ -19,7 +23,10 @@ from playlytics.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Leaves out documents whose text has no letter or is missing; ``lang`` becomes the language found."""
+    """Leaves out documents whose text has no letter or is missing; ``lang`` becomes the language found.
+
+    Where no document has both a text and a ``lang`` to learn from, none is known and all go.
+    """
     send_small_batches(spark)
     model = train_languages(docs.filter(~held_out(F.col("doc_id"))).withColumn("label", F.col("lang")))
     found = docs.withColumn("lang", identify_language(F.col("text"), model)["lang"])
@@ -27,26 +34,41 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cuts passages of several lines that stand elsewhere too; a document with nothing left goes."""
+    """Cuts passages of several lines that an earlier document or line has too; a document with nothing left goes.
+
+    Empty and null texts have nothing left. A row without ``doc_id`` is left as it is.
+    """
     cut = remove_repeated_chunks(docs).filter("trim(translate(text, '\n\r\t', '')) <> ''")
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near-duplicates."""
+    """Keeps the document with the smallest id of each group of near-duplicates.
+
+    Rows that share a ``doc_id`` are one document told more than once, of which one
+    stays. Rows without ``doc_id`` are compared with nothing and stay.
+    """
     send_small_batches(spark)
     groups = near_duplicate_groups(docs).filter("doc_id = group_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_semi").select(*docs.columns)
+    first = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))) == 1
+    kept = docs.join(groups, "doc_id", "left_semi").select(F.struct(*docs.columns).alias("doc"), first.alias("first"))
+    return kept.filter("first").select("doc.*").union(docs.filter("doc_id is null"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeats documents so that small sources gain on large ones, in random order."""
+    """Repeats documents so that small sources gain on large ones, in random order.
+
+    A null source is a source of its own; one without any text is left out.
+    """
     sizes = text_by_source(docs)
     return mix_sources(docs, flattened_weights(sizes), sizes).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Piece ids of each document, with the original byte bounds of the pieces and the text they decode to."""
+    """Piece ids of each document, with the original byte bounds of the pieces and the text they decode to.
+
+    A null text is encoded as an empty one.
+    """
     send_small_batches(spark)
     pieces = encode_pieces(F.col("text"), piece_model(), decoded=True)
     return docs.select("doc_id", pieces.alias("pieces")).select("doc_id", "pieces.*")
