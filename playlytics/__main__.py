@@ -4,6 +4,7 @@
     python -m playlytics job top_stations /data/tables [--out /data/out/top_stations]
     python -m playlytics batch /data/tables /data/out 42 [--web /landing/web --mobile /landing/mobile]
     python -m playlytics ingest /data/tables /landing/web /landing/mobile /data/fact /data/checkpoints/ingest
+    python -m playlytics intake /data/tables /landing/web /landing/mobile /data/store
 """
 
 import argparse
@@ -14,7 +15,7 @@ from playlytics.plans import base, batch
 from playlytics.session import build_session
 from playlytics.sources import feeds
 from playlytics.sources.tables import read_feed
-from playlytics.streaming import ingest
+from playlytics.streaming import ingest, intake
 
 
 def main(argv=None) -> int:
@@ -39,6 +40,11 @@ def main(argv=None) -> int:
     feed.add_argument("mobile")
     feed.add_argument("table")
     feed.add_argument("checkpoint")
+    daily = sub.add_parser("intake", help="take in all plain feed files landed since the last run as the next delivery")
+    daily.add_argument("tables")
+    daily.add_argument("web")
+    daily.add_argument("mobile")
+    daily.add_argument("store")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
@@ -70,6 +76,10 @@ def main(argv=None) -> int:
             args.out,
             args.batch_id,
         ).show(60, truncate=False)
+    elif args.command == "intake":
+        lookups = (load(spark, args.tables) for load in (base.songs, base.stations, base.subscriptions, base.follow_pairs))
+        taken = intake.take_new_files(spark, args.web, args.mobile, *lookups, args.store, base.lookup_sizes(spark, args.tables))
+        print("deliveries taken in:", *taken or ["none"])
     else:
         t = args.tables
         ingest.start_ingest(
