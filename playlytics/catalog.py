@@ -12,8 +12,10 @@ from playlytics.plans import (
     models,
     nightly,
     programming,
+    publishing,
     quality,
     reports,
+    royalties,
     sketches,
 )
 
@@ -98,4 +100,7 @@ JOBS = {
     "weekly_song_chart": programming.weekly_song_chart,
     "lookup_history": lookup_jobs.lookup_history,
     "nightly_analysis_run": nightly.nightly_analysis_run,
+    "publish_checked_deliveries": publishing.publish_checked_deliveries,
+    "royalties_of_moved_songs": royalties.royalties_of_moved_songs,
+    "user_centric_royalties": royalties.user_centric_royalties,
 }

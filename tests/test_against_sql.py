@@ -6,7 +6,7 @@ repeated keys.
 
 import pytest
 
-from playlytics.plans import analytics, base, batch, lookup_jobs, nightly, programming, quality, reports
+from playlytics.plans import analytics, base, batch, lookup_jobs, nightly, programming, publishing, quality, reports, royalties
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import tables_dir
 
@@ -76,6 +76,9 @@ CASES = [
     (programming.weekly_song_chart, programming.WEEKLY_SONG_CHART_SQL, False),
     (lookup_jobs.lookup_history, lookup_jobs.LOOKUP_HISTORY_SQL, False),
     (nightly.nightly_analysis_run, nightly.NIGHTLY_ANALYSIS_RUN_SQL, False),
+    (publishing.publish_checked_deliveries, publishing.PUBLISH_CHECKED_DELIVERIES_SQL, False),
+    (royalties.royalties_of_moved_songs, royalties.ROYALTIES_OF_MOVED_SONGS_SQL, False),
+    (royalties.user_centric_royalties, royalties.USER_CENTRIC_ROYALTIES_SQL, False),
 ]
 
 
