@@ -8,7 +8,8 @@ that it stores replaces what the first attempt left of that delivery.
 
 Under its root folder, a job keeps the ``plays`` and ``reports`` of each delivery,
 the log of its ``runs`` and its ``checkpoint``. The plays are stored as
-``plans.play_store`` has them, so later lookup loads can correct them.
+``plans.play_store`` has them. Later lookup loads can correct them if runs are given
+the store's known lookups.
 """
 
 from datetime import UTC, datetime
