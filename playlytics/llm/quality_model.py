@@ -127,35 +127,50 @@ def _sure(scores: DataFrame, most: int) -> DataFrame:
     return reduce(DataFrame.union, found).groupBy("id").agg(*(F.max(f"{name}_label").alias(f"{name}_label") for name in VIEWS))
 
 
-def train_quality(docs: DataFrame, max_labelled: int = LABELLED_DOCUMENTS, max_taught: int = TAUGHT_DOCUMENTS) -> QualityModel:
-    """Learns from documents with a ``label`` column: 1 good, 0 bad, null unknown.
-
-    At most about ``max_labelled`` labelled documents are used, chosen by a hash of
-    ``doc_id``. All unlabelled documents are scored in each round, and each view
-    teaches the other at most ``max_taught`` good and as many bad ones; documents
-    without ``doc_id`` aren't among them. Without labels every score is 0.5.
+def train_quality(
+    docs: DataFrame,
+    max_labelled: int = LABELLED_DOCUMENTS,
+    max_taught: int = TAUGHT_DOCUMENTS,
+    labels: DataFrame | None = None,
+) -> QualityModel:
+    """Learns from documents and their ``label``: 1 good, 0 bad, null unknown.
+
+    ``labels`` has ``doc_id`` and ``label``; without it ``docs`` has a ``label``
+    column. Rows that share a ``doc_id`` share the greatest label of any, and rows
+    without one aren't learned from. At most about ``max_labelled`` labelled
+    documents are used, chosen by a hash of ``doc_id``. All documents are scored in
+    each round, and each view teaches the other at most ``max_taught`` good and as
+    many bad ones that have no label. Without labels every score is 0.5.
+
+    Labels are joined to ids and scores only, and the few texts to learn from are
+    found by broadcast ids, so no text is shuffled but those.
     """
     spark = docs.sparkSession
     path = work_dir(spark, "co-training")
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), page_facts().alias("page"), "label")
-    labelled = docs.agg(F.count("label")).first()[0]
+    known = (docs if labels is None else labels).select("doc_id", "label").dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
+    known.join(docs.select("doc_id"), "doc_id", "left_semi").write.parquet(f"{path}/known")
+    known = spark.read.parquet(f"{path}/known")
+    labelled = known.count()
     if not labelled:
         return QualityModel(np.zeros(1 << TEXT_BITS), np.zeros(1 << PAGE_BITS), np.zeros(3))
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), page_facts().alias("page"))
     none = F.lit(None).cast("int")
-    sample = bounded_sample(rows.filter("label is not null"), labelled, max_labelled)
-    sample = sample.select("*", *(none.alias(f"{name}_label") for name in VIEWS))
+    chosen = bounded_sample(known, labelled, max_labelled)  # about max_labelled rows at most
+    sample = rows.join(F.broadcast(chosen), "doc_id").select("*", *(none.alias(f"{name}_label") for name in VIEWS))
     schema = "text array<double>, page array<double>, factors array<double>"
-    unknown = docs.filter("label is null and doc_id is not null")
+    settled = known.select(F.col("doc_id").alias("id"))
     for number in range(ROUNDS):
         model = QualityModel(**{k: np.array(v) for k, v in train_in_one_task(sample, _fit, schema).to_pylist()[0].items()})
         if number == ROUNDS - 1:
             return model
-        scores = unknown.select(F.col("doc_id").alias("id"), quality_score(model).alias("score")).select("id", "score.*")
-        scores.write.parquet(f"{path}/scores-{number}")
-        sure = _sure(spark.read.parquet(f"{path}/scores-{number}"), max_taught)  # at most four times max_taught rows
-        new = rows.filter("label is null").join(F.broadcast(sure), F.col("doc_id") == F.col("id"))
+        scores = docs.filter("doc_id is not null").select(F.col("doc_id").alias("id"), quality_score(model).alias("score"))
+        scores.select("id", "score.*").write.parquet(f"{path}/scores-{number}")
+        unknown = spark.read.parquet(f"{path}/scores-{number}").join(settled, "id", "left_anti")
+        _sure(unknown, max_taught).write.parquet(f"{path}/sure-{number}")
+        sure = spark.read.parquet(f"{path}/sure-{number}")  # at most four times max_taught rows
+        new = rows.join(F.broadcast(sure), F.col("doc_id") == F.col("id")).withColumn("label", none)
         new.select(*sample.columns).write.parquet(f"{path}/taught-{number}")
-        unknown = unknown.join(F.broadcast(sure.select("id")), F.col("doc_id") == F.col("id"), "left_anti")
+        settled = settled.union(sure.select("id"))
         sample = sample.union(spark.read.parquet(f"{path}/taught-{number}"))
 
 

@@ -86,9 +86,9 @@ def apply_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def classify_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, how likely its page is a good one by its text, by what is known of it, and by both."""
-    docs = read_table(spark, tables_dir, "documents").drop("label")
+    docs = read_table(spark, tables_dir, "documents")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    model = train_quality(docs.join(labels, "doc_id", "left"))
+    model = train_quality(docs, labels=labels)
     scored = docs.select("doc_id", quality_score(model).alias("quality")).select("doc_id", "quality.*")
     return scored.withColumn("kept", F.col("score") >= 0.2)
 
