@@ -30,8 +30,11 @@ from playlytics.session import work_dir
 
 LENGTH, ANCHOR_LENGTH = 100, 32
 SLICE = 1 << 18
-#: Bits of the map that tells which runs need their bytes compared (8 MB). A full map sends more bytes, never fewer.
-MAP_BITS = 26
+#: Windows that are gathered before they are sorted: sorting takes a while to set up, so few at a time would cost most.
+WINDOWS = 1 << 19
+#: A map of 2^n bits tells which runs need their bytes compared: 8 MB for few such runs, 128 MB for very many.
+#: A fuller map sends more bytes, never fewer.
+MAP_BITS, MOST_MAP_BITS, BITS_A_PLACE = 26, 30, 24
 
 RUN = np.dtype([("anchor", "u8"), ("content", "u8"), ("doc", "i8"), ("start", "i4"), ("end", "i4")])
 SPAN = np.dtype([("doc", "i8"), ("start", "i4"), ("end", "i4")])
@@ -77,7 +80,11 @@ def _sorted_unique(items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     An item met twice at one place, as by a retry or a repeated row, counts once.
     """
-    items = items[np.lexsort((items["start"], items["doc"], items["content"], items["anchor"]))]
+    items = items[np.argsort(np.ascontiguousarray(items["anchor"]))]
+    next_ = items["anchor"][1:] == items["anchor"][:-1]
+    shared = np.flatnonzero(np.r_[next_, False] | np.r_[False, next_]) if len(items) else []
+    group = items[shared]  # the other columns put in order only those with one anchor
+    items[shared] = group[np.lexsort((group["start"], group["doc"], group["content"], group["anchor"]))]
     same = np.zeros(len(items), bool)
     same[1:] = (items["anchor"][1:] == items["anchor"][:-1]) & (items["content"][1:] == items["content"][:-1])
     heads = np.flatnonzero(~same)
@@ -167,8 +174,8 @@ def _index_runs(length: int, parts: int) -> Callable:
     return run
 
 
-def _place_key(items: np.ndarray) -> np.ndarray:
-    return (mix(items["doc"].view(np.uint64) + mix(items["start"].astype(np.uint64))) >> np.uint64(64 - MAP_BITS)).astype(np.int64)
+def _place_key(items: np.ndarray, bits: int = MOST_MAP_BITS) -> np.ndarray:
+    return (mix(items["doc"].view(np.uint64) + mix(items["start"].astype(np.uint64))) >> np.uint64(64 - bits)).astype(np.int64)
 
 
 def _compare_runs(parts: int) -> Callable:
@@ -191,42 +198,55 @@ def _compare_runs(parts: int) -> Callable:
 
 def _send_bytes(length: int, parts: int, wanted: np.ndarray) -> Callable:
     """Texts to the bytes of the runs whose place is marked in the map, dealt out by anchor."""
+    bits = len(wanted).bit_length() + 2
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for data, runs, starts in _documents(batches, length):
-            keys = _place_key(runs)
-            marked = np.flatnonzero(wanted[keys >> 3] >> (keys & 7).astype(np.uint8) & 1)
-            to = (runs["anchor"][marked] % np.uint64(parts)).astype(np.int32)
-            sent = []
-            for part, chosen in _deal(marked, to):
-                own = runs[chosen]
-                texts = [data[s : s + n].tobytes() for s, n in zip(starts[chosen], own["end"] - own["start"], strict=True)]
-                sent.append((part, _pack(own), b"".join(texts)))
-            columns = list(zip(*sent, strict=True)) or [(), (), ()]
+        for batch in batches:
+            sent, texts = [np.empty(0, RUN)], []
+            for data, runs, starts in _documents(iter([batch]), length):
+                keys = _place_key(runs, bits)
+                marked = np.flatnonzero(wanted[keys >> 3] >> (keys & 7).astype(np.uint8) & 1)
+                own = runs[marked]
+                sent.append(own)
+                texts += [data[s : s + n].tobytes() for s, n in zip(starts[marked], own["end"] - own["start"], strict=True)]
+            # A row for each part and batch, not for each part and slice.
+            runs = np.concatenate(sent)
+            to = (runs["anchor"] % np.uint64(parts)).astype(np.int32)
+            rows = [(part, _pack(runs[own]), b"".join([texts[i] for i in own])) for part, own in _deal(np.arange(len(runs)), to)]
+            columns = list(zip(*rows, strict=True)) or [(), (), ()]
             kinds = pa.int32(), pa.binary(), pa.binary()
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["part", "items", "bytes"])
 
     return run
 
 
+def _windows(runs: np.ndarray, data: np.ndarray, length: int) -> np.ndarray:
+    """Each window of the runs, whose bytes follow one another in ``data``."""
+    sizes = runs["end"] - runs["start"]
+    counts = sizes - length + 1
+    of = np.repeat(np.arange(len(runs)), counts)
+    shift = np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts)
+    starts = (np.cumsum(sizes) - sizes)[of] + shift
+    windows = runs[of]
+    windows["content"] = mix(span_hashes(prefix_sums(data), starts, starts + length))
+    windows["anchor"] = windows["content"]  # equal windows have equal anchors, so these need not be told apart any more
+    windows["start"] += shift.astype(np.int32)
+    windows["end"] = windows["start"] + length
+    return windows
+
+
 def _compare_windows(length: int, parts: int) -> Callable:
     """Bytes of runs to spans of their windows that occur earlier."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels = SuffixLevels()
+        levels, gathered = SuffixLevels(), []
         for batch in batches:
             for items, data in zip(batch["items"].to_pylist(), batch["bytes"].to_pylist(), strict=True):
-                runs, data = _unpack(items, RUN), np.frombuffer(data, np.uint8)
-                sizes = runs["end"] - runs["start"]
-                counts = sizes - length + 1
-                of = np.repeat(np.arange(len(runs)), counts)
-                shift = np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts)
-                starts = (np.cumsum(sizes) - sizes)[of] + shift
-                windows = runs[of]
-                windows["content"] = mix(span_hashes(prefix_sums(data), starts, starts + length))
-                windows["start"] += shift.astype(np.int32)
-                windows["end"] = windows["start"] + length
-                yield _spans(levels.add(windows), parts)
+                gathered.append(_windows(_unpack(items, RUN), np.frombuffer(data, np.uint8), length))
+                if sum(map(len, gathered)) >= WINDOWS:
+                    yield _spans(levels.add(np.concatenate(gathered)), parts)
+                    gathered = []
+        yield _spans(levels.add(np.concatenate([np.empty(0, RUN), *gathered])), parts)
         yield _spans(levels.close()[1], parts)
 
     return run
@@ -298,18 +318,20 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
 
 def _marked(places: DataFrame) -> np.ndarray:
-    """A map of 2^26 bits with those of the given places set."""
+    """A map with the bits of the given places set, larger the more there are."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for items in batch["items"].to_pylist():
                 yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(items, np.int64))], ["key"])
 
-    key = places.select("items").mapInArrow(keys, "key long")
-    bits = key.groupBy(F.shiftright("key", 15).alias("bucket")).agg(
+    count = (places.agg(F.sum(F.length("items"))).first()[0] or 0) // 8
+    bits = min(MOST_MAP_BITS, max(MAP_BITS, (count * BITS_A_PLACE).bit_length()))
+    key = places.select("items").mapInArrow(keys, "key long").select(F.shiftright("key", MOST_MAP_BITS - bits).alias("key"))
+    rows = key.groupBy(F.shiftright("key", 15).alias("bucket")).agg(
         F.bitmap_construct_agg(F.col("key").bitwiseAND(32767)).alias("bits")
     )
-    marked = np.zeros(1 << (MAP_BITS - 3), np.uint8)
-    for row in bits.collect():  # at most 2048 rows of 4 KB
+    marked = np.zeros(1 << (bits - 3), np.uint8)
+    for row in rows.toLocalIterator():  # at most 32768 rows of 4 KB
         marked[row["bucket"] * 4096 : (row["bucket"] + 1) * 4096] = np.frombuffer(row["bits"], np.uint8)
     return marked

@@ -4,10 +4,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from playlytics.llm import near_duplicates
+from playlytics.llm import near_duplicates, repeated_bytes
 from playlytics.llm.line_chunks import remove_repeated_chunks
 from playlytics.llm.near_duplicates import COORDINATES, Sketched, links, near_duplicate_groups
 from playlytics.llm.repeated_bytes import remove_repeated_bytes
@@ -58,6 +59,22 @@ def test_repeated_bytes_of_repeated_rows_and_no_rows(spark):
     assert remove_repeated_bytes(_docs(spark, [(1, text)]).limit(0)).collect() == []
 
 
+def test_windows_that_come_in_many_pieces_are_sorted_together():
+    run = np.zeros(1, repeated_bytes.RUN)
+    run["end"] = 120
+    pieces = pa.RecordBatch.from_pydict(
+        {"part": [0] * 50, "items": [repeated_bytes._pack(run)] * 50, "bytes": [bytes(range(120))] * 50}
+    )
+    assert len(list(repeated_bytes._compare_windows(100, 1)(iter([pieces])))) <= 2
+
+
+def test_map_of_places_stays_sparse(spark, monkeypatch):
+    monkeypatch.setattr(repeated_bytes, "MAP_BITS", 18)
+    places = np.random.default_rng(1).integers(0, 2**30, 60_000)
+    marked = repeated_bytes._marked(spark.createDataFrame([(places.tobytes(),)], "items binary"))
+    assert 0 < np.unpackbits(marked).mean() < 0.1
+
+
 def test_later_copies_of_passages_go_wherever_they_stand(spark):
     pick = random.Random(2)
     passage = "\n".join(_sentence(pick, 5) for _ in range(40))
