@@ -174,3 +174,8 @@ def test_plain_feed_files_belong_to_the_delivery_given(spark, scratch):
     columns = ["user_id", "artist_id", "batch_id", "file_name"]
     assert spark_rows(feeds.of_delivery(feeds.read_web_xml(spark, web), 7).select(columns)) == [("U1", None, 7, "file.xml")]
     assert spark_rows(feeds.of_delivery(feeds.read_mobile_csv(spark, mobile), 7).select(columns)) == [("U2", None, 7, "file.txt")]
+
+
+def test_files_are_landed_by_as_many_tasks_as_asked_for(spark):
+    rows = [(None,) * len(schemas.FEED_FIELDS) + (1, f"f{i}") for i in range(40)]
+    assert feeds._by_file(spark.createDataFrame(rows, schemas.RAW_FEED)).rdd.getNumPartitions() == 8
