@@ -179,3 +179,15 @@ def test_plain_feed_files_belong_to_the_delivery_given(spark, scratch):
 def test_files_are_landed_by_as_many_tasks_as_asked_for(spark):
     rows = [(None,) * len(schemas.FEED_FIELDS) + (1, f"f{i}") for i in range(40)]
     assert feeds._by_file(spark.createDataFrame(rows, schemas.RAW_FEED)).rdd.getNumPartitions() == 8
+
+
+def test_landed_files_need_not_grow_with_the_file_names(spark, scratch):
+    # Made-up plays of two deliveries, each from 20 delivered files.
+    rows = [(*[f"{name}{i}" for name in schemas.FEED_FIELDS], 1 + i % 2, f"f{i}") for i in range(40)]
+    raw = spark.createDataFrame(rows, schemas.RAW_FEED)
+    for write, read in ((feeds.write_web_xml, feeds.read_web_xml), (feeds.write_mobile_csv, feeds.read_mobile_csv)):
+        path = f"{scratch}/{write.__name__}"
+        write(raw, path, by_file=False)
+        landed = read(spark, path)
+        assert len(landed.inputFiles()) == 2
+        assert sorted(tuple(r)[:12] for r in landed.select(*schemas.FEED_FIELDS, "batch_id").collect()) == sorted(r[:12] for r in rows)
