@@ -88,3 +88,17 @@ def test_hourly_windows_across_restart(spark, scratch):
     assert_same_rows(got, want)
     # Some windows were closed by the watermark and appended to the table.
     assert spark.read.parquet(table).count() > 0
+
+
+def test_hourly_windows_keep_few_parts_of_state(spark, scratch):
+    d, setting = tables_dir("sf0.001"), aggregates.SHUFFLE_PARTITIONS
+    _land(spark, d, scratch, 1)
+    plays, before = _stream(spark, d, scratch, "7 days"), spark.conf.get(setting)
+    spark.conf.set(setting, "200")
+    try:
+        aggregates.start_hourly_plays_by_region(plays, f"{scratch}/table", f"{scratch}/ckpt").awaitTermination()
+        assert spark.conf.get(setting) == "200"
+    finally:
+        spark.conf.set(setting, before)
+    state = spark.read.format("state-metadata").load(f"{scratch}/ckpt")
+    assert [row["numPartitions"] for row in state.collect()] == [aggregates.WINDOW_PARTS]
