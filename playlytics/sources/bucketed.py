@@ -13,6 +13,9 @@ from playlytics.sources import versioned
 
 BUCKETS = 256
 
+#: Most tasks that the sums of one merge are kept in while it runs. Each is gone through three times, so small ones add up.
+PARTS = 48
+
 
 def _current(spark: SparkSession, root: str, before: int | None = None) -> dict[int, int]:
     """By which merge each bucket was last written; at most one entry for each bucket."""
@@ -40,7 +43,7 @@ def merge_sums(
     """
     files = _current(spark, root, before=merge)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-    deltas = deltas.select(*keys, *measures).withColumn("bucket", bucket).persist()
+    deltas = deltas.select(*keys, *measures).withColumn("bucket", bucket).coalesce(PARTS).persist()
     touched = [row["bucket"] for row in deltas.select("bucket").distinct().collect()]
     stored = _read(spark, root, {b: files[b] for b in touched if b in files})
     rows = deltas if stored is None else deltas.unionByName(stored.withColumn("bucket", bucket))

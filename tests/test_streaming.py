@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from playlytics.functions import is_liked
 from playlytics.operators import aggregates as agg
 from playlytics.plans import base
-from playlytics.sources import feeds
+from playlytics.sources import bucketed, feeds
 from playlytics.sources.tables import read_feed
 from playlytics.streaming import aggregates, ingest
 from tests.compare import assert_same_rows, spark_rows
@@ -102,3 +102,14 @@ def test_hourly_windows_keep_few_parts_of_state(spark, scratch):
         spark.conf.set(setting, before)
     state = spark.read.format("state-metadata").load(f"{scratch}/ckpt")
     assert [row["numPartitions"] for row in state.collect()] == [aggregates.WINDOW_PARTS]
+
+
+def test_merge_keeps_its_sums_in_few_parts(spark, scratch):
+    sums = spark.range(1000).select("id", F.lit(1).alias("plays")).repartition(200, "id")
+    spark.sparkContext.setJobGroup("merge", "merge")
+    bucketed.merge_sums(spark, scratch, 0, sums, ["id"], ["plays"], buckets=2)
+    tracker = spark.sparkContext.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup("merge") for stage in tracker.getJobInfo(job).stageIds}
+    tasks = [info.numTasks for stage in stages if (info := tracker.getStageInfo(stage))]
+    assert tasks and max(tasks) <= bucketed.PARTS
+    assert bucketed.read_totals(spark, scratch).count() == 1000
