@@ -136,3 +136,22 @@ def test_follow_join_runs_on_aggregates_not_plays(spark):
     # The plan prints parents first: the join is above the per-pair count.
     assert join < counted
     assert "LeftSemi" not in lines[join]
+
+
+def test_marking_followed_plays_leaves_them_with_their_listener(spark):
+    from playlytics.operators import subscription
+
+    plays = spark.createDataFrame([("U1", "A1", 5), ("U1", "A10", 5), ("U2", "A1", 5)], "user_id string, artist_id string, timestamp bigint")
+    subs = spark.createDataFrame([("U1", 9)], "user_id string, sub_end bigint")
+    pairs = spark.createDataFrame([("U1", "A1"), ("U3", "A1")], "user_id string, artist_id string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tagged = subscription.with_subscription(plays, subs, broadcast=False)
+        marked = subscription.mark_followed(tagged, pairs)
+        exchanges = [line for line in executed_plan(marked).splitlines() if "Exchange hashpartitioning" in line]
+        assert len(exchanges) == 3  # plays, subscriptions and follow lists, each once
+        assert sorted((r.user_id, r.artist_id, r.followed) for r in marked.collect()) == [
+            ("U1", "A1", True), ("U1", "A10", False), ("U2", "A1", False)
+        ]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
