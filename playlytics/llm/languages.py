@@ -138,4 +138,5 @@ def identify_language(text: Column, model: LanguageModel) -> Column:
         top = scores.max(axis=1, initial=0.0)
         return pa.StructArray.from_arrays([lang, pc.if_else(readable, pa.array(top), 0.0)], ["lang", "score"])
 
-    return F.arrow_udf(identify, "struct<lang:string,score:double>")(text)
+    # Were it deterministic, Spark would copy it into each filter on its result, and so look at every text again.
+    return F.arrow_udf(identify, "struct<lang:string,score:double>").asNondeterministic()(text)

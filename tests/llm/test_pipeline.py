@@ -34,6 +34,13 @@ def test_language_stage_keeps_texts_with_letters(spark):
     assert {r.lang for r in found if r.doc_id is None} == {"xx"}
 
 
+def test_language_stage_looks_at_each_text_once(spark, capsys):
+    pick = random.Random(5)
+    docs = _docs(spark, [(i, _sentence(pick), "xx", "s") for i in range(20)])
+    pipeline.keep_known_languages(spark, docs, "").explain("simple")
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_line_stage_cuts_later_copies_of_passages(spark):
     pick = random.Random(2)
     passage, own = "\n".join(_sentence(pick, words=5) for _ in range(4)), _sentence(pick)
