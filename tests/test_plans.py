@@ -100,9 +100,9 @@ def test_large_catalog_path_gives_same_rows(spark):
     try:
         shuffled = enrich.enrich(typed, songs, stations, max_broadcast_rows=0)
         assert "SortMergeJoin" in executed_plan(shuffled) or "ShuffledHashJoin" in executed_plan(shuffled)
-        # Each feed is read once, and hit songs don't meet in one task unless their artist is looked up.
-        assert executed_plan(shuffled).count("FileScan parquet [user_id") == 2
-        assert "hashpartitioning(_key" in executed_plan(shuffled)
+        # Each feed is read once for plays with an artist, which aren't shuffled, and once for those to look up.
+        assert executed_plan(shuffled).count("FileScan parquet [user_id") == 4
+        assert executed_plan(shuffled).count("Exchange hashpartitioning(song_id") == 2 * executed_plan(shuffled).count("SortMergeJoin")
         assert_same_rows(spark_rows(shuffled), broadcast)
         annotated = enrich.annotate_plays(typed, songs, stations, max_broadcast_rows=0)
         assert_same_rows(spark_rows(annotated), annotated_broadcast)
@@ -110,6 +110,19 @@ def test_large_catalog_path_gives_same_rows(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_only_plays_without_an_artist_are_shuffled_to_a_large_catalog(spark):
+    from pyspark.sql import functions as F
+
+    from playlytics.operators import enrich
+
+    rows = [(f"U{i}", f"S{i % 5}", None if i % 10 == 0 else f"A{i}") for i in range(200)]
+    plays = spark.createDataFrame(rows, "user_id string, song_id string, artist_id string").withColumn("was", F.spark_partition_id())
+    songs = spark.createDataFrame([("S0", "A")], "song_id string, artist_id string")
+    found = enrich.fill_artist(plays, songs, broadcast=False).withColumn("now", F.spark_partition_id()).collect()
+    assert len(found) == 200 and all(r.was == r.now for r in found if not r.artist_filled)
+    assert {(r.song_id, r.artist_id) for r in found if r.artist_filled} == {("S0", "A")}
+
+
 def test_single_delivery_reads_push_down_and_prune(spark, scratch):
     from pyspark.sql import functions as F
 
