@@ -71,10 +71,14 @@ def run_delivery(
     raw = spark.createDataFrame([], schemas.RAW_FEED)
     web_raw = feeds.of_delivery(feeds.read_web_xml(spark, web), batch_id) if web else raw
     mobile_raw = feeds.of_delivery(feeds.read_mobile_csv(spark, mobile), batch_id) if mobile else raw
-    typed = conform.union_feeds(conform.conform_web_plays(web_raw), conform.conform_mobile_plays(mobile_raw))
-    plays = resolve_plays(typed, songs, stations, sizes)
-    # Written to the delivery's own folder, which clears it even if no play is left.
-    sinks.overwrite_partition(plays, path, "batch_id", batch_id)
+    # Kept for the time of the run, so that the files are parsed once however often the plays are gone through.
+    typed = conform.union_feeds(conform.conform_web_plays(web_raw), conform.conform_mobile_plays(mobile_raw)).persist()
+    try:
+        plays = resolve_plays(typed, songs, stations, sizes)
+        # Written to the delivery's own folder, which clears it even if no play is left.
+        sinks.overwrite_partition(plays, path, "batch_id", batch_id)
+    finally:
+        typed.unpersist()
 
 
 def changed_values(before: DataFrame, after: DataFrame, key: str, value: str) -> DataFrame:
